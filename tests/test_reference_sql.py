@@ -1,0 +1,28 @@
+"""Every query that has reference SQL returns exactly what that SQL returns."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.compare import duckdb_on, same_rows
+from tests.conftest import tables_dir
+from tradelens import reference_sql
+from tradelens.plans import jobs
+
+# Queries whose output carries rounded logarithms: the two engines' log10
+# can differ in the last bits, which rounding to 6 places can expose.
+LOG_QUERIES = {"export_map_data", "import_map_data", "ratio_map_data", "world_export_map"}
+
+
+@pytest.fixture(scope="module")
+def duck():
+    return duckdb_on(tables_dir("sf0.01"))
+
+
+@pytest.mark.parametrize("name", reference_sql.sql_names())
+def test_query_matches_reference_sql(spark, duck, name):
+    got = getattr(jobs, name)(spark, tables_dir("sf0.01")).collect()
+    want = duck.sql(reference_sql.render(name, jobs.default_parameters())).fetchall()
+    tol = 2e-6 if name in LOG_QUERIES else 1e-9
+    problem = same_rows([tuple(r) for r in got], want, rel=tol, abs_tol=tol)
+    assert problem is None, f"{name}: {problem}"

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.session import shared_dir
+
 DEFAULT_YEAR = 2018
 CATCH_ALL_PRODUCT = "Unclassified Transactions"
 
@@ -30,3 +32,15 @@ def sum_with_min_code(rows: DataFrame, keys: dict[str, Column], code: Column,
     return stage1.groupBy(*names).agg(
         F.min(code_name).alias(code_name),
         *[F.sum(name).alias(name) for name in sums])
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a small intermediate result that several branches of a plan reuse.
+
+    The reliable checkpoint goes to the shared folder named by
+    ``spark.checkpoint.dir``: it cuts the lineage back to the fact table, so
+    the branches read it once instead of recomputing it, and a lost executor
+    does not force a recomputation from the scan.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradelens.operators.common import DEFAULT_YEAR
+from tradelens.operators.common import DEFAULT_YEAR, materialize
 from tradelens.operators.specialization import rca_matrix
 
 # Python workers run functions of this module; ship it with them by value so
@@ -224,7 +224,7 @@ def product_proximity(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     ``shared / max(ubiquity_a, ubiquity_b)``, one row per unordered pair with
     ``product_a < product_b``.
     """
-    return _proximity_from_pairs(advantage_pairs(trade, year))
+    return _proximity_from_pairs(materialize(advantage_pairs(trade, year)))
 
 
 def _density_from_pairs(pairs: DataFrame) -> DataFrame:
@@ -252,12 +252,12 @@ def _density_from_pairs(pairs: DataFrame) -> DataFrame:
 
 def product_density(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """How close each product lies to what each country already exports with advantage."""
-    return _density_from_pairs(advantage_pairs(trade, year))
+    return _density_from_pairs(materialize(advantage_pairs(trade, year)))
 
 
 def complexity_outlook(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Sum of density x PCI over the products a country does not yet export with advantage."""
-    pairs = advantage_pairs(trade, year)
+    pairs = materialize(advantage_pairs(trade, year))
     density = _density_from_pairs(pairs)
     pci = (_whole_matrix_task(pairs, spectral_indices).where(F.col("kind") == "product")
            .select(F.col("entity").alias("product_code"), F.col("value").alias("pci")))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions import ratio
-from tradelens.operators.common import DEFAULT_YEAR, flows_of_year
+from tradelens.operators.common import DEFAULT_YEAR, flows_of_year, materialize
 
 
 def exporter_code_values(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -53,7 +53,7 @@ def basket_share_vectors(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFram
     code); each exporter's shares are gathered into a map, then laid out as
     an array over all code positions and converted to an ML vector.
     """
-    v = exporter_code_values(trade, year)
+    v = materialize(exporter_code_values(trade, year))
     codes = v.select("product_code").distinct().withColumn(
         "pos", F.dense_rank().over(Window.orderBy("product_code")) - 1)
     # The vector length is one number; higher-order functions cannot hold a
@@ -70,7 +70,7 @@ def basket_share_vectors(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFram
 
 
 def export_basket_clusters(trade: DataFrame, k: int = 8, year: int = DEFAULT_YEAR,
-                           seed: int = 42, max_iter: int = 50) -> DataFrame:
+                           seed: int = 42, max_iter: int = 20) -> DataFrame:
     """Peer groups: k-means over product-share vectors, ``exporter, cluster``.
 
     Fitting runs Spark ML's distributed k-means (k-means|| start), so this

@@ -36,6 +36,14 @@ BREAKDOWN_PRODUCT = "533850"
 RELEASE_TIME = _dt.datetime(2019, 1, 1, tzinfo=_dt.timezone.utc)
 
 
+def default_parameters() -> dict[str, object]:
+    """The parameters the jobs use by default, by the names the reference SQL uses."""
+    return {"country": HOME_COUNTRY, "compared": COMPARED_COUNTRY, "year": DEFAULT_YEAR,
+            "product": RCA_PRODUCT, "baseline": RCA_BASELINE_PRODUCT,
+            "breakdown_product": BREAKDOWN_PRODUCT, "min_share": 0.001, "k": 5,
+            "exclude": [CATCH_ALL_PRODUCT]}
+
+
 def _trade(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.scan_trade(spark, tables.table_path(tables_dir, "trade_flows"))
 

@@ -45,8 +45,7 @@ def ingest_trade_csv(lines: DataFrame, trade_root: str, quarantine_root: str,
 
 def seed_store(flows: DataFrame, store_root: str, snapshot_id: str | None = None) -> str:
     """Write the stored flows as the first snapshot of a store, all years at once."""
-    years = [r[0] for r in flows.select("year").distinct().collect()]
-    return snapshots.publish_years(flows.select(*STORE_COLUMNS), store_root, years, snapshot_id)
+    return snapshots.publish_years(flows.select(*STORE_COLUMNS), store_root, None, snapshot_id)
 
 
 def read_trade_store(spark: SparkSession, store_root: str) -> DataFrame:
@@ -54,9 +53,9 @@ def read_trade_store(spark: SparkSession, store_root: str) -> DataFrame:
     return snapshots.read_store(spark, store_root, schema.TRADE_FLOWS)
 
 
-def release_rows(lines: DataFrame, year: int, released_at: _dt.datetime) -> DataFrame:
-    """Accepted CSV lines of ``year`` as store rows with ``reported_at = released_at``."""
-    parsed = accepted_rows(parse_trade_lines(lines)).where(F.col("year") == F.lit(year))
+def release_rows(classified: DataFrame, year: int, released_at: _dt.datetime) -> DataFrame:
+    """Accepted lines of ``year`` as store rows with ``reported_at = released_at``."""
+    parsed = accepted_rows(classified).where(F.col("year") == F.lit(year))
     return parsed.select(*[c for c in STORE_COLUMNS if c != "reported_at"],
                          F.lit(released_at).cast("timestamp").alias("reported_at"))
 
@@ -68,13 +67,19 @@ def load_trade_release(lines: DataFrame, store_root: str, year: int,
 
     Store rows of that year are all replaced, even those the release lacks;
     other years are untouched. Rejected lines go to ``quarantine_root``.
-    Returns the store after the load.
+    The lines are parsed once and persisted for the two writes. Returns the
+    store after the load.
     """
     spark = lines.sparkSession
     sid = load_id or snapshots.new_snapshot_id()
-    if quarantine_root:
-        snapshots.publish(rejected_rows(parse_trade_lines(lines)), quarantine_root, sid)
-    snapshots.publish_years(release_rows(lines, year, released_at), store_root, [year], sid)
+    classified = parse_trade_lines(lines).persist()
+    try:
+        if quarantine_root:
+            snapshots.publish(rejected_rows(classified), quarantine_root, sid)
+        snapshots.publish_years(release_rows(classified, year, released_at), store_root,
+                                [year], sid)
+    finally:
+        classified.unpersist()
     return read_trade_store(spark, store_root)
 
 

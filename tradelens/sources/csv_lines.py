@@ -59,14 +59,24 @@ def header_names(clean_header: Column) -> Column:
     return F.transform(split_fields(clean_header), lambda f: F.trim(unquote(f)))
 
 
+def with_header_names(df: DataFrame) -> DataFrame:
+    """Add ``names``, the parsed field names of ``header_line``."""
+    return df.withColumn("names", header_names(F.col("header_line")))
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
-    """``file_name, header_line``: each file's cleaned line 1."""
-    return lines.where(F.col("line_no") == 1).select(
+    """``file_name, header_line, names``: each file's cleaned line 1 and its field names.
+
+    Parsing the header here, on one row per file, spares every data line a
+    second split.
+    """
+    headers = lines.where(F.col("line_no") == 1).select(
         "file_name", clean_line(F.col("line")).alias("header_line"))
+    return with_header_names(headers)
 
 
 def attach_headers(lines: DataFrame) -> DataFrame:
-    """Lines after the first, each with its file's cleaned header (NULL if missing).
+    """Lines after the first, each with its file's cleaned header and names (NULL if missing).
 
     The header table holds one row per file; adaptive execution broadcasts
     it when small and otherwise shuffles both sides by file name, splitting
@@ -77,21 +87,19 @@ def attach_headers(lines: DataFrame) -> DataFrame:
 
 
 def classify_lines(with_header: DataFrame) -> DataFrame:
-    """Parse lines that carry ``header_line``; keep accepted and rejected ones.
+    """Parse lines that carry ``header_line`` and ``names``; keep accepted and rejected ones.
 
     Returns the columns of :data:`PARSED_TRADE_LINE` plus ``line`` and
     ``reason`` (NULL for an accepted line). Blank lines and lines equal to
     their file's header are dropped.
     """
-    clean = clean_line(F.col("line"))
     staged = with_header.select(
         "file_name", F.col("line_no").cast("bigint").alias("line_no"), "line", "header_line",
-        clean.alias("clean"))
+        "names", clean_line(F.col("line")).alias("clean"))
     staged = staged.where((F.trim(F.col("clean")) != "")
                           & (F.col("header_line").isNull() | (F.col("clean") != F.col("header_line"))))
     staged = staged.select(
         "*",
-        header_names(F.col("header_line")).alias("names"),
         F.transform(split_fields(F.col("clean")), unquote).alias("fields"),
         F.col("clean").rlike(LINE_PATTERN).alias("well_formed"))
 

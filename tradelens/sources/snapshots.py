@@ -95,22 +95,24 @@ def read_latest(spark: SparkSession, root: str, struct) -> DataFrame | None:
     return spark.read.schema(struct).parquet(snapshot_path(root, ids[-1]))
 
 
-def publish_years(df: DataFrame, root: str, years: list[int],
+def publish_years(df: DataFrame, root: str, years: list[int] | None,
                   snapshot_id: str | None = None) -> str:
     """Write a snapshot that replaces exactly ``years`` of a year-partitioned store.
 
     Every listed year gets a folder, even when ``df`` has no row of it, so
-    an empty release still replaces (empties) its year.
+    an empty release still replaces (empties) its year. With ``years=None``
+    the snapshot replaces the years present in ``df``.
     """
     spark = df.sparkSession
     sid = snapshot_id or new_snapshot_id()
     path = snapshot_path(root, sid)
     if is_committed(spark, root, sid):
         return sid
-    for y in years:
-        _mkdirs(spark, f"{path}/{YEAR_PREFIX}{int(y)}")
-    (df.where(F.col("year").isin([int(y) for y in years]))
-     .withColumn("part_year", F.col("year"))
+    if years is not None:
+        for y in years:
+            _mkdirs(spark, f"{path}/{YEAR_PREFIX}{int(y)}")
+        df = df.where(F.col("year").isin([int(y) for y in years]))
+    (df.withColumn("part_year", F.col("year"))
      .write.mode("append").partitionBy("part_year").parquet(path))
     return sid
 

@@ -25,7 +25,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tradelens import schema
 from tradelens.plans.store import winning_revisions
-from tradelens.sources.csv_lines import accepted_rows, classify_lines, clean_line, rejected_rows
+from tradelens.sources.csv_lines import (
+    accepted_rows, classify_lines, clean_line, rejected_rows, with_header_names)
 from tradelens.streaming import sinks
 
 # Python workers run functions of this module; ship it with them by value so
@@ -236,7 +237,7 @@ def start_ingest_trade_lines(lines: DataFrame, trade_root: str, quarantine_root:
     Parsing and validation are the batch load's (:func:`classify_lines`);
     only the pairing of lines with their header needs state.
     """
-    classified = classify_lines(paired_lines(lines))
+    classified = classify_lines(with_header_names(paired_lines(lines)))
     writer = (classified.writeStream.outputMode("append")
               .foreachBatch(sinks.append_batch(
                   {trade_root: accepted_rows, quarantine_root: rejected_rows},
