@@ -150,7 +150,9 @@ def daily_revision_counts(revisions: DataFrame, lateness: str = "3 days") -> Dat
 
     The watermark trails the latest revision time seen by ``lateness``; a
     day is emitted once the watermark passes its end, and revisions for a
-    day already closed are dropped. Days still open are emitted by later runs.
+    day already closed are dropped. Spark drops late rows by the watermark
+    of the previous micro-batch, so a day closes one batch after the
+    watermark passes it. Days still open are emitted by later runs.
     """
     counts = (revisions.withWatermark("revised_at", lateness)
               .groupBy(F.window("revised_at", "1 day")).agg(F.count(F.lit(1)).alias("revisions")))
