@@ -82,15 +82,24 @@ def partner_comparison(trade: DataFrame, country: str, year: int = DEFAULT_YEAR)
     """For every buyer of ``country``: its total exports and its exports to ``country``.
 
     Each row equals :func:`exports_total_vs_partner` of that buyer; a buyer
-    that exports nothing keeps a row of NULLs.
+    that exports nothing keeps a row of NULLs. One pass over the year's rows:
+    every row adds its value to its exporter, and a row exported by
+    ``country`` also marks its importer as a buyer.
     """
-    dest, by_buyers = _destination_rows(trade, country, year)
-    per = by_buyers.groupBy("exporter_name").agg(
+    is_home_export = F.col("exporter_name") == F.lit(country)
+    as_exporter = F.struct(F.col("exporter_name").alias("partner"), F.col("value").alias("value"),
+                           F.col("importer_name").alias("importer"), F.lit(0).alias("buyer"))
+    as_buyer = F.struct(F.col("importer_name").alias("partner"),
+                        F.lit(None).cast("bigint").alias("value"),
+                        F.lit(None).cast("string").alias("importer"), F.lit(1).alias("buyer"))
+    records = F.when(is_home_export, F.array(as_exporter, as_buyer)).otherwise(F.array(as_exporter))
+    exploded = flows_of_year(trade, year).select(F.inline(records))
+    per = exploded.groupBy("partner").agg(
         F.sum("value").cast("bigint").alias("total_exports"),
-        F.sum(F.when(F.col("importer_name") == F.lit(country), F.col("value")))
-        .cast("bigint").alias("exports_to_country"))
-    out = dest.join(per, dest["partner"] == per["exporter_name"], "left")
-    return out.select("partner", "total_exports", "exports_to_country")
+        F.sum(F.when(F.col("importer") == F.lit(country), F.col("value")))
+        .cast("bigint").alias("exports_to_country"),
+        F.max("buyer").alias("buyer"))
+    return per.where(F.col("buyer") == 1).select("partner", "total_exports", "exports_to_country")
 
 
 def partner_top_products(trade: DataFrame, country: str, k: int = 5,

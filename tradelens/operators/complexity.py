@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.operators.common import DEFAULT_YEAR, materialize
-from tradelens.operators.specialization import rca_matrix
+from tradelens.operators.specialization import exporter_product_rca
 
 # Python workers run functions of this module; ship it with them by value so
 # executors need not have the package installed.
@@ -43,10 +43,14 @@ SPECTRAL_SCHEMA = T.StructType([
 
 
 def specialisation_matrix(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    """``country, product_code, m`` for every exporter-code pair with a row; m is 0 or 1."""
-    rm = rca_matrix(trade, year)
+    """``country, product_code, m`` for every exporter-code pair with a row; m is 0 or 1.
+
+    Exporters whose rows all have a NULL code keep one row with NULL code
+    and ``m = 0``, so every exporter of the year is listed.
+    """
+    rm = exporter_product_rca(trade, year)
     m = F.when(F.col("rca") >= 1, F.lit(1)).otherwise(F.lit(0))
-    return rm.select(F.col("exporter").alias("country"), "product_code", m.alias("m"))
+    return rm.select(F.col("exporter_name").alias("country"), "product_code", m.alias("m"))
 
 
 def advantage_pairs(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -62,14 +66,12 @@ def diversity_ubiquity(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     year (degree may be 0, also for exporters with only NULL codes) and kind
     ``product`` for each non-NULL code.
     """
-    rows = trade.where(F.col("year") == F.lit(year))
-    exporters = rows.select(F.col("exporter_name").alias("entity")).distinct()
     sm = specialisation_matrix(trade, year)
-    k_c = sm.groupBy(F.col("country").alias("entity")).agg(F.sum("m").alias("degree"))
-    countries = exporters.join(k_c, "entity", "left").select(
-        F.lit("country").alias("kind"), "entity",
-        F.coalesce(F.col("degree"), F.lit(0)).cast("bigint").alias("degree"))
-    products = sm.groupBy(F.col("product_code").alias("entity")).agg(
+    countries = sm.groupBy(F.col("country").alias("entity")).agg(
+        F.sum("m").cast("bigint").alias("degree")).select(
+        F.lit("country").alias("kind"), "entity", "degree")
+    products = sm.where(F.col("product_code").isNotNull()).groupBy(
+        F.col("product_code").alias("entity")).agg(
         F.sum("m").cast("bigint").alias("degree")).select(
         F.lit("product").alias("kind"), "entity", "degree")
     return countries.unionByName(products)

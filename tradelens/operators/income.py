@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.operators.common import DEFAULT_YEAR, flows_of_year
+from tradelens.operators.common import DEFAULT_YEAR, flows_of_year, materialize
 from tradelens.operators.specialization import (
-    COMMODITY_PREFIXES, INDUSTRIAL_PREFIXES, commodity_share_vs_income,
-    industrial_share_vs_income, sector_shares)
+    _beside_income, sector_shares_beside_income, two_sector_shares)
 
 # Relative size below which the 2x2 covariance determinant counts as zero:
 # the two shares are then collinear and the fit is not unique.
@@ -52,17 +51,18 @@ def latest_income_per_country(income: DataFrame, year: int = DEFAULT_YEAR) -> Da
                        F.col("best.median_income").alias("median_income"))
 
 
-def income_training_rows(trade: DataFrame, income: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+def income_training_rows(shares: DataFrame) -> DataFrame:
     """``country, commodity_share, industrial_share, median_income`` for the fit.
 
-    Countries present in both sector-share analyses, with both shares known
-    and a positive income; values are the rounded ones those analyses report.
+    ``shares`` is :func:`sector_shares_beside_income`: countries present in
+    both sector-share analyses, with both shares known and a positive
+    income; values are the rounded ones those analyses report.
     """
-    commodity = commodity_share_vs_income(trade, income, COMMODITY_PREFIXES, year)
-    industrial = industrial_share_vs_income(trade, income, INDUSTRIAL_PREFIXES, year)
-    rows = commodity.join(industrial.drop("median_income"), "country", "inner")
-    return rows.where(F.col("commodity_share").isNotNull() & F.col("industrial_share").isNotNull()
-                      & (F.col("median_income") > 0))
+    return shares.where((F.col("commodity_rows") > 0) & (F.col("industrial_rows") > 0)
+                        & F.col("commodity_share").isNotNull()
+                        & F.col("industrial_share").isNotNull()
+                        & (F.col("median_income") > 0)).select(
+        "country", "commodity_share", "industrial_share", "median_income")
 
 
 def fit_log_income(training: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def fit_log_income(training: DataFrame) -> DataFrame:
 def income_basket_regression(trade: DataFrame, income: DataFrame,
                              year: int = DEFAULT_YEAR) -> DataFrame:
     """Fitted ln(income) = a + b * commodity_share + c * industrial_share, one row per term."""
-    fit = fit_log_income(income_training_rows(trade, income, year))
+    fit = fit_log_income(income_training_rows(sector_shares_beside_income(trade, income, year)))
     return fit.select(F.inline(F.array(
         F.struct(F.lit("intercept").alias("term"), F.col("intercept").alias("coefficient"),
                  F.col("countries")),
@@ -113,16 +113,16 @@ def missing_income_estimate(trade: DataFrame, income: DataFrame,
     Scored exporters have both sector shares (without the income join) and
     no non-NULL income row of exactly their name and year. The estimate is
     exp(a + b * commodity_share + c * industrial_share); no rows when the fit
-    is not unique. The one-row fit enters as a scalar subquery.
+    is not unique. Both sector shares come from one pass over the fact table,
+    checkpointed because the fit and the scoring both read it; the one-row
+    fit enters as a scalar subquery.
     """
-    fit = fit_log_income(income_training_rows(trade, income, year))
+    shares = materialize(two_sector_shares(trade, year))
+    fit = fit_log_income(income_training_rows(_beside_income(shares, income, year)))
     coef = fit.select(F.struct("intercept", "commodity_coef", "industrial_coef")).scalar()
-    commodity = sector_shares(trade, COMMODITY_PREFIXES, year).withColumnRenamed(
-        "share", "commodity_share")
-    industrial = sector_shares(trade, INDUSTRIAL_PREFIXES, year).withColumnRenamed(
-        "share", "industrial_share")
-    both = (commodity.join(industrial, "exporter_name", "inner")
-            .where(F.col("commodity_share").isNotNull() & F.col("industrial_share").isNotNull()))
+    both = shares.where((F.col("commodity_rows") > 0) & (F.col("industrial_rows") > 0)
+                        & F.col("commodity_share").isNotNull()
+                        & F.col("industrial_share").isNotNull())
     known = (income.where((F.col("year") == F.lit(year)) & F.col("median_income").isNotNull())
              .select(F.col("country").alias("exporter_name")).distinct())
     scored = both.join(known, "exporter_name", "left_anti")

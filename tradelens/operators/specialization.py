@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions import ratio, rounded_ratio, starts_with_any
-from tradelens.operators.common import DEFAULT_YEAR, flows_of_year
+from tradelens.operators.common import DEFAULT_YEAR, flows_of_year, materialize
 
 COMMODITY_PREFIXES = ("7", "8")
 INDUSTRIAL_PREFIXES = ("1", "2", "4")
@@ -47,6 +47,31 @@ def sector_totals(trade: DataFrame, prefixes: Iterable[str], year: int) -> DataF
         F.count(F.when(in_sector, F.lit(1))).alias("sector_rows"))
 
 
+def two_sector_shares(trade: DataFrame, year: int = DEFAULT_YEAR,
+                      first: Iterable[str] = COMMODITY_PREFIXES,
+                      second: Iterable[str] = INDUSTRIAL_PREFIXES) -> DataFrame:
+    """Per exporter, both sector shares from one pass over the fact table.
+
+    ``commodity_share`` / ``industrial_share`` (rounded to 3 places) and the
+    number of matching rows of each sector, ``commodity_rows`` /
+    ``industrial_rows``; a share belongs to the exporter's sector analysis
+    only when its row count is positive.
+    """
+    in_first = starts_with_any(F.col("product_code"), first)
+    in_second = starts_with_any(F.col("product_code"), second)
+    per = flows_of_year(trade, year).groupBy("exporter_name").agg(
+        F.sum("value").alias("total"),
+        F.sum(F.when(in_first, F.col("value"))).alias("first_total"),
+        F.sum(F.when(in_second, F.col("value"))).alias("second_total"),
+        F.count(F.when(in_first, F.lit(1))).alias("commodity_rows"),
+        F.count(F.when(in_second, F.lit(1))).alias("industrial_rows"))
+    return per.select(
+        "exporter_name",
+        rounded_ratio(F.col("first_total"), F.col("total"), 3).alias("commodity_share"),
+        rounded_ratio(F.col("second_total"), F.col("total"), 3).alias("industrial_share"),
+        "commodity_rows", "industrial_rows")
+
+
 def sector_shares(trade: DataFrame, prefixes: Iterable[str], year: int = DEFAULT_YEAR) -> DataFrame:
     """``exporter_name, share`` for exporters with at least one sector row (no income join)."""
     per = sector_totals(trade, prefixes, year).where(F.col("sector_rows") > 0)
@@ -114,26 +139,39 @@ def rca_vs_income(trade: DataFrame, income: DataFrame, product: str,
     return rca_cross_product(trade, income, product, product, year)
 
 
-def rca_matrix(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    """RCA of every exporter in every product code it exports, unrounded.
+def exporter_product_rca(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """``exporter_name, product_code, export_value, rca`` for every exporter and code.
 
-    ``X(e,p)`` comes from one aggregate of the fact table; ``X(e)`` and
-    ``X(p)`` are window sums over that reduced table and ``X`` a scalar
-    subquery, so the fact table is scanned once. Rows with a NULL code count
-    in ``X(e)`` and ``X`` but get no row of their own.
+    ``X(e,p)`` comes from one aggregate of the fact table, checkpointed to the
+    shared folder: it has at most exporters x codes rows whatever the volume
+    of flows, and the branches below read it instead of rescanning the fact
+    table. ``X(e)`` and the world total ``X`` come from one row per exporter
+    (a window over a few hundred rows) joined back; ``X(p)`` is a window sum
+    per code. Rows with a NULL code count in ``X(e)`` and ``X`` and keep a
+    row with NULL ``rca``, so every exporter of the year is present.
     """
-    ep = flows_of_year(trade, year).groupBy("exporter_name", "product_code").agg(
-        F.sum("value").alias("export_value"))
-    world_total = ep.agg(F.sum("export_value")).scalar()
-    with_totals = (ep.withColumn("x_e", F.sum("export_value").over(Window.partitionBy("exporter_name")))
-                   .where(F.col("product_code").isNotNull())
+    ep = materialize(flows_of_year(trade, year).groupBy("exporter_name", "product_code").agg(
+        F.sum("value").alias("export_value")))
+    per_exporter = (ep.groupBy("exporter_name").agg(F.sum("export_value").alias("x_e"))
+                    .withColumn("x", F.sum("x_e").over(Window.partitionBy())))
+    with_totals = (ep.join(per_exporter, "exporter_name")
                    .withColumn("x_p", F.sum("export_value").over(Window.partitionBy("product_code"))))
-    rca = ratio(ratio(F.col("export_value"), F.col("x_e")), ratio(F.col("x_p"), world_total))
-    return with_totals.select(F.col("exporter_name").alias("exporter"), "product_code",
+    rca = F.when(F.col("product_code").isNotNull(),
+                 ratio(ratio(F.col("export_value"), F.col("x_e")), ratio(F.col("x_p"), F.col("x"))))
+    return with_totals.select("exporter_name", "product_code",
                               F.col("export_value").cast("bigint").alias("export_value"),
                               rca.alias("rca"))
 
 
+def rca_matrix(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """RCA of every exporter in every product code it exports, unrounded.
+
+    See :func:`exporter_product_rca`; rows with a NULL code are left out.
+    """
+    return (exporter_product_rca(trade, year).where(F.col("product_code").isNotNull())
+            .select(F.col("exporter_name").alias("exporter"), "product_code", "export_value", "rca"))
+
+
 def sector_shares_by_digit(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Each exporter's share of exports by the first character of the product code.
 
@@ -162,6 +200,18 @@ def _pearson(df: DataFrame, sector: str, share_col: str) -> DataFrame:
                         corr.alias("correlation"))
 
 
+def sector_shares_beside_income(trade: DataFrame, income: DataFrame,
+                                year: int = DEFAULT_YEAR) -> DataFrame:
+    """Both sector shares of every exporter with an income row, from one pass.
+
+    The rows of :func:`commodity_share_vs_income` are those with
+    ``commodity_rows > 0``, the rows of :func:`industrial_share_vs_income`
+    those with ``industrial_rows > 0``. The small per-exporter table is
+    checkpointed because several aggregates read it.
+    """
+    return materialize(_beside_income(two_sector_shares(trade, year), income, year))
+
+
 def sector_share_income_correlation(trade: DataFrame, income: DataFrame,
                                     year: int = DEFAULT_YEAR) -> DataFrame:
     """Pearson correlation between sector share and median income across countries.
@@ -169,7 +219,8 @@ def sector_share_income_correlation(trade: DataFrame, income: DataFrame,
     Two rows, ``commodity`` and ``industrial``, over the rows of the two
     sector-share analyses that have both a share and an income.
     """
-    commodity = commodity_share_vs_income(trade, income, year=year)
-    industrial = industrial_share_vs_income(trade, income, year=year)
+    both = sector_shares_beside_income(trade, income, year)
+    commodity = both.where(F.col("commodity_rows") > 0)
+    industrial = both.where(F.col("industrial_rows") > 0)
     return _pearson(commodity, "commodity", "commodity_share").unionByName(
         _pearson(industrial, "industrial", "industrial_share"))

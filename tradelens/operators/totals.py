@@ -51,17 +51,25 @@ def country_trade_totals(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFram
 def all_pairs_trade_ratio(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Exports / imports for every ordered pair trading both ways, to 3 places.
 
-    The partner matrix is joined with its own transpose; both sides come from
-    the same aggregate, so the shuffle of that aggregate is reused.
+    Rows are aggregated once by the unordered pair (the smaller name first),
+    with the sums of both directions side by side, so no self-join of the
+    partner matrix is needed. Each pair then yields its two ordered rows; a
+    self-pair counts its flows on both sides and yields one row.
     """
-    pairs = pair_totals(trade, year)
-    forward = pairs.select(F.col("exporter").alias("country"), F.col("importer").alias("partner"),
-                           F.col("total").alias("exports"))
-    backward = pairs.select(F.col("importer").alias("country"), F.col("exporter").alias("partner"),
-                            F.col("total").alias("imports"))
-    both = forward.join(backward, ["country", "partner"], "inner")
-    return both.select("country", "partner",
-                       rounded_ratio(F.col("exports"), F.col("imports"), 3).alias("trade_ratio"))
+    e, i = F.col("exporter_name"), F.col("importer_name")
+    lo, hi = F.least(e, i), F.greatest(e, i)
+    pairs = flows_of_year(trade, year).groupBy(lo.alias("lo"), hi.alias("hi")).agg(
+        F.sum(F.when(e == lo, F.col("value"))).alias("lo_to_hi"),
+        F.sum(F.when(e == hi, F.col("value"))).alias("hi_to_lo"),
+        F.count(F.when(e == lo, F.lit(1))).alias("n_lo_to_hi"),
+        F.count(F.when(e == hi, F.lit(1))).alias("n_hi_to_lo"))
+    both = pairs.where((F.col("n_lo_to_hi") > 0) & (F.col("n_hi_to_lo") > 0))
+    forward = F.struct(F.col("lo").alias("country"), F.col("hi").alias("partner"),
+                       rounded_ratio(F.col("lo_to_hi"), F.col("hi_to_lo"), 3).alias("trade_ratio"))
+    backward = F.struct(F.col("hi").alias("country"), F.col("lo").alias("partner"),
+                        rounded_ratio(F.col("hi_to_lo"), F.col("lo_to_hi"), 3).alias("trade_ratio"))
+    rows = F.when(F.col("lo") == F.col("hi"), F.array(forward)).otherwise(F.array(forward, backward))
+    return both.select(F.inline(rows))
 
 
 def top_partners_per_country(trade: DataFrame, k: int = 5, year: int = DEFAULT_YEAR) -> DataFrame:
