@@ -96,7 +96,8 @@ def read_latest(spark: SparkSession, root: str, struct) -> DataFrame | None:
 
 
 def publish_years(df: DataFrame, root: str, years: list[int] | None,
-                  snapshot_id: str | None = None) -> str:
+                  snapshot_id: str | None = None,
+                  cluster_by: tuple[str, ...] = ("exporter_name", "importer_name")) -> str:
     """Write a snapshot that replaces exactly ``years`` of a year-partitioned store.
 
     Every listed year gets a folder, even when ``df`` has no row of it, so
@@ -113,6 +114,7 @@ def publish_years(df: DataFrame, root: str, years: list[int] | None,
             _mkdirs(spark, f"{path}/{YEAR_PREFIX}{int(y)}")
         df = df.where(F.col("year").isin([int(y) for y in years]))
     (df.withColumn("part_year", F.col("year"))
+     .sortWithinPartitions("part_year", *[c for c in cluster_by if c in df.columns])
      .write.mode("append").partitionBy("part_year").parquet(path))
     return sid
 
