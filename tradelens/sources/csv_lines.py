@@ -22,8 +22,6 @@ from tradelens.schema import CSV_FIELDS, PARSED_TRADE_LINE
 
 # One CSV field: quoted (a doubled quote stands for one quote) or unquoted.
 FIELD_PATTERN = r'"(?:[^"]|"")*"|[^,"]*'
-# A whole well-formed line: fields separated by commas.
-LINE_PATTERN = rf'^(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*$'
 # Each match captures one field; the leading comma (or line start) is not kept.
 SPLIT_PATTERN = rf'(?:^|,)({FIELD_PATTERN})'
 
@@ -39,18 +37,26 @@ REJECT_OUT_OF_RANGE = "number out of range"
 
 def clean_line(line: Column) -> Column:
     """Strip a leading byte-order mark and one trailing carriage return."""
-    no_bom = F.regexp_replace(line, "^" + BYTE_ORDER_MARK, "")
-    return F.regexp_replace(no_bom, "\r\\z", "")
+    no_bom = F.when(line.startswith(BYTE_ORDER_MARK), line.substr(F.lit(2), F.length(line))) \
+        .otherwise(line)
+    return F.when(no_bom.endswith("\r"), no_bom.substr(F.lit(1), F.length(no_bom) - F.lit(1))) \
+        .otherwise(no_bom)
 
 
 def split_fields(clean: Column) -> Column:
-    """The raw (still quoted) fields of a well-formed line."""
+    """The raw (still quoted) fields of a line, one regular-expression pass.
+
+    On a well-formed line the fields joined by commas give the line back; on
+    a malformed one (an unclosed quote, text after a closing quote) the
+    matches skip characters, so the two differ. That comparison is the
+    quoting check.
+    """
     return F.regexp_extract_all(clean, F.lit(SPLIT_PATTERN), 1)
 
 
 def unquote(field: Column) -> Column:
     """Remove surrounding quotes and undouble inner quotes; unquoted text is kept as is."""
-    inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - F.lit(2)), '""', '"')
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - F.lit(2)), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
@@ -60,8 +66,14 @@ def header_names(clean_header: Column) -> Column:
 
 
 def with_header_names(df: DataFrame) -> DataFrame:
-    """Add ``names``, the parsed field names of ``header_line``."""
-    return df.withColumn("names", header_names(F.col("header_line")))
+    """Add ``names``, the field names of ``header_line``, and the position of each field.
+
+    ``pos_<field>`` is the 1-based position of that field in the header, 0
+    when the header lacks it.
+    """
+    df = df.withColumn("names", header_names(F.col("header_line")))
+    return df.select("*", *[F.array_position(F.col("names"), c).cast("int").alias(f"pos_{c}")
+                            for c in CSV_FIELDS])
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -87,42 +99,46 @@ def attach_headers(lines: DataFrame) -> DataFrame:
 
 
 def classify_lines(with_header: DataFrame) -> DataFrame:
-    """Parse lines that carry ``header_line`` and ``names``; keep accepted and rejected ones.
+    """Parse lines that carry their file's header (see :func:`with_header_names`).
 
     Returns the columns of :data:`PARSED_TRADE_LINE` plus ``line`` and
     ``reason`` (NULL for an accepted line). Blank lines and lines equal to
-    their file's header are dropped.
+    their file's header are dropped. Each field's text is taken once per
+    line and the checks and casts read it from there.
     """
+    positions = [f"pos_{c}" for c in CSV_FIELDS]
     staged = with_header.select(
         "file_name", F.col("line_no").cast("bigint").alias("line_no"), "line", "header_line",
-        "names", clean_line(F.col("line")).alias("clean"))
+        "names", *positions, clean_line(F.col("line")).alias("clean"))
     staged = staged.where((F.trim(F.col("clean")) != "")
                           & (F.col("header_line").isNull() | (F.col("clean") != F.col("header_line"))))
+    staged = staged.withColumn("raw_fields", split_fields(F.col("clean")))
     staged = staged.select(
         "*",
-        F.transform(split_fields(F.col("clean")), unquote).alias("fields"),
-        F.col("clean").rlike(LINE_PATTERN).alias("well_formed"))
+        F.transform(F.col("raw_fields"), unquote).alias("fields"),
+        (F.array_join(F.col("raw_fields"), ",") == F.col("clean")).alias("well_formed"))
 
-    def field(name: str) -> Column:
-        pos = F.array_position(F.col("names"), name)
-        raw = F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
-        return F.when(raw != "", raw)
+    def text(c: str) -> Column:
+        raw = F.when(F.col(f"pos_{c}") > 0, F.try_element_at(F.col("fields"), F.col(f"pos_{c}")))
+        return F.when(raw != "", raw).alias(f"{c}_text")
 
-    year_txt = field("year")
-    value_txt = field("value")
+    texts = staged.select("file_name", "line_no", "line", "header_line", "well_formed",
+                          F.size("fields").alias("n_fields"), F.size("names").alias("n_names"),
+                          *[text(c) for c in CSV_FIELDS])
+    year_txt, value_txt = F.col("year_text"), F.col("value_text")
     year = year_txt.try_cast("int")
     value = value_txt.try_cast("bigint")
     reason = (F.when(F.col("header_line").isNull(), F.lit(REJECT_MISSING_HEADER))
               .when(~F.col("well_formed"), F.lit(REJECT_MALFORMED_QUOTING))
-              .when(F.size("fields") != F.size("names"), F.lit(REJECT_FIELD_COUNT))
+              .when(F.col("n_fields") != F.col("n_names"), F.lit(REJECT_FIELD_COUNT))
               .when(year_txt.isNull() | ~year_txt.rlike("^[0-9]+$"), F.lit(REJECT_BAD_YEAR))
               .when(value_txt.isNotNull() & ~value_txt.rlike("^-?[0-9]+$"), F.lit(REJECT_BAD_VALUE))
               .when(year.isNull() | (value_txt.isNotNull() & value.isNull()),
                     F.lit(REJECT_OUT_OF_RANGE)))
     columns = [F.col("file_name"), F.col("line_no"), year.alias("year")]
-    columns += [field(c).alias(c) for c in CSV_FIELDS if c not in ("year", "value")]
+    columns += [F.col(f"{c}_text").alias(c) for c in CSV_FIELDS if c not in ("year", "value")]
     columns += [value.alias("value"), F.col("line"), reason.alias("reason")]
-    return staged.select(*columns)
+    return texts.select(*columns)
 
 
 def accepted_rows(classified: DataFrame) -> DataFrame:
