@@ -11,28 +11,18 @@ where the last one committed.
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tradelens import schema
 from tradelens.plans.store import winning_revisions
+from tradelens.sources import snapshots
 from tradelens.sources.csv_lines import (
-    accepted_rows, classify_lines, clean_line, rejected_rows, with_header_names)
+    accepted_rows, classify_lines, file_headers, rejected_rows, with_header_names)
 from tradelens.streaming import sinks
 
-# Python workers run functions of this module; ship it with them by value so
-# executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 PARTNER_TOTALS = T.StructType([
     T.StructField("year", T.IntegerType()),
     T.StructField("exporter", T.StringType()),
@@ -179,71 +169,66 @@ def read_daily_revision_counts(spark: SparkSession, table_root: str) -> DataFram
 
 # --- CSV lines landing in any order ------------------------------------------
 
-PAIRED_LINE = T.StructType([
+HEADERS = T.StructType([
     T.StructField("file_name", T.StringType()),
-    T.StructField("line_no", T.LongType()),
-    T.StructField("line", T.StringType()),
     T.StructField("header_line", T.StringType()),
 ])
 
-HEADER_STATE = T.StructType([
-    T.StructField("header_line", T.StringType()),
-    T.StructField("pending", T.StringType()),
-])
+QUARANTINE_FIELDS = QUARANTINE.fieldNames()
 
 
-def _pair_with_header(key, batches: Iterator[pd.DataFrame],
-                      state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per file: remember line 1 (cleaned) and hand out data lines with it.
+def _ingest_batch(trade_root: str, quarantine_root: str, headers_root: str, pending_root: str):
+    """``foreachBatch`` body of the streaming CSV load.
 
-    Lines that arrive before their file's header wait in the state (as JSON)
-    until it comes; after that the state holds only the header.
+    Header lines (line 1) are appended to a header table, one row per file.
+    Data lines of the batch, plus lines still waiting from earlier batches,
+    are joined with all headers known so far: a join, not a per-file group,
+    so the lines of one very large file spread over many tasks. Lines whose
+    header has not arrived wait in the pending table (rewritten each batch)
+    and are retried with the next batch. Every output is a snapshot named
+    after the batch id, so a replayed batch writes nothing twice.
     """
-    (file_name,) = key
-    header, pending = (None, [])
-    if state.exists:
-        header, pending_json = state.get
-        pending = json.loads(pending_json) if pending_json else []
-    data = []
-    for pdf in batches:
-        for line_no, line, clean in zip(pdf["line_no"], pdf["line"], pdf["clean"]):
-            if int(line_no) == 1:
-                header = clean
-            else:
-                data.append([int(line_no), line])
-    if header is None:
-        state.update((None, json.dumps(pending + data)))
-        return
-    ready = pending + data
-    state.update((header, ""))
-    if ready:
-        yield pd.DataFrame({
-            "file_name": [file_name] * len(ready),
-            "line_no": [r[0] for r in ready],
-            "line": [r[1] for r in ready],
-            "header_line": [header] * len(ready),
-        })
-
-
-def paired_lines(lines: DataFrame) -> DataFrame:
-    """Streaming data lines, each with its file's cleaned header, whenever either arrives."""
-    staged = lines.select("file_name", "line_no", "line", clean_line(F.col("line")).alias("clean"))
-    return staged.groupBy("file_name").applyInPandasWithState(
-        _pair_with_header, PAIRED_LINE, HEADER_STATE, "append", GroupStateTimeout.NoTimeout)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        sid = snapshots.batch_snapshot_id(batch_id)
+        lines = batch.persist()
+        try:
+            new_headers = file_headers(lines).select(*HEADERS.fieldNames())
+            snapshots.publish(new_headers, headers_root, sid)
+            headers = with_header_names(sinks.read_appended(spark, headers_root, HEADERS))
+            waiting = sinks.previous_snapshot(spark, pending_root, schema.TRADE_CSV_LINES, sid)
+            data = lines.where(F.col("line_no") != 1)
+            if waiting is not None:
+                data = data.unionByName(waiting)
+            joined = data.join(headers, "file_name", "left").persist()
+            try:
+                ready = classify_lines(joined.where(F.col("header_line").isNotNull()))
+                classified = ready.persist()
+                try:
+                    snapshots.publish(accepted_rows(classified), trade_root, sid)
+                    snapshots.publish(rejected_rows(classified).select(*QUARANTINE_FIELDS),
+                                      quarantine_root, sid)
+                finally:
+                    classified.unpersist()
+                still_waiting = joined.where(F.col("header_line").isNull()).select(
+                    *schema.TRADE_CSV_LINES.fieldNames())
+                snapshots.publish(still_waiting, pending_root, sid)
+            finally:
+                joined.unpersist()
+        finally:
+            lines.unpersist()
+    return write
 
 
 def start_ingest_trade_lines(lines: DataFrame, trade_root: str, quarantine_root: str,
                              checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Parse CSV lines as they land; append accepted rows and quarantine the rest.
 
-    Parsing and validation are the batch load's (:func:`classify_lines`);
-    only the pairing of lines with their header needs state.
+    Parsing and validation are the batch load's (:func:`classify_lines`).
+    The header and pending tables live beside the checkpoint.
     """
-    classified = classify_lines(with_header_names(paired_lines(lines)))
-    writer = (classified.writeStream.outputMode("append")
-              .foreachBatch(sinks.append_batch(
-                  {trade_root: accepted_rows, quarantine_root: rejected_rows},
-                  {trade_root: schema.PARSED_TRADE_LINE, quarantine_root: QUARANTINE})))
+    writer = lines.writeStream.foreachBatch(_ingest_batch(
+        trade_root, quarantine_root, f"{checkpoint}/headers", f"{checkpoint}/pending"))
     return _run(writer, checkpoint, available_now)
 
 
