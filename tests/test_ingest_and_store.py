@@ -128,6 +128,21 @@ def test_load_release_replaces_only_its_year(spark, scratch_dir):
     assert stamps == {t.replace(tzinfo=None)}
 
 
+def test_store_on_a_base_table_rewrites_only_the_release_year(spark, scratch_dir):
+    folder = tables_dir("sf0.001")
+    base = tables.table_path(folder, "trade_flows")
+    flows = tables.read_trade_flows(spark, base)
+    lines = tables.read_csv_lines(spark, tables.table_path(folder, "trade_csv_lines"))
+    root = f"{scratch_dir}/store"
+    t = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)
+    after = store.load_trade_release(lines, root, 2016, t, base_path=base)
+    accepted, _ = python_parse([tuple(r) for r in lines.collect()])
+    want = sorted([tuple(r)[:8] for r in flows.collect() if r.year != 2016]
+                  + [v for v in accepted.values() if v[0] == 2016], key=repr)
+    assert sorted((tuple(r)[:8] for r in after.collect()), key=repr) == want
+    assert list(snapshots.current_year_paths(spark, root)) == [2016]
+
+
 def test_empty_release_empties_its_year(spark, scratch_dir):
     folder = tables_dir("sf0.001")
     flows = tables.read_trade_flows(spark, tables.table_path(folder, "trade_flows"))

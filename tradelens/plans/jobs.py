@@ -91,24 +91,23 @@ def load_trade_release(spark: SparkSession, tables_dir: str, year: int = DEFAULT
                        store_root: str | None = None) -> DataFrame:
     """Replace one year of the trade store with the release in trade_csv_lines.
 
-    Without ``store_root`` a new store is seeded from trade_flows first.
+    The store sits on trade_flows as its read-only base: the release writes
+    only its year, and every other year is read from trade_flows as stored.
     """
     root = store_root or run_root(spark, "load_trade_release")
-    if store_root is None:
-        store.seed_store(_flows(spark, tables_dir), f"{root}/store")
     lines = tables.read_csv_lines(spark, tables.table_path(tables_dir, "trade_csv_lines"))
     return store.load_trade_release(lines, f"{root}/store", year, released_at,
-                                    quarantine_root=f"{root}/quarantine")
+                                    quarantine_root=f"{root}/quarantine",
+                                    base_path=tables.table_path(tables_dir, "trade_flows"))
 
 
 def apply_trade_revisions(spark: SparkSession, tables_dir: str,
                           store_root: str | None = None) -> DataFrame:
-    """Merge trade_revisions into the trade store (seeded from trade_flows if new)."""
+    """Merge trade_revisions into the trade store that sits on trade_flows as its base."""
     root = store_root or run_root(spark, "apply_trade_revisions")
-    if store_root is None:
-        store.seed_store(_flows(spark, tables_dir), f"{root}/store")
     revisions = tables.read_revisions(spark, tables.table_path(tables_dir, "trade_revisions"))
-    return store.apply_trade_revisions(revisions, f"{root}/store")
+    return store.apply_trade_revisions(revisions, f"{root}/store",
+                                       base_path=tables.table_path(tables_dir, "trade_flows"))
 
 
 # --- partners -------------------------------------------------------------------

@@ -48,9 +48,9 @@ def seed_store(flows: DataFrame, store_root: str, snapshot_id: str | None = None
     return snapshots.publish_years(flows.select(*STORE_COLUMNS), store_root, None, snapshot_id)
 
 
-def read_trade_store(spark: SparkSession, store_root: str) -> DataFrame:
-    """The current store, in trade_flows columns."""
-    return snapshots.read_store(spark, store_root, schema.TRADE_FLOWS)
+def read_trade_store(spark: SparkSession, store_root: str, base_path: str | None = None) -> DataFrame:
+    """The current store, in trade_flows columns, over an optional base table."""
+    return snapshots.read_store(spark, store_root, schema.TRADE_FLOWS, base_path)
 
 
 def release_rows(classified: DataFrame, year: int, released_at: _dt.datetime) -> DataFrame:
@@ -62,13 +62,13 @@ def release_rows(classified: DataFrame, year: int, released_at: _dt.datetime) ->
 
 def load_trade_release(lines: DataFrame, store_root: str, year: int,
                        released_at: _dt.datetime, quarantine_root: str | None = None,
-                       load_id: str | None = None) -> DataFrame:
+                       load_id: str | None = None, base_path: str | None = None) -> DataFrame:
     """Replace year ``year`` of the store with the release delivered in ``lines``.
 
     Store rows of that year are all replaced, even those the release lacks;
     other years are untouched. Rejected lines go to ``quarantine_root``.
     The lines are parsed once and persisted for the two writes. Returns the
-    store after the load.
+    store after the load (over ``base_path`` when the store has a base).
     """
     spark = lines.sparkSession
     sid = load_id or snapshots.new_snapshot_id()
@@ -80,7 +80,7 @@ def load_trade_release(lines: DataFrame, store_root: str, year: int,
                                 [year], sid)
     finally:
         classified.unpersist()
-    return read_trade_store(spark, store_root)
+    return read_trade_store(spark, store_root, base_path)
 
 
 def winning_revisions(revisions: DataFrame) -> DataFrame:
@@ -115,17 +115,19 @@ def merge_revisions(store: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def apply_trade_revisions(revisions: DataFrame, store_root: str,
-                          merge_id: str | None = None) -> DataFrame:
+                          merge_id: str | None = None, base_path: str | None = None) -> DataFrame:
     """Merge the revision feed into the store, rewriting only the revised years.
 
     Applying the same revisions again gives the same store, and a merge that
-    stopped before committing leaves the store as it was. Returns the store.
+    stopped before committing leaves the store as it was. The distinct
+    revised years (a handful of numbers) are fetched to name the year
+    folders to replace. Returns the store.
     """
     spark = revisions.sparkSession
     years = sorted(r[0] for r in revisions.select("year").distinct().collect())
-    store = read_trade_store(spark, store_root)
+    store = read_trade_store(spark, store_root, base_path)
     touched = store.where(F.col("year").isin(years))
     merged = merge_revisions(touched, revisions)
     snapshots.publish_years(merged, store_root, years, merge_id)
-    return read_trade_store(spark, store_root)
+    return read_trade_store(spark, store_root, base_path)
 

@@ -9,7 +9,9 @@ rollback until a retention policy outside this library expires them.
 A store partitioned by year keeps ``part_year=<y>`` folders inside each
 snapshot; readers take, per year, the newest snapshot that holds that year,
 so loading one year rewrites only that year. The data files keep the
-``year`` column themselves, so a year folder reads on its own.
+``year`` column themselves, so a year folder reads on its own. A store may
+sit on a read-only *base* table: years no snapshot holds are read from the
+base, so a store starts as the existing table without copying it.
 """
 
 from __future__ import annotations
@@ -119,20 +121,35 @@ def publish_years(df: DataFrame, root: str, years: list[int] | None,
     return sid
 
 
-def current_year_paths(spark: SparkSession, root: str) -> list[str]:
+def current_year_paths(spark: SparkSession, root: str) -> dict[int, str]:
     """For each year of a store, the folder of the newest committed snapshot holding it."""
-    newest: dict[str, str] = {}
+    newest: dict[int, str] = {}
     for sid in committed_snapshots(spark, root):
         path = snapshot_path(root, sid)
         for name in _children(spark, path):
             if name.startswith(YEAR_PREFIX):
-                newest[name] = f"{path}/{name}"
-    return [newest[k] for k in sorted(newest)]
+                newest[int(name[len(YEAR_PREFIX):])] = f"{path}/{name}"
+    return dict(sorted(newest.items()))
 
 
-def read_store(spark: SparkSession, root: str, struct) -> DataFrame:
-    """The current contents of a year-partitioned store (empty if it has none)."""
-    paths = current_year_paths(spark, root)
-    if not paths:
+def read_store(spark: SparkSession, root: str, struct, base_path: str | None = None) -> DataFrame:
+    """The current contents of a year-partitioned store.
+
+    Years held by a committed snapshot come from the newest such snapshot;
+    with ``base_path``, every other year comes from the base table, read
+    with a year filter that Parquet pushes down (or prunes, when the base is
+    partitioned by year).
+    """
+    years = current_year_paths(spark, root)
+    parts = []
+    if years:
+        parts.append(spark.read.schema(struct).parquet(*years.values()))
+    if base_path is not None:
+        base = spark.read.schema(struct).parquet(base_path)
+        parts.append(base.where(~F.col("year").isin(list(years))) if years else base)
+    if not parts:
         return spark.createDataFrame([], struct)
-    return spark.read.schema(struct).parquet(*paths)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
