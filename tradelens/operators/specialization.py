@@ -172,6 +172,27 @@ def rca_matrix(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
             .select(F.col("exporter_name").alias("exporter"), "product_code", "export_value", "rca"))
 
 
+def rca_by_year(trade: DataFrame) -> DataFrame:
+    """RCA of every exporter in every product code, for every flow year at once.
+
+    The same index as :func:`rca_matrix`, with all totals taken within each
+    year: one aggregate by (year, exporter, code), checkpointed, then window
+    sums per (year, exporter), per year and per (year, code).
+    """
+    ep = materialize(trade.groupBy("year", "exporter_name", "product_code").agg(
+        F.sum("value").alias("export_value")))
+    per_exporter = (ep.groupBy("year", "exporter_name").agg(F.sum("export_value").alias("x_e"))
+                    .withColumn("x", F.sum("x_e").over(Window.partitionBy("year"))))
+    with_totals = (ep.join(per_exporter, ["year", "exporter_name"])
+                   .withColumn("x_p", F.sum("export_value").over(
+                       Window.partitionBy("year", "product_code"))))
+    rca = ratio(ratio(F.col("export_value"), F.col("x_e")), ratio(F.col("x_p"), F.col("x")))
+    return (with_totals.where(F.col("product_code").isNotNull())
+            .select(F.col("year").cast("int"), F.col("exporter_name").alias("exporter"),
+                    "product_code", F.col("export_value").cast("bigint").alias("export_value"),
+                    rca.alias("rca")))
+
+
 def sector_shares_by_digit(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Each exporter's share of exports by the first character of the product code.
 

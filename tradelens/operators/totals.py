@@ -113,3 +113,22 @@ def export_growth_by_year(trade: DataFrame) -> DataFrame:
                             - F.lit(1.0), 6))
     return with_prev.select("exporter", F.col("year").cast("int"), "exports", "previous",
                             growth.alias("growth"))
+
+
+def partner_growth_by_year(trade: DataFrame) -> DataFrame:
+    """Exports of every exporter-importer pair per year beside the year before.
+
+    ``previous`` is the pair's total of exactly ``year - 1`` (NULL if the
+    pair has no row or no value then); ``growth = exports / previous - 1``
+    rounded to 6 places, NULL unless ``previous`` is positive.
+    """
+    per_year = trade.groupBy(F.col("exporter_name").alias("exporter"),
+                             F.col("importer_name").alias("importer"), "year").agg(
+        F.sum("value").cast("bigint").alias("exports"))
+    last_year = Window.partitionBy("exporter", "importer").orderBy("year").rangeBetween(-1, -1)
+    with_prev = per_year.withColumn("previous", F.sum("exports").over(last_year).cast("bigint"))
+    growth = F.when(F.col("previous") > 0,
+                    F.round(F.col("exports").cast("double") / F.col("previous").cast("double")
+                            - F.lit(1.0), 6))
+    return with_prev.select("exporter", "importer", F.col("year").cast("int"), "exports",
+                            "previous", growth.alias("growth"))

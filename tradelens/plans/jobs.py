@@ -287,6 +287,14 @@ def export_growth_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.export_growth_by_year(_trade(spark, tables_dir))
 
 
+def partner_growth_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return totals.partner_growth_by_year(_trade(spark, tables_dir))
+
+
+def rca_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return specialization.rca_by_year(_trade(spark, tables_dir))
+
+
 # --- charts and pages -------------------------------------------------------------------
 
 def export_map_data(spark: SparkSession, tables_dir: str, country: str = HOME_COUNTRY,
