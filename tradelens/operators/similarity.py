@@ -76,7 +76,9 @@ def export_basket_clusters(trade: DataFrame, k: int = 8, year: int = DEFAULT_YEA
     Fitting runs Spark ML's distributed k-means (k-means|| start), so this
     function triggers Spark jobs when it is called.
     """
-    features = basket_share_vectors(trade, year)
+    # Fitting passes over the vectors many times and the result reads them
+    # again; they are built once and checkpointed (one row per exporter).
+    features = materialize(basket_share_vectors(trade, year))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
                    predictionCol="cluster").fit(features)
     return model.transform(features).select("exporter", F.col("cluster").cast("int"))
