@@ -14,15 +14,20 @@ from tradelens.plans import jobs
 LOG_QUERIES = {"export_map_data", "import_map_data", "ratio_map_data", "world_export_map"}
 
 
+# sf0.01 is the regular sample; odd holds NULLs, repeated rows and repeated keys.
+FOLDERS = ["sf0.01", "odd"]
+
+
 @pytest.fixture(scope="module")
-def duck():
-    return duckdb_on(tables_dir("sf0.01"))
+def ducks():
+    return {folder: duckdb_on(tables_dir(folder)) for folder in FOLDERS}
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", reference_sql.sql_names())
-def test_query_matches_reference_sql(spark, duck, name):
-    got = getattr(jobs, name)(spark, tables_dir("sf0.01")).collect()
-    want = duck.sql(reference_sql.render(name, jobs.default_parameters())).fetchall()
+def test_query_matches_reference_sql(spark, ducks, name, folder):
+    got = getattr(jobs, name)(spark, tables_dir(folder)).collect()
+    want = ducks[folder].sql(reference_sql.render(name, jobs.default_parameters())).fetchall()
     tol = 2e-6 if name in LOG_QUERIES else 1e-9
     problem = same_rows([tuple(r) for r in got], want, rel=tol, abs_tol=tol)
     assert problem is None, f"{name}: {problem}"
