@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.operators import charts, partners
-from tradelens.operators.common import CATCH_ALL_PRODUCT, DEFAULT_YEAR
+from tradelens.operators.common import CATCH_ALL_PRODUCT, DEFAULT_YEAR, flows_of_year, materialize
 from tradelens.sources import snapshots
 
 
@@ -36,9 +36,14 @@ def overview_page_refresh(trade: DataFrame, country: str, out_root: str,
     """Store the five overview datasets of ``country``; one row per dataset with its size.
 
     Datasets: ``ratio_map``, ``export_map``, ``import_map``, ``basket_treemap``
-    and ``destinations``, each with its analysis' default parameters.
+    and ``destinations``, each with its analysis' default parameters. All five
+    read only the rows the country exports or imports in ``year``; those are
+    taken from the fact table once and checkpointed, so the fact table is
+    scanned once instead of five times.
     """
     run_id = run_id or snapshots.new_snapshot_id()
+    touches = (F.col("exporter_name") == F.lit(country)) | (F.col("importer_name") == F.lit(country))
+    trade = materialize(flows_of_year(trade, year).where(touches))
     datasets = {
         "ratio_map": charts.ratio_map_data(trade, country, year=year),
         "export_map": charts.export_map_data(trade, country, year=year),
