@@ -108,6 +108,22 @@ def test_ingest_rerun_loads_each_file_once(spark, scratch_dir):
     assert set(bad.columns) == {"file_name", "line_no", "line", "reason"}
 
 
+def test_later_loads_skip_files_already_loaded(spark, scratch_dir):
+    lines = tables.read_csv_lines(spark, tables.table_path(tables_dir("sf0.001"), "trade_csv_lines"))
+    files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    first_files = files[: len(files) // 2]
+    early = lines.where(lines.file_name.isin(first_files))
+    trade, quarantine = f"{scratch_dir}/trade", f"{scratch_dir}/q"
+    a, _ = store.ingest_trade_csv(early, trade, quarantine, "load-1")
+    b, _ = store.ingest_trade_csv(lines, trade, quarantine, "load-2")
+    assert {r.file_name for r in a.collect()} <= set(first_files)
+    assert not ({r.file_name for r in b.collect()} & set(first_files))
+    everything = spark.read.parquet(f"{trade}/snapshot=*")
+    keys = [(r.file_name, r.line_no) for r in everything.collect()]
+    assert len(keys) == len(set(keys))
+    assert len(keys) == accepted_rows(parse_trade_lines(lines)).count()
+
+
 def test_load_release_replaces_only_its_year(spark, scratch_dir):
     folder = tables_dir("sf0.001")
     flows = tables.read_trade_flows(spark, tables.table_path(folder, "trade_flows"))

@@ -22,19 +22,30 @@ STORE_COLUMNS = schema.TRADE_FLOWS.fieldNames()
 
 def ingest_trade_csv(lines: DataFrame, trade_root: str, quarantine_root: str,
                      load_id: str) -> tuple[DataFrame, DataFrame]:
-    """Parse delivered CSV lines; write accepted rows and the quarantine.
-
-    Both outputs are snapshots named ``load_id``: rerunning a load that has
-    committed writes nothing again, and a load that stopped half way is
-    finished by the rerun, so every file is loaded exactly once. The parsed
-    lines are persisted for the two writes and released afterwards.
-    Returns the accepted rows and the quarantined lines as stored.
+    """Parse delivered CSV lines; append accepted rows and the quarantine.
+
+    The trade table and the quarantine are append-only snapshot tables, one
+    snapshot per load. A manifest of the files each load took lives beside
+    the trade table (``_files``); a load skips every file that an earlier
+    load took, so each file is loaded exactly once however often the job
+    runs over a growing landing table. The manifest is committed last, so
+    a load that stopped half way is finished by rerunning it with the same
+    ``load_id``: committed outputs are left alone and the rest is written.
+    The parsed lines are persisted for the writes and released afterwards.
+    Returns this load's accepted rows and quarantined lines.
     """
     spark = lines.sparkSession
+    manifest_root = f"{trade_root.rstrip('/')}/_files"
+    earlier = [sid for sid in snapshots.committed_snapshots(spark, manifest_root) if sid != load_id]
+    if earlier:
+        done = spark.read.schema("file_name string").parquet(
+            *[snapshots.snapshot_path(manifest_root, sid) for sid in earlier])
+        lines = lines.join(done, "file_name", "left_anti")
     classified = parse_trade_lines(lines).persist()
     try:
         snapshots.publish(accepted_rows(classified), trade_root, load_id)
         snapshots.publish(rejected_rows(classified), quarantine_root, load_id)
+        snapshots.publish(lines.select("file_name").distinct(), manifest_root, load_id)
     finally:
         classified.unpersist()
     accepted = spark.read.schema(schema.PARSED_TRADE_LINE).parquet(
