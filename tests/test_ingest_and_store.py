@@ -10,7 +10,7 @@ import pytest
 
 from tests.compare import duckdb_on, same_rows
 from tests.conftest import tables_dir
-from tradelens import reference_sql, schema
+from tradelens import sql_statements, schema
 from tradelens.plans import jobs, store
 from tradelens.sources import snapshots, tables
 from tradelens.sources.csv_lines import accepted_rows, parse_trade_lines, rejected_rows
@@ -178,7 +178,7 @@ def test_apply_revisions_matches_sql_and_is_idempotent(spark, scratch_dir):
     revisions = tables.read_revisions(spark, tables.table_path(folder, "trade_revisions"))
     store.apply_trade_revisions(revisions, root)
     twice = store.apply_trade_revisions(revisions, root)
-    want = duckdb_on(folder).sql(reference_sql.render("apply_trade_revisions", {})).fetchall()
+    want = duckdb_on(folder).sql(sql_statements.render("apply_trade_revisions", {})).fetchall()
     for df in (first, twice):
         assert same_rows([tuple(r) for r in df.collect()], want) is None
 

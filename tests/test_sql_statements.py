@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns exactly what that SQL returns."""
+"""Every query that has an SQL statement returns exactly what that statement returns."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import duckdb_on, same_rows
 from tests.conftest import tables_dir
-from tradelens import reference_sql
+from tradelens import sql_statements
 from tradelens.plans import jobs
 
 # Queries whose output carries rounded logarithms: the two engines' log10
@@ -24,10 +24,10 @@ def ducks():
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", reference_sql.sql_names())
-def test_query_matches_reference_sql(spark, ducks, name, folder):
+@pytest.mark.parametrize("name", sql_statements.sql_names())
+def test_query_matches_sql_statements(spark, ducks, name, folder):
     got = getattr(jobs, name)(spark, tables_dir(folder)).collect()
-    want = ducks[folder].sql(reference_sql.render(name, jobs.default_parameters())).fetchall()
+    want = ducks[folder].sql(sql_statements.render(name, jobs.default_parameters())).fetchall()
     tol = 2e-6 if name in LOG_QUERIES else 1e-9
     problem = same_rows([tuple(r) for r in got], want, rel=tol, abs_tol=tol)
     assert problem is None, f"{name}: {problem}"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import duckdb_on, same_rows
 from tests.conftest import tables_dir
-from tradelens import reference_sql, schema
+from tradelens import sql_statements, schema
 from tradelens.sources import tables
 from tradelens.sources.csv_lines import accepted_rows, parse_trade_lines
 from tradelens.streaming import queries as streams
@@ -53,7 +53,7 @@ def test_partner_totals_survive_a_restart(spark, scratch_dir):
     run(streams.start_partner_totals(source, out, ck))
     # A rerun with nothing new changes nothing.
     run(streams.start_partner_totals(source, out, ck))
-    want = duckdb_on(folder).sql(reference_sql.render("stream_partner_totals", {})).fetchall()
+    want = duckdb_on(folder).sql(sql_statements.render("stream_partner_totals", {})).fetchall()
     got = [tuple(r) for r in streams.read_partner_totals(spark, out).collect()]
     assert same_rows(got, want) is None
 
@@ -70,7 +70,7 @@ def test_revisions_in_any_arrival_order(spark, scratch_dir):
         land(chunk, landing, f"rev{i}", i)
     source = streams.file_stream(spark, landing, schema.TRADE_REVISIONS, max_files_per_trigger=1)
     run(streams.start_apply_revisions(source, f"{scratch_dir}/cur", f"{scratch_dir}/ck"))
-    want = duckdb_on(folder).sql(reference_sql.render("stream_apply_revisions", {})).fetchall()
+    want = duckdb_on(folder).sql(sql_statements.render("stream_apply_revisions", {})).fetchall()
     got = [tuple(r) for r in streams.read_current_corrections(spark, f"{scratch_dir}/cur").collect()]
     assert same_rows(got, want) is None
 
@@ -124,9 +124,9 @@ def test_daily_counts_drop_revisions_after_the_allowance(spark, scratch_dir):
 
 
 @pytest.mark.parametrize("name", ["stream_partner_totals", "stream_apply_revisions"])
-def test_stream_jobs_match_reference_sql(spark, name):
+def test_stream_jobs_match_sql_statements(spark, name):
     from tradelens.plans import jobs
     folder = tables_dir("sf0.001")
     got = [tuple(r) for r in getattr(jobs, name)(spark, folder).collect()]
-    want = duckdb_on(folder).sql(reference_sql.render(name, {})).fetchall()
+    want = duckdb_on(folder).sql(sql_statements.render(name, {})).fetchall()
     assert same_rows(got, want) is None

@@ -37,7 +37,7 @@ RELEASE_TIME = _dt.datetime(2019, 1, 1, tzinfo=_dt.timezone.utc)
 
 
 def default_parameters() -> dict[str, object]:
-    """The parameters the jobs use by default, by the names the reference SQL uses."""
+    """The parameters the jobs use by default, by the names the SQL statements use."""
     return {"country": HOME_COUNTRY, "compared": COMPARED_COUNTRY, "year": DEFAULT_YEAR,
             "product": RCA_PRODUCT, "baseline": RCA_BASELINE_PRODUCT,
             "breakdown_product": BREAKDOWN_PRODUCT, "min_share": 0.001, "k": 5,

@@ -1,4 +1,4 @@
-"""Reference SQL: what each query returns, stated in plain SQL for DuckDB.
+"""SQL statements: what each query returns, stated in plain SQL for DuckDB.
 
 Each ``<query>.sql`` file sits beside the Spark code of its query. It reads
 the stored tables under their own names (``trade_flows``, ``daily_income``,
@@ -25,7 +25,7 @@ def _files():
 
 
 def sql_names() -> list[str]:
-    """Names of the queries that have reference SQL."""
+    """Names of the queries that have an SQL statement."""
     return sorted(name for name, _ in _files())
 
 
@@ -43,9 +43,9 @@ def sql_literal(value) -> str:
 
 
 def render(name: str, params: Mapping[str, object]) -> str:
-    """The reference SQL of query ``name`` with ``params`` filled in."""
+    """The SQL statement of query ``name`` with ``params`` filled in."""
     for found, entry in _files():
         if found == name:
             text = entry.read_text(encoding="utf-8")
             return Template(text).substitute({k: sql_literal(v) for k, v in params.items()})
-    raise KeyError(f"no reference SQL for {name}")
+    raise KeyError(f"no SQL statement for {name}")
