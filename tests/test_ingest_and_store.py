@@ -87,16 +87,21 @@ def test_parser_on_made_up_edge_cases(spark):
                      "sitc2_code,product_name,value,flow_note\r"),
         ("a.csv", 9, "2018,Brazil,,arg,Argentina,,,,\r"),
         ("a.csv", 10, "2018,Brazil,bra,arg,Argentina,107423, Pumps ,-7,\r"),
+        ("a.csv", 11, ",Brazil,,,Argentina,,,\r"),
         ("b.csv", 2, "2018,Brazil,bra,arg,Argentina,107423,Pumps,1"),
+        ("c.csv", 1, "exporter_id,importer_id,year,exporter_name,importer_name,sitc2_code,product_name,value"),
+        ("c.csv", 2, ",,2018,Brazil,Argentina,,,"),
     ]
     df = spark.createDataFrame(rows, schema.TRADE_CSV_LINES)
     check_against_python(spark, df)
-    ok = {r.line_no: r for r in accepted_rows(parse_trade_lines(df)).collect()}
+    ok = {r.line_no if r.file_name == "a.csv" else (r.file_name, r.line_no): r
+          for r in accepted_rows(parse_trade_lines(df)).collect()}
     assert ok[2].exporter_name == "Côte d'Or, Republic of"
     assert ok[2].product_name == 'Pumps, "rotary"'
     assert ok[9].exporter_id is None and ok[9].value is None
     assert ok[10].product_name == " Pumps " and ok[10].value == -7
-    assert set(ok) == {2, 9, 10}
+    assert {(r.file_name, r.line_no) for r in ok.values()} == {("a.csv", 2), ("a.csv", 9),
+                                                               ("a.csv", 10), ("c.csv", 2)}
 
 
 def test_ingest_rerun_loads_each_file_once(spark, scratch_dir):

@@ -22,8 +22,9 @@ from tradelens.schema import CSV_FIELDS, PARSED_TRADE_LINE
 
 # One CSV field: quoted (a doubled quote stands for one quote) or unquoted.
 FIELD_PATTERN = r'"(?:[^"]|"")*"|[^,"]*'
-# Each match captures one field; the leading comma (or line start) is not kept.
-SPLIT_PATTERN = rf'(?:^|,)({FIELD_PATTERN})'
+# Each match is a comma and one field; the line is split with a comma put in
+# front, so every match is non-empty and an empty first field is not skipped.
+SPLIT_PATTERN = rf',({FIELD_PATTERN})'
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -51,7 +52,7 @@ def split_fields(clean: Column) -> Column:
     matches skip characters, so the two differ. That comparison is the
     quoting check.
     """
-    return F.regexp_extract_all(clean, F.lit(SPLIT_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), clean), F.lit(SPLIT_PATTERN), 1)
 
 
 def unquote(field: Column) -> Column:
