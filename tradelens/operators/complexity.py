@@ -140,6 +140,32 @@ def spectral_indices(pdf: pd.DataFrame) -> pd.DataFrame:
     ], ignore_index=True)
 
 
+def outlook_values(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Complexity outlook of every participating country, from the matrix in one task.
+
+    Proximity ``phi = M^T M / max(k_p, k_q)`` (zero diagonal), density
+    ``M phi / colsum(phi)`` and ``coi = sum over p with M = 0 of density * pci``
+    are three matrix products on the same matrix the PCI is taken from; the
+    result has one value per country. Densities with a zero denominator are
+    left out, and every value is NULL when the PCI is.
+    """
+    countries, products, m = _matrix(pdf)
+    idx = spectral_indices(pdf)
+    pci = idx[idx["kind"] == "product"].set_index("entity").loc[products, "value"].to_numpy()
+    k_p = m.sum(axis=0)
+    phi = (m.T @ m) / np.maximum.outer(k_p, k_p)
+    np.fill_diagonal(phi, 0.0)
+    den = phi.sum(axis=0)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        density = (m @ phi) / np.where(den > 0, den, np.nan)[None, :]
+    keep = (m == 0) & ~np.isnan(density)
+    coi = np.where(keep, density * pci[None, :], 0.0).sum(axis=1)
+    if np.isnan(pci).any():
+        coi = np.full(len(countries), np.nan)
+    return pd.DataFrame({"kind": "country", "entity": countries,
+                         "degree": m.sum(axis=1).astype("int64"), "value": coi})
+
+
 def _fitness(iterations: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         countries, products, m = _matrix(pdf)
@@ -229,11 +255,24 @@ def product_proximity(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     return _proximity_from_pairs(materialize(advantage_pairs(trade, year)))
 
 
+def _symmetric_proximity(pairs: DataFrame) -> DataFrame:
+    """``p, q, proximity`` for every ordered pair of different codes sharing a country."""
+    ubiquity = pairs.groupBy("product_code").agg(F.count(F.lit(1)).alias("k"))
+    a = pairs.select("country", F.col("product_code").alias("p"))
+    b = pairs.select("country", F.col("product_code").alias("q"))
+    shared = (a.join(b, "country").where(F.col("p") != F.col("q"))
+              .groupBy("p", "q").agg(F.count(F.lit(1)).alias("shared")))
+    kp = ubiquity.select(F.col("product_code").alias("p"), F.col("k").alias("k_p"))
+    kq = ubiquity.select(F.col("product_code").alias("q"), F.col("k").alias("k_q"))
+    out = shared.join(kp, "p").join(kq, "q")
+    return out.select("p", "q", (F.col("shared").cast("double")
+                                 / F.greatest("k_p", "k_q").cast("double")).alias("proximity"))
+
+
 def _density_from_pairs(pairs: DataFrame) -> DataFrame:
-    prox = _proximity_from_pairs(pairs)
-    phi = prox.select(F.col("product_a").alias("p"), F.col("product_b").alias("q"), "proximity") \
-        .unionByName(prox.select(F.col("product_b").alias("p"), F.col("product_a").alias("q"),
-                                 "proximity"))
+    # Both the numerator and the denominator read the proximity table; it
+    # has at most codes^2 rows and is checkpointed once.
+    phi = materialize(_symmetric_proximity(pairs))
     denominator = phi.groupBy("p").agg(F.sum("proximity").alias("den"))
     numerator = (pairs.select("country", F.col("product_code").alias("q"))
                  .join(phi, "q").groupBy("country", "p").agg(F.sum("proximity").alias("num")))
@@ -258,16 +297,12 @@ def product_density(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
 
 
 def complexity_outlook(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Sum of density x PCI over the products a country does not yet export with advantage."""
-    pairs = materialize(advantage_pairs(trade, year))
-    density = _density_from_pairs(pairs)
-    pci = (_whole_matrix_task(pairs, spectral_indices).where(F.col("kind") == "product")
-           .select(F.col("entity").alias("product_code"), F.col("value").alias("pci")))
-    terms = (density.where(~F.col("exported") & F.col("density").isNotNull())
-             .join(pci, "product_code").groupBy("country")
-             .agg(F.sum(F.col("density") * F.col("pci")).alias("coi")))
-    countries = pairs.select("country").distinct()
-    any_pci = pci.agg(F.count("pci").alias("known")).scalar()
-    out = countries.join(terms, "country", "left")
-    coi = F.when(any_pci > 0, F.coalesce(F.col("coi"), F.lit(0.0)))
-    return out.select("country", coi.alias("coi"))
+    """Sum of density x PCI over the products a country does not yet export with advantage.
+
+    Computed in the same single task as the PCI (see :func:`outlook_values`):
+    the answer is one number per country, and its inputs are the bounded
+    specialisation matrix, so shipping the density grid through Spark joins
+    would only add work.
+    """
+    out = _whole_matrix_task(advantage_pairs(trade, year), outlook_values)
+    return out.select(F.col("entity").alias("country"), F.col("value").alias("coi"))
