@@ -6,7 +6,8 @@ newest committed snapshot, so a rerun replaces what readers see, a failed run
 (no marker) is invisible, and nothing is ever removed: old snapshots stay for
 rollback until a retention policy outside this library expires them.
 
-A store partitioned by year keeps ``part_year=<y>`` folders inside each
+A store partitioned by a column (year for the trade store, a key bucket for
+keyed streaming tables) keeps ``part_<column>=<value>`` folders inside each
 snapshot; readers take, per year, the newest snapshot that holds that year,
 so loading one year rewrites only that year. The data files keep the
 ``year`` column themselves, so a year folder reads on its own. A store may
@@ -23,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SNAPSHOT_PREFIX = "snapshot="
-YEAR_PREFIX = "part_year="
 
 
 def new_snapshot_id() -> str:
@@ -97,41 +97,74 @@ def read_latest(spark: SparkSession, root: str, struct) -> DataFrame | None:
     return spark.read.schema(struct).parquet(snapshot_path(root, ids[-1]))
 
 
-def publish_years(df: DataFrame, root: str, years: list[int] | None,
-                  snapshot_id: str | None = None,
-                  cluster_by: tuple[str, ...] = ("exporter_name", "importer_name")) -> str:
-    """Write a snapshot that replaces exactly ``years`` of a year-partitioned store.
+def publish_partitions(df: DataFrame, root: str, column: str, values: list | None,
+                       snapshot_id: str | None = None, cluster_by: tuple[str, ...] = ()) -> str:
+    """Write a snapshot that replaces exactly ``values`` of ``column`` in a partitioned table.
 
-    Every listed year gets a folder, even when ``df`` has no row of it, so
-    an empty release still replaces (empties) its year. With ``years=None``
-    the snapshot replaces the years present in ``df``.
+    Every listed value gets a folder ``part_<column>=<value>``, even when
+    ``df`` has no row of it, so an empty delivery still replaces (empties)
+    that part. With ``values=None`` the snapshot replaces the values present
+    in ``df``. Rows are sorted by ``cluster_by`` within each task, so the
+    Parquet min/max statistics of each row group cover a narrow range.
     """
     spark = df.sparkSession
     sid = snapshot_id or new_snapshot_id()
     path = snapshot_path(root, sid)
     if is_committed(spark, root, sid):
         return sid
-    if years is not None:
-        for y in years:
-            _mkdirs(spark, f"{path}/{YEAR_PREFIX}{int(y)}")
-        df = df.where(F.col("year").isin([int(y) for y in years]))
-    (df.withColumn("part_year", F.col("year"))
-     .sortWithinPartitions("part_year", *[c for c in cluster_by if c in df.columns])
-     .write.mode("append").partitionBy("part_year").parquet(path))
+    part = f"part_{column}"
+    if values is not None:
+        for v in values:
+            _mkdirs(spark, f"{path}/{part}={v}")
+        df = df.where(F.col(column).isin(list(values)))
+    (df.withColumn(part, F.col(column))
+     .sortWithinPartitions(part, *[c for c in cluster_by if c in df.columns])
+     .write.mode("append").partitionBy(part).parquet(path))
     return sid
 
 
-def current_year_paths(spark: SparkSession, root: str) -> dict[int, str]:
-    """For each year of a store, the folder of the newest committed snapshot holding it."""
-    newest: dict[int, str] = {}
+def publish_years(df: DataFrame, root: str, years: list[int] | None,
+                  snapshot_id: str | None = None,
+                  cluster_by: tuple[str, ...] = ("exporter_name", "importer_name")) -> str:
+    """Write a snapshot that replaces exactly ``years`` of a year-partitioned store.
+
+    See :func:`publish_partitions`; rows are clustered by exporter and
+    importer so a filter on one country skips most row groups.
+    """
+    return publish_partitions(df, root, "year",
+                              None if years is None else [int(y) for y in years],
+                              snapshot_id, cluster_by)
+
+
+def current_partition_paths(spark: SparkSession, root: str, column: str) -> dict[str, str]:
+    """For each value of ``column``, the folder of the newest committed snapshot holding it."""
+    prefix = f"part_{column}="
+    newest: dict[str, str] = {}
     for sid in committed_snapshots(spark, root):
         path = snapshot_path(root, sid)
         for name in _children(spark, path):
-            if name.startswith(YEAR_PREFIX):
-                newest[int(name[len(YEAR_PREFIX):])] = f"{path}/{name}"
+            if name.startswith(prefix):
+                newest[name[len(prefix):]] = f"{path}/{name}"
     return dict(sorted(newest.items()))
 
 
+def current_year_paths(spark: SparkSession, root: str) -> dict[int, str]:
+    """For each year of a store, the folder of the newest committed snapshot holding it."""
+    return {int(k): v for k, v in current_partition_paths(spark, root, "year").items()}
+
+
+def read_partitioned(spark: SparkSession, root: str, struct, column: str,
+                     values: list | None = None) -> DataFrame:
+    """Current contents of a partitioned snapshot table, optionally of some values only."""
+    paths = current_partition_paths(spark, root, column)
+    if values is not None:
+        wanted = {str(v) for v in values}
+        paths = {k: v for k, v in paths.items() if k in wanted}
+    if not paths:
+        return spark.createDataFrame([], struct)
+    return spark.read.schema(struct).parquet(*paths.values())
+
+
 def read_store(spark: SparkSession, root: str, struct, base_path: str | None = None) -> DataFrame:
     """The current contents of a year-partitioned store.
 

@@ -120,17 +120,19 @@ def start_apply_revisions(revisions: DataFrame, table_root: str, checkpoint: str
     """Upsert every key's winning revision into the corrections table.
 
     A key whose winner is a delete is removed from the table (its key is in
-    the batch, but only upserts are written back).
+    the batch, but only upserts are written back). The table grows with the
+    feed, so it is kept in hash buckets of the flow key and a batch rewrites
+    only the buckets it touches.
     """
     writer = (revision_winners(revisions).writeStream.outputMode("update")
-              .foreachBatch(sinks.merge_updates(
+              .foreachBatch(sinks.merge_updates_in_buckets(
                   table_root, CURRENT_CORRECTIONS, schema.FLOW_KEY,
                   keep=lambda batch: batch.where(F.col("action") == "upsert"))))
     return _run(writer, checkpoint, available_now)
 
 
 def read_current_corrections(spark: SparkSession, table_root: str) -> DataFrame:
-    return sinks.read_current(spark, table_root, CURRENT_CORRECTIONS)
+    return sinks.read_bucketed(spark, table_root, CURRENT_CORRECTIONS)
 
 
 # --- revisions per day with a lateness allowance ----------------------------

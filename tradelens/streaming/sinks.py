@@ -10,7 +10,9 @@ Two table shapes are supported:
 
 * keyed tables (``merge_updates``): each batch carries the new value of the
   keys it changed; the snapshot is the previous one with those keys
-  replaced (or removed), so readers take the newest snapshot;
+  replaced (or removed), so readers take the newest snapshot. Tables that
+  grow with the feed use ``merge_updates_in_buckets``, which rewrites only
+  the hash buckets of the keys a batch touches;
 * append-only tables (``append_batch``): each batch adds its rows as one
   snapshot, so readers take the union of all committed snapshots.
 """
@@ -19,7 +21,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradelens.sources import snapshots
 
@@ -53,6 +57,46 @@ def merge_updates(root: str, struct, keys: list[str],
     return write
 
 
+def key_bucket(keys: list[str], buckets: int) -> Column:
+    """Bucket of a key: a hash of the key columns modulo ``buckets``."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def merge_updates_in_buckets(root: str, struct, keys: list[str], buckets: int = 64,
+                             keep: Callable[[DataFrame], DataFrame] | None = None):
+    """Like :func:`merge_updates`, for keyed tables that grow with the feed.
+
+    The table is stored in ``buckets`` hash buckets of the key, one folder
+    per bucket inside each snapshot; a batch rewrites only the buckets its
+    keys fall in, and readers take the newest folder of every bucket. The
+    bucket numbers a batch touches (at most ``buckets`` integers) are fetched
+    to name the folders.
+    """
+    stored = T.StructType(list(struct.fields) + [T.StructField("key_bucket", T.IntegerType())])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        sid = snapshots.batch_snapshot_id(batch_id)
+        if snapshots.is_committed(spark, root, sid):
+            return
+        cached = batch.withColumn("key_bucket", key_bucket(keys, buckets)).persist()
+        try:
+            touched = sorted(r[0] for r in cached.select("key_bucket").distinct().collect())
+            kept = (keep(cached) if keep else cached).select(*stored.fieldNames())
+            previous = snapshots.read_partitioned(spark, root, stored, "key_bucket", touched)
+            merged = previous.join(cached.select(*keys), keys, "left_anti").unionByName(kept)
+            snapshots.publish_partitions(merged, root, "key_bucket", touched, sid)
+        finally:
+            cached.unpersist()
+    return write
+
+
+def read_bucketed(spark: SparkSession, root: str, struct) -> DataFrame:
+    """The current contents of a table written by :func:`merge_updates_in_buckets`."""
+    stored = T.StructType(list(struct.fields) + [T.StructField("key_bucket", T.IntegerType())])
+    return snapshots.read_partitioned(spark, root, stored, "key_bucket").select(*struct.fieldNames())
+
+
 def previous_snapshot(spark: SparkSession, root: str, struct, before: str) -> DataFrame | None:
     ids = [i for i in snapshots.committed_snapshots(spark, root) if i < before]
     if not ids:
@@ -91,5 +135,5 @@ def read_current(spark: SparkSession, root: str, struct) -> DataFrame:
     return df if df is not None else spark.createDataFrame([], struct)
 
 
-__all__ = ["append_batch", "merge_updates", "previous_snapshot", "read_appended",
-           "read_current"]
+__all__ = ["append_batch", "key_bucket", "merge_updates", "merge_updates_in_buckets",
+           "previous_snapshot", "read_appended", "read_bucketed", "read_current"]
