@@ -45,6 +45,19 @@ def all_country_export_basket(trade: DataFrame, min_share: float = 0.001,
             .select(F.col("exporter_name").alias("exporter"), "product_name", "product_code", "share"))
 
 
+def all_country_import_basket(trade: DataFrame, min_share: float = 0.001,
+                              year: int = DEFAULT_YEAR) -> DataFrame:
+    """Every importer's basket: product-name shares of its imports above ``min_share``.
+
+    The mirror of :func:`all_country_export_basket`, for import-side
+    comparison pages; one aggregate and a window per importer over the
+    reduced table.
+    """
+    shares = _name_shares(flows_of_year(trade, year), "importer_name", 5)
+    return (shares.where(F.col("share") > F.lit(min_share))
+            .select(F.col("importer_name").alias("importer"), "product_name", "product_code", "share"))
+
+
 def export_basket(trade: DataFrame, country: str, min_share: float = 0.001,
                   year: int = DEFAULT_YEAR) -> DataFrame:
     """One country's export basket, largest share first, ties by name."""

@@ -183,6 +183,11 @@ def all_country_export_basket(spark: SparkSession, tables_dir: str, min_share: f
     return baskets.all_country_export_basket(_trade(spark, tables_dir), min_share, year)
 
 
+def all_country_import_basket(spark: SparkSession, tables_dir: str, min_share: float = 0.001,
+                              year: int = DEFAULT_YEAR) -> DataFrame:
+    return baskets.all_country_import_basket(_trade(spark, tables_dir), min_share, year)
+
+
 def all_country_top_products(spark: SparkSession, tables_dir: str, k: int = 5,
                              exclude: Iterable[str] = (CATCH_ALL_PRODUCT,),
                              year: int = DEFAULT_YEAR) -> DataFrame:
