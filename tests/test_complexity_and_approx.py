@@ -140,3 +140,21 @@ def test_quantiles_are_values_near_the_requested_rank(trade):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vs) if v == got]
             assert ranks and min(abs(rank - target) for rank in ranks) <= 0.01 * n + 1
+
+
+def test_clusters_assign_every_exporter_to_its_nearest_mean(trade):
+    from tradelens.operators import similarity
+
+    k = 5
+    clusters = {r.exporter: r.cluster for r in similarity.export_basket_clusters(trade, k=k).collect()}
+    vectors = {r.exporter: r.features.toArray() for r in similarity.basket_share_vectors(trade).collect()}
+    assert set(clusters) == set(vectors)
+    assert set(clusters.values()) <= set(range(k))
+    names = sorted(vectors)
+    x = np.array([vectors[n] for n in names])
+    labels = np.array([clusters[n] for n in names])
+    means = {c: x[labels == c].mean(axis=0) for c in set(labels)}
+    nearest = [min(means, key=lambda c: np.sum((row - means[c]) ** 2)) for row in x]
+    # At convergence of Lloyd's iterations each point is nearest to its own mean.
+    agree = np.mean(np.array(nearest) == labels)
+    assert agree >= 0.95

@@ -43,6 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--out", help="store the result as a snapshot under OUT/QUERY")
+    parser.add_argument("--format", default="parquet", help="file format of --out (parquet, csv, ...)")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master", help="Spark master, e.g. local[*]; default: from spark-submit")
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
@@ -59,7 +60,7 @@ def main(argv: list[str] | None = None) -> None:
     df = getattr(jobs, args.query)(spark, args.tables_dir,
                                    **{k: parse_value(v) for k, v in params.items()})
     if args.out:
-        sid = snapshots.publish(df, f"{args.out.rstrip('/')}/{args.query}")
+        sid = snapshots.publish(df, f"{args.out.rstrip('/')}/{args.query}", fmt=args.format)
         print(f"stored {args.out.rstrip('/')}/{args.query} snapshot {sid}")
     else:
         df.show(args.show, truncate=False)

@@ -75,17 +75,24 @@ def committed_snapshots(spark: SparkSession, root: str) -> list[str]:
     return [i for i in ids if is_committed(spark, root, i)]
 
 
-def publish(df: DataFrame, root: str, snapshot_id: str | None = None) -> str:
+def publish(df: DataFrame, root: str, snapshot_id: str | None = None,
+            fmt: str = "parquet") -> str:
     """Write ``df`` as a new snapshot of the table at ``root``; return its id.
 
     With an explicit id, an already committed snapshot is left as it is, so
     replaying the same step (a restarted job, a replayed micro-batch) writes
-    nothing twice.
+    nothing twice. ``fmt`` is any Spark file format (``parquet``, ``orc``,
+    ``json``, ``csv``); CSV snapshots get a header line and doubled quotes. The readers of this
+    module read Parquet snapshots.
     """
     spark = df.sparkSession
     sid = snapshot_id or new_snapshot_id()
     if not is_committed(spark, root, sid):
-        df.write.mode("append").parquet(snapshot_path(root, sid))
+        writer = df.write.mode("append").format(fmt)
+        if fmt == "csv":
+            # A header line, and quotes doubled inside quoted fields as in RFC 4180.
+            writer = writer.option("header", "true").option("escape", '"')
+        writer.save(snapshot_path(root, sid))
     return sid
 
 
