@@ -111,8 +111,15 @@ def publish_partitions(df: DataFrame, root: str, column: str, values: list | Non
     Every listed value gets a folder ``part_<column>=<value>``, even when
     ``df`` has no row of it, so an empty delivery still replaces (empties)
     that part. With ``values=None`` the snapshot replaces the values present
-    in ``df``. Rows are sorted by ``cluster_by`` within each task, so the
-    Parquet min/max statistics of each row group cover a narrow range.
+    in ``df``.
+
+    Rows are shuffled by the part column before writing, so each part is
+    written by few tasks instead of every task writing a small file into
+    every part. With ``cluster_by`` the shuffle is a range partitioning on
+    (part, cluster_by...) and each task's rows are sorted, so files hold
+    contiguous ranges of names and Parquet min/max statistics let a filter
+    on one name skip most files and row groups; without it, rows are hashed
+    by part.
     """
     spark = df.sparkSession
     sid = snapshot_id or new_snapshot_id()
@@ -124,9 +131,10 @@ def publish_partitions(df: DataFrame, root: str, column: str, values: list | Non
         for v in values:
             _mkdirs(spark, f"{path}/{part}={v}")
         df = df.where(F.col(column).isin(list(values)))
-    (df.withColumn(part, F.col(column))
-     .sortWithinPartitions(part, *[c for c in cluster_by if c in df.columns])
-     .write.mode("append").partitionBy(part).parquet(path))
+    df = df.withColumn(part, F.col(column))
+    order = [part, *[c for c in cluster_by if c in df.columns]]
+    df = df.repartitionByRange(*order) if len(order) > 1 else df.repartition(part)
+    df.sortWithinPartitions(*order).write.mode("append").partitionBy(part).parquet(path)
     return sid
 
 

@@ -116,17 +116,19 @@ def revision_winners(revisions: DataFrame) -> DataFrame:
 
 
 def start_apply_revisions(revisions: DataFrame, table_root: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, buckets: int = 16) -> StreamingQuery:
     """Upsert every key's winning revision into the corrections table.
 
     A key whose winner is a delete is removed from the table (its key is in
     the batch, but only upserts are written back). The table grows with the
-    feed, so it is kept in hash buckets of the flow key and a batch rewrites
-    only the buckets it touches.
+    feed, so it is kept in ``buckets`` hash buckets of the flow key and a
+    batch rewrites only the buckets it touches; raise ``buckets`` with the
+    size of the table (each bucket is one file per batch that touches it).
+    The bucket count must stay fixed for the life of a table.
     """
     writer = (revision_winners(revisions).writeStream.outputMode("update")
               .foreachBatch(sinks.merge_updates_in_buckets(
-                  table_root, CURRENT_CORRECTIONS, schema.FLOW_KEY,
+                  table_root, CURRENT_CORRECTIONS, schema.FLOW_KEY, buckets,
                   keep=lambda batch: batch.where(F.col("action") == "upsert"))))
     return _run(writer, checkpoint, available_now)
 
