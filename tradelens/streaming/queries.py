@@ -150,8 +150,10 @@ def daily_revision_counts(revisions: DataFrame, lateness: str = "3 days") -> Dat
     """
     counts = (revisions.withWatermark("revised_at", lateness)
               .groupBy(F.window("revised_at", "1 day")).agg(F.count(F.lit(1)).alias("revisions")))
-    return counts.select(F.to_date(F.col("window.start")).alias("day"),
-                         F.col("revisions").cast("bigint"))
+    # Day windows are aligned to UTC midnights; the day is taken from epoch
+    # seconds so the session time zone cannot shift it.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("window.start")) / 86400).cast("int"))
+    return counts.select(utc_day.alias("day"), F.col("revisions").cast("bigint"))
 
 
 def start_daily_revision_counts(revisions: DataFrame, table_root: str, checkpoint: str,
