@@ -1,0 +1 @@
+"""Reading and conforming stored tables, parsing CSV deliveries, snapshot tables."""
