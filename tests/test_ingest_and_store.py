@@ -13,7 +13,8 @@ from tests.conftest import tables_dir
 from tradelens import sql_statements, schema
 from tradelens.plans import jobs, store
 from tradelens.sources import snapshots, tables
-from tradelens.sources.csv_lines import accepted_rows, parse_trade_lines, rejected_rows
+from tradelens.sources.csv_lines import (
+    accepted_rows, parse_trade_lines, read_delivered_lines, rejected_rows)
 
 FIELDS = ["year", "exporter_id", "exporter_name", "importer_id", "importer_name",
           "sitc2_code", "product_name", "value"]
@@ -104,6 +105,26 @@ def test_parser_on_made_up_edge_cases(spark):
                                                                ("a.csv", 10), ("c.csv", 2)}
 
 
+def test_delivered_files_read_as_numbered_lines(spark, scratch_dir):
+    # Made-up delivery files: one with a byte-order mark and CRLF endings.
+    rows = [["2018", "bra", "Brazil", "arg", "Argentina", "107423", "Pumps, rotary", "5"],
+            ["2018", "", "Brazil", "chn", "China", "", 'A "quoted" name', ""]]
+    header = ["year", "exporter_id", "exporter_name", "importer_id", "importer_name",
+              "sitc2_code", "product_name", "value"]
+    for name, newline, bom in (("a.csv", "\n", ""), ("b.csv", "\r\n", "\ufeff")):
+        with open(f"{scratch_dir}/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(bom)
+            csv.writer(f, lineterminator=newline).writerows([header] + rows)
+    lines = read_delivered_lines(spark, scratch_dir)
+    got = sorted((r.file_name, r.line_no) for r in lines.collect())
+    assert got == [(f, n) for f in ("a.csv", "b.csv") for n in (1, 2, 3)]
+    parsed = sorted(tuple(r) for r in accepted_rows(parse_trade_lines(lines)).collect())
+    assert [p[1] for p in parsed] == [2, 3, 2, 3]
+    assert parsed[0][2:] == (2018, "bra", "Brazil", "arg", "Argentina", "107423", "Pumps, rotary", 5)
+    assert parsed[1][2:] == (2018, None, "Brazil", "chn", "China", None, 'A "quoted" name', None)
+    assert parsed[2][2:] == parsed[0][2:] and parsed[3][2:] == parsed[1][2:]
+
+
 def test_ingest_rerun_loads_each_file_once(spark, scratch_dir):
     lines = tables.read_csv_lines(spark, tables.table_path(tables_dir("sf0.001"), "trade_csv_lines"))
     first, bad = store.ingest_trade_csv(lines, f"{scratch_dir}/trade", f"{scratch_dir}/q", "load-1")

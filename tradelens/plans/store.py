@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tradelens import schema
 from tradelens.sources import snapshots
-from tradelens.sources.csv_lines import accepted_rows, parse_trade_lines, rejected_rows
+from tradelens.sources.csv_lines import (
+    accepted_rows, parse_trade_lines, read_delivered_lines, rejected_rows)
 
 STORE_COLUMNS = schema.TRADE_FLOWS.fieldNames()
 
@@ -54,6 +55,12 @@ def ingest_trade_csv(lines: DataFrame, trade_root: str, quarantine_root: str,
     return accepted, rejected
 
 
+def ingest_csv_files(spark: SparkSession, path: str, trade_root: str, quarantine_root: str,
+                     load_id: str) -> tuple[DataFrame, DataFrame]:
+    """:func:`ingest_trade_csv` for delivered CSV files under ``path`` rather than a line table."""
+    return ingest_trade_csv(read_delivered_lines(spark, path), trade_root, quarantine_root, load_id)
+
+
 def seed_store(flows: DataFrame, store_root: str, snapshot_id: str | None = None) -> str:
     """Write the stored flows as the first snapshot of a store, all years at once."""
     return snapshots.publish_years(flows.select(*STORE_COLUMNS), store_root, None, snapshot_id)

@@ -153,6 +153,22 @@ def rejected_rows(classified: DataFrame) -> DataFrame:
         "file_name", "line_no", "line", "reason")
 
 
+def read_delivered_lines(spark, path: str) -> DataFrame:
+    """Delivered CSV files under ``path`` as ``file_name, line_no, line`` rows.
+
+    Each file is read whole (the file is the unit of delivery, and line
+    numbers need the whole file in order) and split at line feeds; a
+    trailing carriage return stays on the line for :func:`clean_line` to
+    strip. A final line feed does not make an extra empty line. Deliveries
+    far larger than an executor's memory should be cut into several files.
+    """
+    files = (spark.read.text(path, wholetext=True)
+             .select(F.col("_metadata.file_name").alias("file_name"), "value"))
+    body = F.regexp_replace(F.col("value"), "\n\\z", "")
+    numbered = files.select("file_name", F.posexplode(F.split(body, "\n")).alias("pos", "line"))
+    return numbered.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
 def parse_trade_lines(lines: DataFrame) -> DataFrame:
     """Classify every line of a table of delivered CSV lines (see :func:`classify_lines`)."""
     return classify_lines(attach_headers(lines))
