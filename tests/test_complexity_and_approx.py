@@ -158,3 +158,18 @@ def test_clusters_assign_every_exporter_to_its_nearest_mean(trade):
     # At convergence of Lloyd's iterations each point is nearest to its own mean.
     agree = np.mean(np.array(nearest) == labels)
     assert agree >= 0.95
+
+
+def test_repeated_eigenvalue_gives_null_indices(spark):
+    from tradelens import schema
+    # Made-up flows: two separate groups of countries and products, so the
+    # country matrix has the eigenvalue 1 twice and ECI/PCI are undefined.
+    rows = [(2018, None, e, None, "x", code, None, 10, None)
+            for e, code in [("a", "100001"), ("b", "100001"), ("c", "200002"), ("d", "200002")]]
+    trade = spark.createDataFrame(rows, schema.TRADE)
+    eci = complexity.economic_complexity_index(trade).collect()
+    pci = complexity.product_complexity_index(trade).collect()
+    coi = complexity.complexity_outlook(trade).collect()
+    assert len(eci) == 4 and all(r.eci is None for r in eci)
+    assert len(pci) == 2 and all(r.pci is None for r in pci)
+    assert all(r.coi is None for r in coi)
