@@ -173,3 +173,26 @@ def test_repeated_eigenvalue_gives_null_indices(spark):
     assert len(eci) == 4 and all(r.eci is None for r in eci)
     assert len(pci) == 2 and all(r.pci is None for r in pci)
     assert all(r.coi is None for r in coi)
+
+
+def test_backbone_is_the_maximum_spanning_forest(trade):
+    links = [(r.product_a, r.product_b, r.proximity)
+             for r in complexity.product_proximity(trade).collect()]
+    # Kruskal with the same order: heavier first, then by the two codes.
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    want = set()
+    for a, b, w in sorted(links, key=lambda e: (-e[2], e[0], e[1])):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[ra] = rb
+            want.add((a, b))
+    got = {(r.product_a, r.product_b) for r in complexity.product_space_backbone(trade).collect()}
+    assert got == want

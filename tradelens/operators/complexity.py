@@ -306,3 +306,55 @@ def complexity_outlook(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """
     out = _whole_matrix_task(advantage_pairs(trade, year), outlook_values)
     return out.select(F.col("entity").alias("country"), F.col("value").alias("coi"))
+
+
+BACKBONE_SCHEMA = T.StructType([
+    T.StructField("product_a", T.StringType()),
+    T.StructField("product_b", T.StringType()),
+    T.StructField("proximity", T.DoubleType()),
+])
+
+
+def backbone_edges(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Maximum spanning forest of the proximity graph, by Kruskal on the matrix.
+
+    Proximity is ``shared / max(k_a, k_b)`` as in :func:`product_proximity`;
+    links are taken heaviest first, ties by the two codes, so the forest is
+    unique.
+    """
+    _, products, m = _matrix(pdf)
+    k_p = m.sum(axis=0)
+    shared = m.T @ m
+    ia, ib = np.nonzero(np.triu(shared, 1))
+    w = shared[ia, ib] / np.maximum(k_p[ia], k_p[ib])
+    order = sorted(range(len(w)), key=lambda e: (-w[e], products[ia[e]], products[ib[e]]))
+    root = list(range(len(products)))
+
+    def find(x: int) -> int:
+        while root[x] != x:
+            root[x] = root[root[x]]
+            x = root[x]
+        return x
+
+    picked = []
+    for e in order:
+        ra, rb = find(ia[e]), find(ib[e])
+        if ra != rb:
+            root[ra] = rb
+            picked.append(e)
+    return pd.DataFrame({"product_a": [products[ia[e]] for e in picked],
+                         "product_b": [products[ib[e]] for e in picked],
+                         "proximity": [float(w[e]) for e in picked]})
+
+
+def product_space_backbone(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Maximum spanning forest of the product space: ``product_a, product_b, proximity``.
+
+    The strongest proximity links that keep every connected group of
+    products connected, the backbone on which product-space maps are drawn.
+    A global graph computation on the specialisation matrix, run in the same
+    single matrix task as the complexity indices (see :func:`backbone_edges`).
+    """
+    pairs = advantage_pairs(trade, year)
+    return pairs.groupBy(F.lit(0).alias("matrix")).applyInPandas(
+        lambda pdf: backbone_edges(pdf[["country", "product_code"]]), BACKBONE_SCHEMA)

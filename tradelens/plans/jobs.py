@@ -430,6 +430,11 @@ def complexity_outlook(spark: SparkSession, tables_dir: str, year: int = DEFAULT
     return complexity.complexity_outlook(_trade(spark, tables_dir), year)
 
 
+def product_space_backbone(spark: SparkSession, tables_dir: str,
+                           year: int = DEFAULT_YEAR) -> DataFrame:
+    return complexity.product_space_backbone(_trade(spark, tables_dir), year)
+
+
 def fitness_complexity(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR,
                        iterations: int = 100) -> DataFrame:
     return complexity.fitness_complexity(_trade(spark, tables_dir), year, iterations)
