@@ -130,3 +130,13 @@ def test_stream_jobs_match_sql_statements(spark, name):
     got = [tuple(r) for r in getattr(jobs, name)(spark, folder).collect()]
     want = duckdb_on(folder).sql(sql_statements.render(name, {})).fetchall()
     assert same_rows(got, want) is None
+
+
+def test_stream_job_reads_a_table_stored_as_a_folder(spark, scratch_dir):
+    from tradelens.plans import jobs
+    folder = tables_dir("sf0.001")
+    flows = tables.read_trade_flows(spark, tables.table_path(folder, "trade_flows"))
+    flows.repartition(3).write.parquet(f"{scratch_dir}/tables/trade_flows.parquet")
+    got = [tuple(r) for r in jobs.stream_partner_totals(spark, f"{scratch_dir}/tables").collect()]
+    want = duckdb_on(folder).sql(sql_statements.render("stream_partner_totals", {})).fetchall()
+    assert same_rows(got, want) is None

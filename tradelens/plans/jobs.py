@@ -451,10 +451,18 @@ def export_basket_clusters(spark: SparkSession, tables_dir: str, k: int = 8,
 
 
 # --- streams ----------------------------------------------------------------------------------
-# Each stream job reads its table's file as a file stream, runs until all of
-# it is processed and returns the stored table. A production deployment
+# Each stream job reads its table (a file, or a folder of files) as a file
+# stream, runs until all of it is processed and returns the stored table. A production deployment
 # passes long-lived ``out_root`` folders so reruns resume from the checkpoint.
 
+def _table_stream(spark: SparkSession, tables_dir: str, name: str, struct):
+    """Table ``name`` as a file stream: its folder when it is one, else its single file."""
+    path = tables.table_path(tables_dir, name)
+    if snapshots.is_directory(spark, path):
+        return streams.file_stream(spark, path, struct)
+    return streams.file_stream(spark, tables_dir, struct, f"{name}.parquet")
+
+
 def _await(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -464,7 +472,7 @@ def _await(query) -> None:
 def stream_partner_totals(spark: SparkSession, tables_dir: str,
                           out_root: str | None = None) -> DataFrame:
     root = out_root or run_root(spark, "stream_partner_totals")
-    flows = streams.file_stream(spark, tables_dir, schema.TRADE_FLOWS, "trade_flows.parquet")
+    flows = _table_stream(spark, tables_dir, "trade_flows", schema.TRADE_FLOWS)
     _await(streams.start_partner_totals(flows, f"{root}/totals", f"{root}/checkpoint"))
     return streams.read_partner_totals(spark, f"{root}/totals")
 
@@ -472,8 +480,7 @@ def stream_partner_totals(spark: SparkSession, tables_dir: str,
 def stream_apply_revisions(spark: SparkSession, tables_dir: str,
                            out_root: str | None = None) -> DataFrame:
     root = out_root or run_root(spark, "stream_apply_revisions")
-    revisions = streams.file_stream(spark, tables_dir, schema.TRADE_REVISIONS,
-                                    "trade_revisions.parquet")
+    revisions = _table_stream(spark, tables_dir, "trade_revisions", schema.TRADE_REVISIONS)
     _await(streams.start_apply_revisions(revisions, f"{root}/corrections", f"{root}/checkpoint"))
     return streams.read_current_corrections(spark, f"{root}/corrections")
 
@@ -481,8 +488,7 @@ def stream_apply_revisions(spark: SparkSession, tables_dir: str,
 def stream_daily_revision_counts(spark: SparkSession, tables_dir: str, lateness: str = "3 days",
                                  out_root: str | None = None) -> DataFrame:
     root = out_root or run_root(spark, "stream_daily_revision_counts")
-    revisions = streams.file_stream(spark, tables_dir, schema.TRADE_REVISIONS,
-                                    "trade_revisions.parquet")
+    revisions = _table_stream(spark, tables_dir, "trade_revisions", schema.TRADE_REVISIONS)
     _await(streams.start_daily_revision_counts(revisions, f"{root}/daily", f"{root}/checkpoint",
                                                lateness))
     return streams.read_daily_revision_counts(spark, f"{root}/daily")
@@ -491,8 +497,7 @@ def stream_daily_revision_counts(spark: SparkSession, tables_dir: str, lateness:
 def stream_ingest_trade_lines(spark: SparkSession, tables_dir: str,
                               out_root: str | None = None) -> DataFrame:
     root = out_root or run_root(spark, "stream_ingest_trade_lines")
-    lines = streams.file_stream(spark, tables_dir, schema.TRADE_CSV_LINES,
-                                "trade_csv_lines.parquet")
+    lines = _table_stream(spark, tables_dir, "trade_csv_lines", schema.TRADE_CSV_LINES)
     _await(streams.start_ingest_trade_lines(lines, f"{root}/trade", f"{root}/quarantine",
                                             f"{root}/checkpoint"))
     return streams.read_ingested_lines(spark, f"{root}/trade")

@@ -55,6 +55,12 @@ def _children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(jpath) if st.isDirectory())
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on the cluster's file system."""
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def _mkdirs(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs(spark, path)
     fs.mkdirs(jpath)
