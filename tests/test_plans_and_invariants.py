@@ -100,3 +100,14 @@ def test_results_do_not_depend_on_partitioning_or_split_rows(trade):
     split = trade.withColumn("value", half).unionByName(
         trade.withColumn("value", F.col("value") - half))
     assert sorted(map(tuple, totals.country_trade_totals(split).collect()), key=repr) == base
+
+
+def test_year_partitioned_table_prunes_folders_and_gives_the_same_answer(spark, trade, scratch_dir):
+    flows = tables.read_trade_flows(spark, tables.table_path(tables_dir("sf0.01"), "trade_flows"))
+    flows.write.partitionBy("year").parquet(f"{scratch_dir}/trade_flows.parquet")
+    partitioned = tables.scan_trade(spark, f"{scratch_dir}/trade_flows.parquet")
+    got = partners.exports_by_partner(partitioned, "Verdania")
+    want = partners.exports_by_partner(trade, "Verdania")
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
+    plan = plan_text(got)
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan.split("PartitionFilters")[1]
