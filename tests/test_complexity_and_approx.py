@@ -196,3 +196,15 @@ def test_backbone_is_the_maximum_spanning_forest(trade):
             want.add((a, b))
     got = {(r.product_a, r.product_b) for r in complexity.product_space_backbone(trade).collect()}
     assert got == want
+
+
+def test_complexity_by_year_equals_each_single_year(trade):
+    yearly = complexity.complexity_by_year(trade).collect()
+    for year in (2016, 2018):
+        eci = {r.country: (r.diversity, r.eci) for r in
+               complexity.economic_complexity_index(trade, year).collect()}
+        got = {r.entity: (r.degree, r.value) for r in yearly if r.year == year and r.kind == "country"}
+        assert set(got) == set(eci)
+        for c, (deg, value) in got.items():
+            assert deg == eci[c][0]
+            assert (value is None and eci[c][1] is None) or abs(value - eci[c][1]) < 1e-9

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.operators.common import DEFAULT_YEAR, materialize
-from tradelens.operators.specialization import exporter_product_rca
+from tradelens.operators.specialization import exporter_product_rca, rca_by_year
 
 # Python workers run functions of this module; ship it with them by value so
 # executors need not have the package installed.
@@ -358,3 +358,26 @@ def product_space_backbone(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFr
     pairs = advantage_pairs(trade, year)
     return pairs.groupBy(F.lit(0).alias("matrix")).applyInPandas(
         lambda pdf: backbone_edges(pdf[["country", "product_code"]]), BACKBONE_SCHEMA)
+
+
+YEARLY_SCHEMA = T.StructType([T.StructField("year", T.IntegerType())] + list(SPECTRAL_SCHEMA.fields))
+
+
+def complexity_by_year(trade: DataFrame) -> DataFrame:
+    """ECI of every country and PCI of every product code, for every flow year.
+
+    Rows ``year, kind, entity, degree, value``: kind ``country`` carries the
+    diversity and ECI, kind ``product`` the ubiquity and PCI, each exactly
+    as for a single year. The specialisation matrix of each year comes from
+    :func:`rca_by_year`; each year's matrix is one pandas task, so the years
+    run in parallel.
+    """
+    pairs = (rca_by_year(trade).where(F.col("rca") >= 1)
+             .select("year", F.col("exporter").alias("country"), "product_code"))
+
+    def one_year(key, pdf):
+        out = spectral_indices(pdf[["country", "product_code"]])
+        out.insert(0, "year", int(key[0]))
+        return out
+
+    return pairs.groupBy("year").applyInPandas(one_year, YEARLY_SCHEMA)

@@ -430,6 +430,10 @@ def complexity_outlook(spark: SparkSession, tables_dir: str, year: int = DEFAULT
     return complexity.complexity_outlook(_trade(spark, tables_dir), year)
 
 
+def complexity_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return complexity.complexity_by_year(_trade(spark, tables_dir))
+
+
 def product_space_backbone(spark: SparkSession, tables_dir: str,
                            year: int = DEFAULT_YEAR) -> DataFrame:
     return complexity.product_space_backbone(_trade(spark, tables_dir), year)
