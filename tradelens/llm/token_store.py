@@ -17,10 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelens.llm.storage import stored
 from tradelens.llm.tokens import encoder, slices
 
 END_ID = 2
@@ -58,22 +60,46 @@ def unpack_ranks(control: bytes, data: bytes, n: np.ndarray) -> np.ndarray:
     return ranks
 
 
-def ids_by_frequency(docs: DataFrame, tokenizer: str) -> np.ndarray:
-    """Token ids of all texts, most frequent first; ids that never occur come last."""
+def ids_by_frequency(tokens: DataFrame, vocabulary: int) -> np.ndarray:
+    """Token ids in ``tokens.ids``, most frequent first; ids that never occur come last."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for batch in slices(batches, "text"):
-            seen = np.bincount(encoder(tokenizer).encode(batch.column("text"))[0], minlength=len(total))
-            seen[: len(total)] += total
-            total = seen
+        total = np.zeros(vocabulary, np.int64)
+        for batch in slices(batches, "ids"):
+            ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4")
+            total += np.bincount(ids, minlength=vocabulary)
         ids = np.flatnonzero(total)
         yield pa.record_batch({"id": pa.array(ids), "n": pa.array(total[ids])})
 
-    rows = (docs.select("text").mapInArrow(count, "id long, n long")
+    rows = (tokens.select("ids").mapInArrow(count, "id long, n long")
             .groupBy("id").agg(F.sum("n").alias("n")).toPandas())
     used = rows.sort_values(["n", "id"], ascending=[False, True])["id"].to_numpy(np.int64)
-    return np.concatenate([used, np.setdiff1d(np.arange(encoder(tokenizer).vocabulary), used)])
+    return np.concatenate([used, np.setdiff1d(np.arange(vocabulary), used)])
+
+
+def tokenized(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
+    """(doc_id, ids) of whole texts, each ended with ``end_id``; null counts as empty."""
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        end = np.array([end_id], "<u4").tobytes()
+        for batch in slices(batches, "text"):
+            ids, bounds = encoder(tokenizer).encode(batch.column("text"))
+            each = [ids[a:b].tobytes() + end for a, b in zip(bounds, bounds[1:])]
+            yield pa.record_batch([batch.column("doc_id"), pa.array(each, pa.binary())], names=["doc_id", "ids"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tokenize, "doc_id long, ids binary")
+
+
+def in_order(coded: DataFrame, ids: DataFrame) -> DataFrame:
+    """``coded`` sorted by doc_id over as many partitions as shuffles have.
+
+    The bounds come from the column of ids alone, so the rest isn't computed
+    twice to find them.
+    """
+    parts = int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = ids.select(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [0.5], 10_000)).first()[0]
+    below = F.filter(F.array(*map(F.lit, sorted(set(cuts or [0])))), lambda cut: cut < F.col("doc_id"))
+    return coded.repartitionById(parts, F.size(below)).sortWithinPartitions("doc_id")
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_ID) -> None:
@@ -82,17 +108,17 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_I
     A null or empty text is stored as its end id alone. Columns other than
     doc_id and text are not read; repeated rows are stored as often as they occur.
     """
-    ids_of_rank = ids_by_frequency(docs, tokenizer)
+    tokens = stored(tokenized(docs, tokenizer, end_id), "token-ids", compression="zstd")
+    ids_of_rank = ids_by_frequency(tokens, max(encoder(tokenizer).vocabulary, end_id + 1))
     rank_of = np.argsort(ids_of_rank).astype("<u4")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            ids, bounds = encoder(tokenizer).encode(batch.column("text"))
-            ids = np.insert(ids, bounds[1:], end_id)
-            bounds = bounds + np.arange(len(bounds))
-            control, data = pack_ranks(rank_of[ids], bounds)
+        for batch in slices(batches, "ids"):
+            ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4")
+            n = pc.binary_length(batch.column("ids")).to_numpy().astype(np.int64) // 4
+            control, data = pack_ranks(rank_of[ids], np.concatenate([[0], np.cumsum(n)]))
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id"), "n_tokens": pa.array(np.diff(bounds)),
+                "doc_id": batch.column("doc_id"), "n_tokens": pa.array(n),
                 "control": pa.array(control, pa.binary()), "data": pa.array(data, pa.binary())})
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,10 +130,8 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_I
             yield (batch.append_column("part", pa.array(np.full(len(n), part, np.int32)))
                    .append_column("start", pa.array(ends - n)))
 
-    coded = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        encode, "doc_id long, n_tokens long, control binary, data binary")
-    (coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(number, coded.schema.add("part", "integer").add("start", "long"))
+    coded = tokens.mapInArrow(encode, "doc_id long, n_tokens long, control binary, data binary")
+    (in_order(coded, tokens).mapInArrow(number, coded.schema.add("part", "integer").add("start", "long"))
      .write.option("compression", "none").parquet(f"{path}/tokens"))
     spark = docs.sparkSession
     spark.createDataFrame([(ids_of_rank.astype("<u4").tobytes(),)], "ids binary").write.parquet(f"{path}/ranks")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,8 +18,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-# Plain letters, then full stops or commas: these two parts never share a token.
-_PLAIN = re.compile(r"([A-Za-z]+)([.,]*)")
+# Western letters, then punctuation: these two parts never share a token. Apostrophes
+# can join them, and special tokens have < and |.
+_PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([!\"#$%&()*+,\-./:;=?@\[\\\]^_{}~]*)")
+# Lower-casing A-Z first changes nothing, unless a text may hold a special token
+# or combining accents, which join small letters that capitals have no match for.
+_CASE_MATTERS = (b"<|", b"\xcc", b"\xcd")
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -35,11 +40,12 @@ def encoder(path: str) -> TextEncoder:
 class TextEncoder:
     """Encodes columns of texts; keeps the ids of up to ``max_words`` words."""
 
-    def __init__(self, path: str, max_words: int = 600_000):
+    def __init__(self, path: str, max_words: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._max_words = max_words
         self._known: dict[str, bytes] = {"": b""}
@@ -49,43 +55,54 @@ class TextEncoder:
         if len(known) > self._max_words:
             known.clear()
             known[""] = b""
-        other = []
-        for word in words:
-            if word in known:
-                continue
-            plain = _PLAIN.fullmatch(word)
+        found = list(map(known.get, words))
+        new, other = [i for i, ids in enumerate(found) if ids is None], []
+        for i in new:
+            plain = _PLAIN.fullmatch(words[i])
             if not plain:
-                other.append(word)
+                other.append(i)
                 continue
-            letters, marks = plain[1].lower(), plain[2]
-            if letters not in known:
-                known[letters] = np.array([t.id for t in model.tokenize(letters)], "<u4").tobytes()
-            if marks not in known:
-                known[marks] = self._ids(marks)
-            known[word] = known[letters] + known[marks]
-        for word, encoding in zip(other, self._tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            known[word] = np.array(encoding.ids, "<u4").tobytes()
-        return [known[word] for word in words]
+            letters, marks = plain.groups()
+            ids = known.get(letters)
+            if ids is None:
+                symbols = letters if letters.isascii() else self._as_bytes(letters)[0][0]
+                ids = known[letters] = array("I", [t.id for t in model.tokenize(symbols)]).tobytes()
+            if marks:
+                if marks not in known:
+                    known[marks] = self._ids(marks)
+                ids = known[words[i]] = ids + known[marks]
+            found[i] = ids
+        encodings = self._tokenizer.encode_batch_fast([words[i] for i in other], add_special_tokens=False)
+        for i, encoding in zip(other, encodings):
+            found[i] = known[words[i]] = array("I", encoding.ids).tobytes()
+        return found
 
     def _ids(self, word: str) -> bytes:
-        return np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids begin (one more entry than texts).
 
         A null text has no ids, like an empty one.
         """
-        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        texts = texts.fill_null("")
+        lower = pc.ascii_lower(texts)
+        data = lower.buffers()[2]
+        if data is None or not any(x in data.to_pybytes() for x in _CASE_MATTERS):
+            texts = lower
+        words = pc.ascii_split_whitespace(texts)
         if not len(words.flatten()):
             return np.empty(0, "<u4"), np.zeros(len(texts) + 1, np.int64)
         coded = words.flatten().dictionary_encode()
         of_word = self._encode_words(coded.dictionary.to_pylist())
-        length = np.fromiter(map(len, of_word), np.int64, len(of_word)) // 4
-        begin = np.cumsum(length) - length
+        # Places fit 32 bits, as the texts of one Arrow array do.
+        length = np.fromiter(map(len, of_word), np.int32, len(of_word)) // 4
+        begin = np.cumsum(length, dtype=np.int32) - length
         code = coded.indices.to_numpy()
         n = length[code]
-        ends = np.concatenate([[0], np.cumsum(n)])
-        place = np.repeat(begin[code] - ends[:-1], n) + np.arange(ends[-1])
+        ends = np.concatenate([[0], np.cumsum(n, dtype=np.int64)])
+        place = np.repeat(begin[code] - ends[:-1].astype(np.int32), n)
+        place += np.arange(ends[-1], dtype=np.int32)
         offsets = words.offsets.to_numpy().astype(np.int64)
         return np.frombuffer(b"".join(of_word), "<u4")[place], ends[offsets - offsets[0]]
 
