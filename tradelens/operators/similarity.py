@@ -70,15 +70,18 @@ def basket_share_vectors(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFram
 
 
 def export_basket_clusters(trade: DataFrame, k: int = 8, year: int = DEFAULT_YEAR,
-                           seed: int = 42, max_iter: int = 20) -> DataFrame:
+                           seed: int = 42, max_iter: int = 1000) -> DataFrame:
     """Peer groups: k-means over product-share vectors, ``exporter, cluster``.
 
     Fitting runs Spark ML's distributed k-means (k-means|| start), so this
-    function triggers Spark jobs when it is called.
+    function triggers Spark jobs when it is called. It ends when the centres
+    stop moving; a fit that still moves after ``max_iter`` steps is an error.
     """
     # Fitting passes over the vectors many times and the result reads them
     # again; they are built once and checkpointed (one row per exporter).
     features = materialize(basket_share_vectors(trade, year))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
                    predictionCol="cluster").fit(features)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"the clusters still change after {max_iter} steps; raise max_iter")
     return model.transform(features).select("exporter", F.col("cluster").cast("int"))
