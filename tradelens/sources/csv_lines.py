@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from tradelens.schema import CSV_FIELDS, PARSED_TRADE_LINE
 
-# One CSV field: quoted (a doubled quote stands for one quote) or unquoted.
-FIELD_PATTERN = r'"(?:[^"]|"")*"|[^,"]*'
+# One CSV field: quoted (a doubled quote stands for one quote) or unquoted, where
+# quotes after the first character are ordinary text. The possessive repeat keeps
+# Java's matcher from recursing once per character of a long field.
+FIELD_PATTERN = r'"(?:[^"]|"")*+"|[^,"][^,]*+|'
 # Each match is a comma and one field; the line is split with a comma put in
 # front, so every match is non-empty and an empty first field is not skipped.
 SPLIT_PATTERN = rf',({FIELD_PATTERN})'
@@ -132,8 +134,8 @@ def classify_lines(with_header: DataFrame) -> DataFrame:
     reason = (F.when(F.col("header_line").isNull(), F.lit(REJECT_MISSING_HEADER))
               .when(~F.col("well_formed"), F.lit(REJECT_MALFORMED_QUOTING))
               .when(F.col("n_fields") != F.col("n_names"), F.lit(REJECT_FIELD_COUNT))
-              .when(year_txt.isNull() | ~year_txt.rlike("^[0-9]+$"), F.lit(REJECT_BAD_YEAR))
-              .when(value_txt.isNotNull() & ~value_txt.rlike("^-?[0-9]+$"), F.lit(REJECT_BAD_VALUE))
+              .when(year_txt.isNull() | ~year_txt.rlike(r"^[0-9]+\z"), F.lit(REJECT_BAD_YEAR))
+              .when(value_txt.isNotNull() & ~value_txt.rlike(r"^-?[0-9]+\z"), F.lit(REJECT_BAD_VALUE))
               .when(year.isNull() | (value_txt.isNotNull() & value.isNull()),
                     F.lit(REJECT_OUT_OF_RANGE)))
     columns = [F.col("file_name"), F.col("line_no"), year.alias("year")]
