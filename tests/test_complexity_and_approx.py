@@ -208,3 +208,14 @@ def test_complexity_by_year_equals_each_single_year(trade):
         for c, (deg, value) in got.items():
             assert deg == eci[c][0]
             assert (value is None and eci[c][1] is None) or abs(value - eci[c][1]) < 1e-9
+
+
+def test_product_space_links_hold_backbone_and_strong_pairs(spark):
+    from tests.conftest import tables_dir
+    from tradelens.plans import jobs
+
+    folder = tables_dir("sf0.01")
+    pairs = {(r.product_a, r.product_b): r.proximity for r in jobs.product_proximity(spark, folder).collect()}
+    backbone = {(r.product_a, r.product_b) for r in jobs.product_space_backbone(spark, folder).collect()}
+    links = {(r.product_a, r.product_b): (r.proximity, r.backbone) for r in jobs.product_space_links(spark, folder).collect()}
+    assert links == {p: (x, p in backbone) for p, x in pairs.items() if x > 0.55 or p in backbone}

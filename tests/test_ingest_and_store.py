@@ -217,3 +217,50 @@ def test_uncommitted_snapshot_is_invisible(spark, scratch_dir):
     spark.createDataFrame([(2,)], "x int").write.parquet(f"{root}/snapshot=0002/_temporary/0")
     assert snapshots.committed_snapshots(spark, root) == ["0001"]
     assert [r.x for r in snapshots.read_latest(spark, root, "x int").collect()] == [1]
+
+
+def test_long_and_odd_fields(spark):
+    # Made-up lines with very long fields and stray quotes.
+    header = "year,exporter_id,exporter_name,importer_id,importer_name,sitc2_code,product_name,value"
+    long, quotes = "x" * 200_000, '""' * 100_000
+    lines = [header, f'2018,,A,,B,,"{long}",1', f'2018,,A,,B,,"{quotes}",1', f'2018,,A,,B,,"{long},1',
+             '2018,,A,,B,,ok "x" y,1', '2018,,A,,B,,"x" y,1', "2018,,A,,B,,x,12\r\r", f"2018,,A,,B,,{long},1"]
+    df = spark.createDataFrame([("a.csv", i + 1, x) for i, x in enumerate(lines)], schema.TRADE_CSV_LINES)
+    classified = parse_trade_lines(df)
+    names = {r.line_no: r.product_name for r in accepted_rows(classified).collect()}
+    assert names == {2: long, 3: '"' * 100_000, 5: 'ok "x" y', 8: long}
+    assert {r.line_no for r in rejected_rows(classified).collect()} == {4, 6, 7}
+
+
+def test_a_stopped_attempt_adds_no_rows(spark, scratch_dir):
+    import os
+
+    root, df = f"{scratch_dir}/table", spark.createDataFrame([(1, 5), (2, 6)], "year int, x int")
+    for publish in (lambda: snapshots.publish(df, root, "0001"),
+                    lambda: snapshots.publish_years(df, f"{root}-years", None, "0001", ())):
+        publish()
+    for folder, read in ((root, lambda: snapshots.read_latest(spark, root, df.schema)),
+                         (f"{root}-years", lambda: snapshots.read_store(spark, f"{root}-years", df.schema))):
+        path = snapshots.snapshot_path(spark, folder, "0001")
+        os.rename(f"{path}/_SUCCESS", f"{path}/_stopped")  # as if the job had stopped before its end
+        assert not snapshots.is_committed(spark, folder, "0001")
+        snapshots.publish(df, folder, "0001") if folder == root else snapshots.publish_years(df, folder, None, "0001", ())
+        assert sorted(r.x for r in read().collect()) == [5, 6]
+
+
+def test_a_stopped_load_is_loaded_once_by_the_next(spark, scratch_dir, monkeypatch):
+    lines = tables.read_csv_lines(spark, tables.table_path(tables_dir("sf0.001"), "trade_csv_lines"))
+    trade, quarantine, publish = f"{scratch_dir}/trade", f"{scratch_dir}/q", snapshots.publish
+
+    def stopping(df, root, *args):
+        if root.endswith("_files"):
+            raise KeyboardInterrupt
+        return publish(df, root, *args)
+
+    monkeypatch.setattr(snapshots, "publish", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        store.ingest_trade_csv(lines, trade, quarantine, "load-1")
+    assert store.read_loaded_trade(spark, trade).count() == 0
+    monkeypatch.setattr(snapshots, "publish", publish)
+    store.ingest_trade_csv(lines, trade, quarantine, "load-2")
+    assert store.read_loaded_trade(spark, trade).count() == accepted_rows(parse_trade_lines(lines)).count()

@@ -42,7 +42,7 @@ def test_comparison_refresh_counts_even_when_empty(spark, scratch_dir):
 
 def _schema_of(spark, out, name):
     sid = snapshots.committed_snapshots(spark, f"{out}/{name}")[-1]
-    return spark.read.parquet(snapshots.snapshot_path(f"{out}/{name}", sid)).schema
+    return spark.read.parquet(snapshots.snapshot_path(spark, f"{out}/{name}", sid)).schema
 
 
 def test_results_can_be_stored_as_csv(spark, scratch_dir):
@@ -51,5 +51,5 @@ def test_results_can_be_stored_as_csv(spark, scratch_dir):
                                "country string, product string, total bigint")
     sid = snapshots.publish(df, f"{scratch_dir}/report", fmt="csv")
     back = spark.read.option("header", "true").option("escape", '"').schema(df.schema).csv(
-        snapshots.snapshot_path(f"{scratch_dir}/report", sid))
+        snapshots.snapshot_path(spark, f"{scratch_dir}/report", sid))
     assert [tuple(r) for r in back.collect()] == [tuple(r) for r in df.collect()]

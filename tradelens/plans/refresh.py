@@ -24,7 +24,7 @@ def _store_all(datasets: dict[str, DataFrame], out_root: str, run_id: str) -> Da
         root = f"{out_root.rstrip('/')}/{name}"
         snapshots.publish(df, root, run_id)
         stored = df.sparkSession.read.schema(df.schema).parquet(
-            snapshots.snapshot_path(root, run_id))
+            snapshots.snapshot_path(df.sparkSession, root, run_id))
         row = stored.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
             F.lit(name).alias("dataset"), "rows")
         counts = row if counts is None else counts.unionByName(row)

@@ -40,7 +40,7 @@ def ingest_trade_csv(lines: DataFrame, trade_root: str, quarantine_root: str,
     earlier = [sid for sid in snapshots.committed_snapshots(spark, manifest_root) if sid != load_id]
     if earlier:
         done = spark.read.schema("file_name string").parquet(
-            *[snapshots.snapshot_path(manifest_root, sid) for sid in earlier])
+            *[snapshots.snapshot_path(spark, manifest_root, sid) for sid in earlier])
         lines = lines.join(done, "file_name", "left_anti")
     classified = parse_trade_lines(lines).persist()
     try:
@@ -50,11 +50,24 @@ def ingest_trade_csv(lines: DataFrame, trade_root: str, quarantine_root: str,
     finally:
         classified.unpersist()
     accepted = spark.read.schema(schema.PARSED_TRADE_LINE).parquet(
-        snapshots.snapshot_path(trade_root, load_id))
-    rejected = spark.read.parquet(snapshots.snapshot_path(quarantine_root, load_id))
+        snapshots.snapshot_path(spark, trade_root, load_id))
+    rejected = spark.read.parquet(snapshots.snapshot_path(spark, quarantine_root, load_id))
     return accepted, rejected
 
 
+def read_loaded_trade(spark: SparkSession, trade_root: str) -> DataFrame:
+    """The rows of all finished CSV loads.
+
+    A load counts once its manifest is committed. Rows of a load that stopped
+    before are left out: the next load takes its files again.
+    """
+    loads = [snapshots.snapshot_path(spark, trade_root, sid)
+             for sid in snapshots.committed_snapshots(spark, f"{trade_root.rstrip('/')}/_files")]
+    if not loads:
+        return spark.createDataFrame([], schema.PARSED_TRADE_LINE)
+    return spark.read.schema(schema.PARSED_TRADE_LINE).parquet(*loads)
+
+
 def ingest_csv_files(spark: SparkSession, path: str, trade_root: str, quarantine_root: str,
                      load_id: str) -> tuple[DataFrame, DataFrame]:
     """:func:`ingest_trade_csv` for delivered CSV files under ``path`` rather than a line table."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -43,7 +44,7 @@ def shared_dir(spark: SparkSession) -> str:
              or sc.getConf().get("spark.checkpoint.dir", None)
              or sc.getCheckpointDir())
     if not value:
-        if not sc.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder that all "
                 "executors share (HDFS, S3, a mounted volume)")

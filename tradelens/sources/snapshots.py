@@ -1,10 +1,12 @@
 """Snapshot tables: results and stores that a rerun replaces without deleting.
 
-A table is a folder of snapshots, ``<root>/snapshot=<id>/``, each written by
-one Spark job and committed by the job's ``_SUCCESS`` marker. Readers take the
-newest committed snapshot, so a rerun replaces what readers see, a failed run
-(no marker) is invisible, and nothing is ever removed: old snapshots stay for
-rollback until a retention policy outside this library expires them.
+A table is a folder of snapshots. Each attempt to write one gets a folder of
+its own, ``<root>/snapshot=<id>.<attempt>/``, which the Spark job commits with its
+``_SUCCESS`` marker. What a stopped attempt left behind is thus never read nor
+added to, and of two committed attempts of one id only the first by name
+counts. Readers take the newest committed snapshot, so a rerun replaces what
+readers see, and nothing is ever removed: old snapshots stay for rollback
+until a retention policy outside this library expires them.
 
 A store partitioned by a column (year for the trade store, a key bucket for
 keyed streaming tables) keeps ``part_<column>=<value>`` folders inside each
@@ -66,19 +68,36 @@ def _mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(jpath)
 
 
-def snapshot_path(root: str, snapshot_id: str) -> str:
-    return f"{root.rstrip('/')}/{SNAPSHOT_PREFIX}{snapshot_id}"
+def _attempt_path(root: str, snapshot_id: str) -> str:
+    """A new folder for one attempt to write a snapshot."""
+    return f"{root.rstrip('/')}/{SNAPSHOT_PREFIX}{snapshot_id}.{uuid.uuid4().hex[:8]}"
+
+
+def _committed_paths(spark: SparkSession, root: str, snapshot_id: str | None = None) -> dict[str, str]:
+    """The folder of each committed snapshot, or of one, by id and oldest first."""
+    found: dict[str, str] = {}
+    for name in _children(spark, root):
+        if not name.startswith(SNAPSHOT_PREFIX):
+            continue
+        sid = name[len(SNAPSHOT_PREFIX):].rpartition(".")[0]
+        path = f"{root.rstrip('/')}/{name}"
+        if sid not in found and snapshot_id in (None, sid) and _exists(spark, f"{path}/_SUCCESS"):
+            found[sid] = path
+    return dict(sorted(found.items()))
+
+
+def snapshot_path(spark: SparkSession, root: str, snapshot_id: str) -> str:
+    """The folder of a committed snapshot."""
+    return _committed_paths(spark, root, snapshot_id)[snapshot_id]
 
 
 def is_committed(spark: SparkSession, root: str, snapshot_id: str) -> bool:
-    return _exists(spark, f"{snapshot_path(root, snapshot_id)}/_SUCCESS")
+    return bool(_committed_paths(spark, root, snapshot_id))
 
 
 def committed_snapshots(spark: SparkSession, root: str) -> list[str]:
     """Ids of the committed snapshots of ``root``, oldest first."""
-    ids = [name[len(SNAPSHOT_PREFIX):] for name in _children(spark, root)
-           if name.startswith(SNAPSHOT_PREFIX)]
-    return [i for i in ids if is_committed(spark, root, i)]
+    return list(_committed_paths(spark, root))
 
 
 def publish(df: DataFrame, root: str, snapshot_id: str | None = None,
@@ -94,20 +113,18 @@ def publish(df: DataFrame, root: str, snapshot_id: str | None = None,
     spark = df.sparkSession
     sid = snapshot_id or new_snapshot_id()
     if not is_committed(spark, root, sid):
-        writer = df.write.mode("append").format(fmt)
+        writer = df.write.format(fmt)
         if fmt == "csv":
             # A header line, and quotes doubled inside quoted fields as in RFC 4180.
             writer = writer.option("header", "true").option("escape", '"')
-        writer.save(snapshot_path(root, sid))
+        writer.save(_attempt_path(root, sid))
     return sid
 
 
 def read_latest(spark: SparkSession, root: str, struct) -> DataFrame | None:
     """The newest committed snapshot of ``root``, or None when there is none."""
-    ids = committed_snapshots(spark, root)
-    if not ids:
-        return None
-    return spark.read.schema(struct).parquet(snapshot_path(root, ids[-1]))
+    paths = list(_committed_paths(spark, root).values())
+    return spark.read.schema(struct).parquet(paths[-1]) if paths else None
 
 
 def publish_partitions(df: DataFrame, root: str, column: str, values: list | None,
@@ -129,9 +146,9 @@ def publish_partitions(df: DataFrame, root: str, column: str, values: list | Non
     """
     spark = df.sparkSession
     sid = snapshot_id or new_snapshot_id()
-    path = snapshot_path(root, sid)
     if is_committed(spark, root, sid):
         return sid
+    path = _attempt_path(root, sid)
     part = f"part_{column}"
     if values is not None:
         for v in values:
@@ -161,8 +178,7 @@ def current_partition_paths(spark: SparkSession, root: str, column: str) -> dict
     """For each value of ``column``, the folder of the newest committed snapshot holding it."""
     prefix = f"part_{column}="
     newest: dict[str, str] = {}
-    for sid in committed_snapshots(spark, root):
-        path = snapshot_path(root, sid)
+    for path in _committed_paths(spark, root).values():
         for name in _children(spark, path):
             if name.startswith(prefix):
                 newest[name[len(prefix):]] = f"{path}/{name}"

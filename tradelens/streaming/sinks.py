@@ -101,7 +101,7 @@ def previous_snapshot(spark: SparkSession, root: str, struct, before: str) -> Da
     ids = [i for i in snapshots.committed_snapshots(spark, root) if i < before]
     if not ids:
         return None
-    return spark.read.schema(struct).parquet(snapshots.snapshot_path(root, ids[-1]))
+    return spark.read.schema(struct).parquet(snapshots.snapshot_path(spark, root, ids[-1]))
 
 
 def append_batch(outputs: dict[str, Callable[[DataFrame], DataFrame]], struct_of: dict):
@@ -126,7 +126,7 @@ def read_appended(spark: SparkSession, root: str, struct) -> DataFrame:
     ids = snapshots.committed_snapshots(spark, root)
     if not ids:
         return spark.createDataFrame([], struct)
-    return spark.read.schema(struct).parquet(*[snapshots.snapshot_path(root, i) for i in ids])
+    return spark.read.schema(struct).parquet(*[snapshots.snapshot_path(spark, root, i) for i in ids])
 
 
 def read_current(spark: SparkSession, root: str, struct) -> DataFrame:
