@@ -69,11 +69,14 @@ def world_export_map(trade: DataFrame, scale: tuple[float, float] = (9, 11),
 
 
 def _destination_rows(trade: DataFrame, country: str, year: int) -> tuple[DataFrame, DataFrame]:
-    """The buyers of ``country`` and the year's rows exported by those buyers."""
+    """The buyers of ``country`` and what each of them exported of each product.
+
+    The year's rows are summed before the join, so partial sums rather than
+    raw rows are shuffled, however large one exporter is.
+    """
     dest = partners.export_destinations(trade, country, year)
-    rows = flows_of_year(trade, year)
-    # A semi join keeps the fact rows of buyers only; the buyer list is at
-    # most one row per country, so the optimiser can broadcast it.
+    rows = (flows_of_year(trade, year).groupBy("exporter_name", "product_name", "product_code")
+            .agg(F.sum("value").alias("value")))
     by_buyers = rows.join(dest, rows["exporter_name"] == dest["partner"], "left_semi")
     return dest, by_buyers
 

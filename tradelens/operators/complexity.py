@@ -363,6 +363,18 @@ def product_space_backbone(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFr
 YEARLY_SCHEMA = T.StructType([T.StructField("year", T.IntegerType())] + list(SPECTRAL_SCHEMA.fields))
 
 
+def product_space_links(trade: DataFrame, year: int = DEFAULT_YEAR, threshold: float = 0.55) -> DataFrame:
+    """Links that a map of the product space draws: ``product_a, product_b, proximity, backbone``.
+
+    All pairs closer than ``threshold`` and the backbone that connects the rest.
+    """
+    backbone = product_space_backbone(trade, year).select("product_a", "product_b", F.lit(True).alias("backbone"))
+    links = product_proximity(trade, year).join(backbone, ["product_a", "product_b"], "left")
+    return (links.withColumn("backbone", F.coalesce("backbone", F.lit(False)))
+            .where(F.col("backbone") | (F.col("proximity") > threshold))
+            .select("product_a", "product_b", "proximity", "backbone"))
+
+
 def complexity_by_year(trade: DataFrame) -> DataFrame:
     """ECI of every country and PCI of every product code, for every flow year.
 

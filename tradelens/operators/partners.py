@@ -142,6 +142,29 @@ def partner_share_of_exports(trade: DataFrame, country: str, year: int = DEFAULT
             .orderBy(F.desc_nulls_last("share"), F.asc("partner")))
 
 
+def partner_share_change(trade: DataFrame, country: str, year_before: int = DEFAULT_YEAR - 1,
+                         year: int = DEFAULT_YEAR) -> DataFrame:
+    """Each buyer's share of the country's exports in two years, and the change.
+
+    A buyer without rows in one of the years has share 0 there. Both years come
+    from one scan; the shares are taken over one row per buyer.
+    """
+    years = {"before": year_before, "after": year}
+    rows = trade.where(F.col("year").isin(list(years.values())) & (F.col("exporter_name") == F.lit(country)))
+    per = rows.groupBy(F.col("importer_name").alias("partner")).agg(*[
+        x for name, y in years.items() for x in (
+            F.sum(F.when(F.col("year") == y, F.col("value"))).alias(name),
+            F.count(F.when(F.col("year") == y, F.lit(1))).alias(f"rows_{name}"))])
+    everyone = Window.partitionBy()
+    shares = per
+    for name in years:
+        total = F.sum(name).over(everyone)
+        value = F.when(F.col(f"rows_{name}") == 0, F.lit(0)).otherwise(F.col(name))
+        shares = shares.withColumn(f"share_{name}", rounded_ratio(value, total, 5))
+    return shares.select("partner", "share_before", "share_after",
+                         F.round(F.col("share_after") - F.col("share_before"), 5).alias("change"))
+
+
 def product_partner_breakdown(trade: DataFrame, country: str, product_code: str,
                               year: int = DEFAULT_YEAR) -> DataFrame:
     """For one exported product code: each buyer's total and share of it."""
@@ -154,6 +177,6 @@ def product_partner_breakdown(trade: DataFrame, country: str, product_code: str,
 
 __all__ = [
     "export_destinations", "exports_by_partner", "exports_total_vs_partner",
-    "imports_by_partner", "partner_share_of_exports", "product_partner_breakdown",
+    "imports_by_partner", "partner_share_change", "partner_share_of_exports", "product_partner_breakdown",
     "trade_balance_by_partner", "trade_ratio", "trade_ratio_with_code",
 ]

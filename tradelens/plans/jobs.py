@@ -39,6 +39,7 @@ RELEASE_TIME = _dt.datetime(2019, 1, 1, tzinfo=_dt.timezone.utc)
 def default_parameters() -> dict[str, object]:
     """The parameters the jobs use by default, by the names the SQL statements use."""
     return {"country": HOME_COUNTRY, "compared": COMPARED_COUNTRY, "year": DEFAULT_YEAR,
+            "year_before": DEFAULT_YEAR - 1,
             "product": RCA_PRODUCT, "baseline": RCA_BASELINE_PRODUCT,
             "breakdown_product": BREAKDOWN_PRODUCT, "min_share": 0.001, "k": 5,
             "exclude": [CATCH_ALL_PRODUCT]}
@@ -153,6 +154,11 @@ def partner_share_of_exports(spark: SparkSession, tables_dir: str, country: str
     return partners.partner_share_of_exports(_trade(spark, tables_dir), country, year)
 
 
+def partner_share_change(spark: SparkSession, tables_dir: str, country: str = HOME_COUNTRY,
+                         year_before: int = DEFAULT_YEAR - 1, year: int = DEFAULT_YEAR) -> DataFrame:
+    return partners.partner_share_change(_trade(spark, tables_dir), country, year_before, year)
+
+
 def product_partner_breakdown(spark: SparkSession, tables_dir: str, country: str = HOME_COUNTRY,
                               product_code: str = BREAKDOWN_PRODUCT,
                               year: int = DEFAULT_YEAR) -> DataFrame:
@@ -211,7 +217,7 @@ def _stored_report(spark: SparkSession, df: DataFrame, name: str, share_col: str
     """Write a small report table (one file) as a new snapshot and read it back, ordered."""
     root = f"{(out_root or results_root(spark)).rstrip('/')}/{name}"
     sid = snapshots.publish(df.coalesce(1), root)
-    stored = spark.read.schema(df.schema).parquet(snapshots.snapshot_path(root, sid))
+    stored = spark.read.schema(df.schema).parquet(snapshots.snapshot_path(spark, root, sid))
     return stored.orderBy(F.desc_nulls_last(share_col), F.asc("country"))
 
 
@@ -439,6 +445,11 @@ def product_space_backbone(spark: SparkSession, tables_dir: str,
     return complexity.product_space_backbone(_trade(spark, tables_dir), year)
 
 
+def product_space_links(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR,
+                        threshold: float = 0.55) -> DataFrame:
+    return complexity.product_space_links(_trade(spark, tables_dir), year, threshold)
+
+
 def fitness_complexity(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR,
                        iterations: int = 100) -> DataFrame:
     return complexity.fitness_complexity(_trade(spark, tables_dir), year, iterations)
