@@ -156,8 +156,18 @@ def test_clusters_assign_every_exporter_to_its_nearest_mean(trade):
     means = {c: x[labels == c].mean(axis=0) for c in set(labels)}
     nearest = [min(means, key=lambda c: np.sum((row - means[c]) ** 2)) for row in x]
     # At convergence of Lloyd's iterations each point is nearest to its own mean.
-    agree = np.mean(np.array(nearest) == labels)
-    assert agree >= 0.95
+    assert nearest == list(labels)
+
+
+def test_basket_vectors_hold_each_code_share_at_its_place(trade):
+    from tradelens.operators import similarity
+
+    values = {(r.exporter, r.product_code): r.v for r in similarity.exporter_code_values(trade).collect()}
+    codes = sorted({code for _, code in values})
+    for row in similarity.basket_share_vectors(trade).collect():
+        own = np.array([values.get((row.exporter, code)) or 0 for code in codes], float)
+        expected = own / own.sum() if own.sum() else own
+        assert np.allclose(row.features.toArray(), expected, atol=1e-12)
 
 
 def test_repeated_eigenvalue_gives_null_indices(spark):

@@ -257,16 +257,10 @@ def product_proximity(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
 
 def _symmetric_proximity(pairs: DataFrame) -> DataFrame:
     """``p, q, proximity`` for every ordered pair of different codes sharing a country."""
-    ubiquity = pairs.groupBy("product_code").agg(F.count(F.lit(1)).alias("k"))
-    a = pairs.select("country", F.col("product_code").alias("p"))
-    b = pairs.select("country", F.col("product_code").alias("q"))
-    shared = (a.join(b, "country").where(F.col("p") != F.col("q"))
-              .groupBy("p", "q").agg(F.count(F.lit(1)).alias("shared")))
-    kp = ubiquity.select(F.col("product_code").alias("p"), F.col("k").alias("k_p"))
-    kq = ubiquity.select(F.col("product_code").alias("q"), F.col("k").alias("k_q"))
-    out = shared.join(kp, "p").join(kq, "q")
-    return out.select("p", "q", (F.col("shared").cast("double")
-                                 / F.greatest("k_p", "k_q").cast("double")).alias("proximity"))
+    # Every pair is counted once; its mirror image has the same proximity.
+    return _proximity_from_pairs(pairs).select(F.inline(F.array(
+        F.struct(F.col("product_a").alias("p"), F.col("product_b").alias("q"), "proximity"),
+        F.struct(F.col("product_b").alias("p"), F.col("product_a").alias("q"), "proximity"))))
 
 
 def _density_from_pairs(pairs: DataFrame) -> DataFrame:

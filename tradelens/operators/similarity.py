@@ -50,8 +50,8 @@ def basket_share_vectors(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFram
     """``exporter, features``: each exporter's dense vector of product-code shares.
 
     Codes are numbered by a dense rank over the distinct codes (one row per
-    code); each exporter's shares are gathered into a map, then laid out as
-    an array over all code positions and converted to an ML vector.
+    code); each exporter's shares are gathered once, filled up with zeros for
+    the codes it does not sell, sorted by position and made an ML vector.
     """
     v = materialize(exporter_code_values(trade, year))
     codes = v.select("product_code").distinct().withColumn(
@@ -61,11 +61,11 @@ def basket_share_vectors(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFram
     n_codes = codes.count()
     total = F.sum("v").over(Window.partitionBy("exporter"))
     shares = v.withColumn("share", ratio(F.col("v"), total)).join(codes, "product_code")
-    per = shares.groupBy("exporter").agg(
-        F.map_from_entries(F.collect_list(F.struct("pos", F.coalesce("share", F.lit(0.0)))))
-        .alias("m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(max(n_codes - 1, 0))),
-                        lambda i: F.coalesce(F.element_at(F.col("m"), i), F.lit(0.0)))
+    per = shares.groupBy("exporter").agg(F.collect_list(F.struct(
+        "pos", F.coalesce("share", F.lit(0.0)).alias("share"))).alias("sold"))
+    unsold = F.array_except(F.sequence(F.lit(0), F.lit(max(n_codes - 1, 0))), F.col("sold.pos"))
+    zeros = F.transform(unsold, lambda i: F.struct(i.alias("pos"), F.lit(0.0).alias("share")))
+    dense = F.sort_array(F.concat("sold", zeros)).getField("share")
     return per.select("exporter", array_to_vector(dense).alias("features"))
 
 
@@ -80,7 +80,7 @@ def export_basket_clusters(trade: DataFrame, k: int = 8, year: int = DEFAULT_YEA
     # Fitting passes over the vectors many times and the result reads them
     # again; they are built once and checkpointed (one row per exporter).
     features = materialize(basket_share_vectors(trade, year))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="features",
                    predictionCol="cluster").fit(features)
     if model.summary.numIter >= max_iter:
         raise RuntimeError(f"the clusters still change after {max_iter} steps; raise max_iter")
