@@ -13,7 +13,7 @@ Two table shapes are supported:
   replaced (or removed), so readers take the newest snapshot. Tables that
   grow with the feed use ``merge_updates_in_buckets``, which rewrites only
   the hash buckets of the keys a batch touches;
-* append-only tables (``append_batch``): each batch adds its rows as one
+* append-only tables (``read_appended``): each batch adds its rows as one
   snapshot, so readers take the union of all committed snapshots.
 """
 
@@ -104,23 +104,6 @@ def previous_snapshot(spark: SparkSession, root: str, struct, before: str) -> Da
     return spark.read.schema(struct).parquet(snapshots.snapshot_path(spark, root, ids[-1]))
 
 
-def append_batch(outputs: dict[str, Callable[[DataFrame], DataFrame]], struct_of: dict):
-    """A ``foreachBatch`` function writing several derived outputs of each batch.
-
-    ``outputs`` maps a table root to a function of the batch; the batch is
-    persisted while the outputs are written.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sid = snapshots.batch_snapshot_id(batch_id)
-        cached = batch.persist()
-        try:
-            for root, derive in outputs.items():
-                snapshots.publish(derive(cached).select(*struct_of[root].fieldNames()), root, sid)
-        finally:
-            cached.unpersist()
-    return write
-
-
 def read_appended(spark: SparkSession, root: str, struct) -> DataFrame:
     """All committed batch snapshots of an append-only table."""
     ids = snapshots.committed_snapshots(spark, root)
@@ -135,5 +118,5 @@ def read_current(spark: SparkSession, root: str, struct) -> DataFrame:
     return df if df is not None else spark.createDataFrame([], struct)
 
 
-__all__ = ["append_batch", "key_bucket", "merge_updates", "merge_updates_in_buckets",
+__all__ = ["key_bucket", "merge_updates", "merge_updates_in_buckets",
            "previous_snapshot", "read_appended", "read_bucketed", "read_current"]
