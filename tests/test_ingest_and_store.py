@@ -7,6 +7,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import duckdb_on, same_rows
 from tests.conftest import tables_dir
@@ -115,7 +116,7 @@ def test_delivered_files_read_as_numbered_lines(spark, scratch_dir):
         with open(f"{scratch_dir}/{name}", "w", encoding="utf-8", newline="") as f:
             f.write(bom)
             csv.writer(f, lineterminator=newline).writerows([header] + rows)
-    lines = read_delivered_lines(spark, scratch_dir)
+    lines = read_delivered_lines(spark, f"{scratch_dir}/*.csv", f"{scratch_dir}/landing")
     got = sorted((r.file_name, r.line_no) for r in lines.collect())
     assert got == [(f, n) for f in ("a.csv", "b.csv") for n in (1, 2, 3)]
     parsed = sorted(tuple(r) for r in accepted_rows(parse_trade_lines(lines)).collect())
@@ -125,6 +126,24 @@ def test_delivered_files_read_as_numbered_lines(spark, scratch_dir):
     assert parsed[2][2:] == parsed[0][2:] and parsed[3][2:] == parsed[1][2:]
 
 
+def test_files_read_in_splits_equal_the_line_table(spark, scratch_dir):
+    from tradelens.plans import jobs
+
+    folder = tables_dir("odd")
+    want = sorted(map(repr, jobs.ingest_trade_csv(spark, folder).collect()))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")  # a file then spans several tasks
+    try:
+        loaded = jobs.load_trade_csv_files(spark, folder, out_root=scratch_dir)
+        landing = spark.read.parquet(f"{scratch_dir}/trade/_landing/*")
+        assert landing.groupBy("path").agg(F.count_distinct("split").alias("n")).agg(F.max("n")).first()[0] > 1
+        assert sorted(map(repr, loaded.collect())) == want
+        again = jobs.load_trade_csv_files(spark, folder, out_root=scratch_dir)
+        assert again.count() == len(want)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_ingest_rerun_loads_each_file_once(spark, scratch_dir):
     lines = tables.read_csv_lines(spark, tables.table_path(tables_dir("sf0.001"), "trade_csv_lines"))
     first, bad = store.ingest_trade_csv(lines, f"{scratch_dir}/trade", f"{scratch_dir}/q", "load-1")

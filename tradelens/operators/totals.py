@@ -7,7 +7,7 @@ of the fact table, so later joins and windows over it are cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions import rounded_ratio
@@ -132,3 +132,27 @@ def partner_growth_by_year(trade: DataFrame) -> DataFrame:
                             - F.lit(1.0), 6))
     return with_prev.select("exporter", "importer", F.col("year").cast("int"), "exports",
                             "previous", growth.alias("growth"))
+
+
+def export_growth_margins(trade: DataFrame, year_before: int = DEFAULT_YEAR - 1,
+                          year: int = DEFAULT_YEAR) -> DataFrame:
+    """The change of each country's exports, split into new, ended and kept links.
+
+    A link is a buyer and product code (no code counts as one). It exists in a
+    year if it has a value there.
+    """
+    before, now = F.col("before"), F.col("now")
+    links = trade.where(F.col("year").isin(year_before, year)).groupBy(
+        F.col("exporter_name").alias("exporter"), "importer_name", "product_code").agg(
+        F.sum(F.when(F.col("year") == year_before, F.col("value"))).alias("before"),
+        F.sum(F.when(F.col("year") == year, F.col("value"))).alias("now")).where(
+        before.isNotNull() | now.isNotNull())
+
+    def total(condition: Column, value: Column) -> Column:
+        return F.sum(F.when(condition, value).otherwise(0))
+
+    return links.groupBy("exporter").agg(
+        total(before.isNull(), now).alias("new_links"), total(now.isNull(), -before).alias("ended_links"),
+        total(before.isNotNull() & now.isNotNull(), now - before).alias("kept_links")).select(
+        "exporter", (F.col("new_links") + F.col("ended_links") + F.col("kept_links")).alias("change"),
+        "new_links", "ended_links", "kept_links")

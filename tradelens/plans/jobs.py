@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from tradelens import schema
 from tradelens.operators import (
-    approx, baskets, charts, complexity, income, partners, quality, similarity,
-    specialization, totals)
+    approx, baskets, charts, complexity, countries, development, income, partners, quality,
+    similarity, specialization, totals, vintages)
 from tradelens.operators.common import CATCH_ALL_PRODUCT, DEFAULT_YEAR
 from tradelens.plans import refresh, store
 from tradelens.session import shared_dir
 from tradelens.sources import snapshots, tables
+from tradelens.sources.csv_lines import write_line_files
 from tradelens.streaming import queries as streams
 
 # Dashboard settings: the home country, the country compared with it by
@@ -87,6 +88,17 @@ def ingest_trade_csv(spark: SparkSession, tables_dir: str, out_root: str | None
     return accepted
 
 
+def load_trade_csv_files(spark: SparkSession, tables_dir: str, out_root: str | None = None,
+                         load_id: str | None = None) -> DataFrame:
+    """Write trade_csv_lines out as CSV files, load those files and return the accepted rows."""
+    root = out_root or run_root(spark, "load_trade_csv_files")
+    files = f"{root}/files/{snapshots.new_snapshot_id()}"
+    write_line_files(tables.read_csv_lines(spark, tables.table_path(tables_dir, "trade_csv_lines")), files)
+    store.ingest_csv_files(spark, files, f"{root}/trade", f"{root}/quarantine",
+                           load_id or snapshots.new_snapshot_id(), named_by_folder=True)
+    return store.read_loaded_trade(spark, f"{root}/trade")
+
+
 def load_trade_release(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR,
                        released_at: _dt.datetime = RELEASE_TIME,
                        store_root: str | None = None) -> DataFrame:
@@ -396,6 +408,65 @@ def missing_income_estimate(spark: SparkSession, tables_dir: str,
                                           year)
 
 
+# --- countries across sources -----------------------------------------------------------
+
+def _stored_table(spark: SparkSession, df: DataFrame, name: str, out_root: str | None) -> DataFrame:
+    """Write ``df`` as the new content of the results table ``name`` and read it back."""
+    root = f"{(out_root or results_root(spark)).rstrip('/')}/{name}"
+    sid = snapshots.publish(df, root)
+    return spark.read.schema(df.schema).parquet(snapshots.snapshot_path(spark, root, sid))
+
+
+def country_name_map(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """The country of every spelled name, stored as a table for other jobs to join."""
+    names = countries.country_name_map(
+        _flows(spark, tables_dir), tables.read_daily_income(spark, tables.table_path(tables_dir, "daily_income")),
+        tables.read_countries(spark, tables.table_path(tables_dir, "countries")))
+    return _stored_table(spark, names, "country_name_map", out_root)
+
+
+def country_year_panel(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Trade totals, sector shares and income per country and year, stored for reporting."""
+    panel = countries.country_year_panel(
+        _flows(spark, tables_dir), tables.read_daily_income(spark, tables.table_path(tables_dir, "daily_income")),
+        country_name_map(spark, tables_dir, out_root))
+    return _stored_table(spark, panel, "country_year_panel", out_root)
+
+
+def conform_trade_store(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """The trade table with one spelling per country and product; replaces the stored one."""
+    conformed = countries.conform_trade(
+        _flows(spark, tables_dir), country_name_map(spark, tables_dir, out_root),
+        tables.read_products(spark, tables.table_path(tables_dir, "sitc_products")))
+    return _stored_table(spark, conformed, "conformed_trade", out_root)
+
+
+def trade_total_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vintages.trade_total_vintages(
+        _flows(spark, tables_dir), tables.read_revisions(spark, tables.table_path(tables_dir, "trade_revisions")))
+
+
+def export_growth_margins(spark: SparkSession, tables_dir: str, year_before: int = DEFAULT_YEAR - 1,
+                          year: int = DEFAULT_YEAR) -> DataFrame:
+    return totals.export_growth_margins(_trade(spark, tables_dir), year_before, year)
+
+
+# --- development --------------------------------------------------------------------------
+
+def complexity_income_gap(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    return development.complexity_income_gap(_trade(spark, tables_dir), _income(spark, tables_dir), year)
+
+
+def diversification_targets(spark: SparkSession, tables_dir: str, k: int = 10,
+                            year: int = DEFAULT_YEAR) -> DataFrame:
+    return development.diversification_targets(_trade(spark, tables_dir), k, year)
+
+
+def related_product_entry(spark: SparkSession, tables_dir: str, year_before: int = DEFAULT_YEAR - 4,
+                          year: int = DEFAULT_YEAR) -> DataFrame:
+    return development.related_product_entry(_trade(spark, tables_dir), year_before, year)
+
+
 # --- approximate aggregates -----------------------------------------------------------------
 
 def approx_distinct_partners(spark: SparkSession, tables_dir: str,

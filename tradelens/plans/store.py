@@ -69,9 +69,11 @@ def read_loaded_trade(spark: SparkSession, trade_root: str) -> DataFrame:
 
 
 def ingest_csv_files(spark: SparkSession, path: str, trade_root: str, quarantine_root: str,
-                     load_id: str) -> tuple[DataFrame, DataFrame]:
+                     load_id: str, named_by_folder: bool = False) -> tuple[DataFrame, DataFrame]:
     """:func:`ingest_trade_csv` for delivered CSV files under ``path`` rather than a line table."""
-    return ingest_trade_csv(read_delivered_lines(spark, path), trade_root, quarantine_root, load_id)
+    landing = f"{trade_root.rstrip('/')}/_landing/{snapshots.new_snapshot_id()}"
+    lines = read_delivered_lines(spark, path, landing, named_by_folder)
+    return ingest_trade_csv(lines, trade_root, quarantine_root, load_id)
 
 
 def seed_store(flows: DataFrame, store_root: str, snapshot_id: str | None = None) -> str:

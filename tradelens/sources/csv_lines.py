@@ -15,7 +15,7 @@ followed by digits. Blank lines and repeated header lines are skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.schema import CSV_FIELDS, PARSED_TRADE_LINE
@@ -155,20 +155,41 @@ def rejected_rows(classified: DataFrame) -> DataFrame:
         "file_name", "line_no", "line", "reason")
 
 
-def read_delivered_lines(spark, path: str) -> DataFrame:
+def write_line_files(lines: DataFrame, path: str) -> None:
+    """Write delivered lines back as text files below ``path``, one per ``file_name``.
+
+    Each file lies in a folder ``file_name=<name>`` and holds its lines in
+    ``line_no`` order, each ended by a line feed. A file is written by one
+    task, which sorts on disk and streams.
+    """
+    (lines.select("file_name", "line_no", "line").repartition("file_name")
+     .sortWithinPartitions("file_name", "line_no").select("file_name", "line")
+     .write.partitionBy("file_name").option("lineSep", "\n").option("maxRecordsPerFile", 0).text(path))
+
+
+def read_delivered_lines(spark, path: str, landing: str, named_by_folder: bool = False) -> DataFrame:
     """Delivered CSV files under ``path`` as ``file_name, line_no, line`` rows.
 
-    Each file is read whole (the file is the unit of delivery, and line
-    numbers need the whole file in order) and split at line feeds; a
-    trailing carriage return stays on the line for :func:`clean_line` to
-    strip. A final line feed does not make an extra empty line. Deliveries
-    far larger than an executor's memory should be cut into several files.
+    Only line feeds end a line; a trailing carriage return stays for
+    :func:`clean_line` to strip. Large files are read in splits by many tasks.
+    The lines are first stored in the new folder ``landing`` with their split
+    and order in it. Line numbers then follow from the lines that each file's
+    earlier splits hold. With ``named_by_folder``, files are named by their
+    folder, as :func:`write_line_files` lays them out.
     """
-    files = (spark.read.text(path, wholetext=True)
-             .select(F.col("_metadata.file_name").alias("file_name"), "value"))
-    body = F.regexp_replace(F.col("value"), "\n\\z", "")
-    numbered = files.select("file_name", F.posexplode(F.split(body, "\n")).alias("pos", "line"))
-    return numbered.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    name = F.col("file_name" if named_by_folder else "_metadata.file_name")
+    struct = "line string, file_name string" if named_by_folder else "line string"
+    (spark.read.schema(struct).option("lineSep", "\n").text(path)
+     .select(name.alias("file_name"), F.col("_metadata.file_path").alias("path"),
+             F.col("_metadata.file_block_start").alias("split"),
+             F.monotonically_increasing_id().alias("place"), "line").write.parquet(landing))
+    landed = spark.read.parquet(landing)
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = landed.groupBy("path", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    splits = splits.select("path", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1
+                                             - F.col("first")).alias("shift"))
+    return landed.join(splits, ["path", "split"]).select(
+        "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line")
 
 
 def parse_trade_lines(lines: DataFrame) -> DataFrame:
