@@ -563,11 +563,12 @@ def stream_partner_totals(spark: SparkSession, tables_dir: str,
     return streams.read_partner_totals(spark, f"{root}/totals")
 
 
-def stream_apply_revisions(spark: SparkSession, tables_dir: str,
-                           out_root: str | None = None) -> DataFrame:
+def stream_apply_revisions(spark: SparkSession, tables_dir: str, out_root: str | None = None,
+                           buckets: int = 16) -> DataFrame:
     root = out_root or run_root(spark, "stream_apply_revisions")
     revisions = _table_stream(spark, tables_dir, "trade_revisions", schema.TRADE_REVISIONS)
-    _await(streams.start_apply_revisions(revisions, f"{root}/corrections", f"{root}/checkpoint"))
+    _await(streams.start_apply_revisions(revisions, f"{root}/corrections", f"{root}/checkpoint",
+                                         buckets=buckets))
     return streams.read_current_corrections(spark, f"{root}/corrections")
 
 

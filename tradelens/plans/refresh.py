@@ -37,13 +37,14 @@ def overview_page_refresh(trade: DataFrame, country: str, out_root: str,
 
     Datasets: ``ratio_map``, ``export_map``, ``import_map``, ``basket_treemap``
     and ``destinations``, each with its analysis' default parameters. All five
-    read only the rows the country exports or imports in ``year``; those are
-    taken from the fact table once and checkpointed, so the fact table is
-    scanned once instead of five times.
+    need only sums of what the country exports or imports in ``year``. These
+    are taken from the fact table once and checkpointed: one row per partner,
+    code and product.
     """
     run_id = run_id or snapshots.new_snapshot_id()
     touches = (F.col("exporter_name") == F.lit(country)) | (F.col("importer_name") == F.lit(country))
-    trade = materialize(flows_of_year(trade, year).where(touches))
+    keys = [c for c in trade.columns if c not in ("value", "reported_at")]
+    trade = materialize(flows_of_year(trade, year).where(touches).groupBy(*keys).agg(F.sum("value").alias("value")))
     datasets = {
         "ratio_map": charts.ratio_map_data(trade, country, year=year),
         "export_map": charts.export_map_data(trade, country, year=year),

@@ -123,7 +123,7 @@ def start_apply_revisions(revisions: DataFrame, table_root: str, checkpoint: str
     the batch, but only upserts are written back). The table grows with the
     feed, so it is kept in ``buckets`` hash buckets of the flow key and a
     batch rewrites only the buckets it touches; raise ``buckets`` with the
-    size of the table (each bucket is one file per batch that touches it).
+    size of the table, so that a batch rewrites less of it.
     The bucket count must stay fixed for the life of a table.
     """
     writer = (revision_winners(revisions).writeStream.outputMode("update")

@@ -68,7 +68,8 @@ def merge_updates_in_buckets(root: str, struct, keys: list[str], buckets: int =
 
     The table is stored in ``buckets`` hash buckets of the key, one folder
     per bucket inside each snapshot; a batch rewrites only the buckets its
-    keys fall in, and readers take the newest folder of every bucket. The
+    keys fall in, and readers take the newest folder of every bucket. Large
+    buckets are written by several tasks, in ranges of the key. The
     bucket numbers a batch touches (at most ``buckets`` integers) are fetched
     to name the folders.
     """
@@ -85,7 +86,7 @@ def merge_updates_in_buckets(root: str, struct, keys: list[str], buckets: int =
             kept = (keep(cached) if keep else cached).select(*stored.fieldNames())
             previous = snapshots.read_partitioned(spark, root, stored, "key_bucket", touched)
             merged = previous.join(cached.select(*keys), keys, "left_anti").unionByName(kept)
-            snapshots.publish_partitions(merged, root, "key_bucket", touched, sid)
+            snapshots.publish_partitions(merged, root, "key_bucket", touched, sid, cluster_by=tuple(keys))
         finally:
             cached.unpersist()
     return write
