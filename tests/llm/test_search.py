@@ -161,3 +161,17 @@ def test_leaks(spark, documents):
     assert found[0, 0] == found[1, 0] == found[8, 5] == 1 and 0.6 <= found[2, 1] < 1
     assert decontamination.contaminated(documents([]), benchmark).collect() == []
     assert decontamination.contaminated(docs, benchmark.limit(0)).collect() == []
+
+
+def test_leaks_with_many_edits(spark, documents):
+    # Made-up items; every fifth, sixth or seventh word of a copy is another one.
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    items = [[word() for _ in range(40)] for _ in range(9)]
+    copies = [[word() if i % (5 + n % 3) == n % 5 else w for i, w in enumerate(item)] for n, item in enumerate(items)]
+    texts = [" ".join([word() for _ in range(100)] + copy) for copy in copies]
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in enumerate(items)], "item_id long, text string")
+    for docs in (documents(texts), documents(texts + [" ".join(w) for w in items])):
+        found = decontamination.contaminated(docs, benchmark).where(F.col("doc_id") < len(items)).collect()
+        assert {(r.doc_id, r.item_id) for r in found} == {(n, n) for n in range(len(items))}
+        assert all(0.6 <= r.similarity < 0.9 for r in found)

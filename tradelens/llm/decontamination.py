@@ -1,9 +1,9 @@
 """Finds training documents that contain items of a test set, edited copies included.
 
-A copied item brings runs of four words with it. Of each item's runs, the half
-that fewest documents contain are seeds; where a document has a seed, the item
-is aligned with the words around it (Smith-Waterman), and the share of the item
-that the best local alignment recovers is the similarity.
+A copied item brings runs of four words with it. Wherever a document has any of
+an item's runs, the item is aligned with the words around it (Smith-Waterman),
+and the share of the item that the best local alignment recovers is the
+similarity. A copy so edited that no four words in a row are left isn't found.
 
 Documents are read once. A bitmap of 16 MB, whatever the size of the test set,
 tells in the scan which runs may come from it; an exact join follows.
@@ -17,7 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -164,21 +164,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARIT
     seen = stored(documents_with_runs(docs, _bitmap(items)), "documents-with-runs")
     hits = seen.select("doc_id", F.explode(F.arrays_zip("places", "seeds")).alias("hit")).select("doc_id", "hit.*")
     of_item = items.select("item_id", F.size("words").alias("length"), F.posexplode("seeds").alias("at", "seeds"))
-    known = of_item.groupBy("seeds").agg(F.count("*").alias("items"))
-    spread = (hits.join(known, "seeds").groupBy("seeds", "items")
-              .agg(F.count("*").alias("n")).select("seeds", (F.col("n") * F.col("items")).alias("spread")))
-    rarest_first = Window.partitionBy("item_id").orderBy(F.coalesce("spread", F.lit(0)), "seeds", "at")
-    rare = (of_item.join(spread, "seeds", "left").withColumn("nth", F.row_number().over(rarest_first))
-            .where(F.col("nth") * 2 <= F.col("length") - SEED_WORDS + 2))
     start = F.floor((F.col("places") - F.col("at")) / ANCHOR_WORDS) * ANCHOR_WORDS
-    places = (hits.join(stored(rare, "seeds"), "seeds")
-              .select("doc_id", "item_id", "length", start.alias("start")).distinct())
+    places = hits.join(of_item, "seeds").select("doc_id", "item_id", "length", start.alias("start")).distinct()
     first = F.greatest(F.col("start") - F.floor(F.col("length") / 2), F.lit(0)).cast("int")
     around = F.slice("text_words", first + 1, F.col("length") * 2 + ANCHOR_WORDS)
     passages = (places.join(seen.select("doc_id", F.col("words").alias("text_words")), "doc_id")
                 .select("doc_id", "item_id", around.alias("passage"))
                 .join(items.select("item_id", "words"), "item_id"))
+    # No alignment recovers more words than the passage has of the item; common phrases end here.
+    there = F.size(F.filter("words", lambda word: F.array_contains("passage", word)))
     schema = places.select("doc_id", "item_id").schema.add("similarity", "double")
-    return (passages.select("doc_id", "item_id", "words", "passage").mapInArrow(_aligned, schema)
+    return (passages.where(there / F.size("words") >= least).select("doc_id", "item_id", "words", "passage").mapInArrow(_aligned, schema)
             .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
             .where(F.col("similarity") >= least))
