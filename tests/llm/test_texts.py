@@ -115,6 +115,16 @@ def test_boilerplate_lines(spark, documents):
     assert line_dedup.drop_boilerplate(documents([])).collect() == []
 
 
+def test_boilerplate_on_few_pages_of_a_large_site(spark, documents):
+    # A footer on 3 per cent of the pages, and a saying that five unrelated pages quote.
+    footer, saying = "All rights reserved", "a stitch in time saves nine"
+    docs = documents([f"story {i}" + f"\n{saying}\nend {i}" * (i % 1000 == 7) + f"\n{footer}" * (i % 100 < 3)
+                      for i in range(5000)])
+    rows = line_dedup.drop_boilerplate(docs).collect()
+    assert sum(r.dropped_lines for r in rows) == 150 and not any(footer in r.text for r in rows)
+    assert sum(saying in r.text for r in rows) == 5
+
+
 def test_languages_of_held_out_documents(spark):
     docs = spark.read.parquet(f"{tables_dir('sf0.01')}/documents.parquet")
     models = language_id.fit(docs.where("doc_id % 4 <> 2"))

@@ -1,7 +1,7 @@
 """Removes the lines that a site repeats on many of its pages.
 
-Menus, notices and footers recur on a large share of one site's pages, while
-real text does not. For each site the pages that contain a line are counted
+Menus, notices and footers recur on many of one site's pages, while real text
+does not. For each site the pages that contain a line are counted
 and divided by the site's pages; lines above a ratio are dropped there. Pages
 with the same text count once, so that copies of a page don't turn its text
 into boilerplate.
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tradelens.llm.storage import stored
 
-MAX_RATIO = 0.1
+# Of the lines on over 0.4 per cent of a large site's pages nearly all open or close
+# the page; below 0.1 per cent most stand inside the text, as ordinary sentences do.
+MAX_RATIO = 0.002
 LEAST_PAGES = 5
 
 
