@@ -83,7 +83,7 @@ def test_personal_data_in_stored_documents(spark):
 def test_revealing_words(spark, documents):
     # An invented person whose unusual title always stands by one address.
     near = [f"note {'abcdefgh'[i] * 5}: the archduchess wrote from ann@mail.example.com today" for i in range(5)]
-    other = [f"the weather today is {'klmnopqrst'[i % 10] * 4} and nobody wrote {i}" for i in range(40)]
+    other = [f"note: the weather today is {'klmnopqrst'[i % 10] * 4} and nobody wrote {i}" for i in range(40)]
     docs = documents(near + other)
     rows = docs.join(sanitize.sanitize(docs), "doc_id").withColumn("clean", sanitize.redact(F.col("text"), F.col("spans")))
     clean = {r.doc_id: r.clean for r in rows.collect()}
@@ -93,6 +93,20 @@ def test_revealing_words(spark, documents):
     assert [clean[i] for i in range(5, 45)] == other
 
 
+def test_revealing_words_anywhere(spark, documents):
+    # An invented person's title, far from the address and in a text without it.
+    gap = "the weather today is fine and nobody wrote " * 10
+    near = [f"{gap} Archduchess {gap} {i} ann@mail.example.com {gap} archduchess, {gap}" for i in range(9)]
+    other = [f"{gap} {i}" for i in range(60)] + [f"the ARCHDUCHESS wrote today, archduchesses {gap}", None]
+    docs = documents(near + other + near[:1])
+    docs = docs.union(docs.where("doc_id = 0"))
+    rows = docs.join(sanitize.sanitize(docs).distinct(), "doc_id").select(
+        "doc_id", "text", sanitize.redact(F.col("text"), F.col("spans")).alias("clean")).collect()
+    assert len(rows) == 73
+    for r in rows:
+        assert r.clean == (r.text and re.sub(r"(?i)\barchduchess\b", "", r.text).replace("ann@mail.example.com", "[email]"))
+
+
 def test_boilerplate_lines(spark, documents):
     menu, body = "Home | About", "one text that is copied often\nin two lines"
     texts = [f"{menu}\n\nstory {i}\n" for i in range(10)] + [f"story {i}" for i in range(10, 40)]

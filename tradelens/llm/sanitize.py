@@ -1,10 +1,11 @@
-"""Finds personal data, and the words near it that give it away.
+"""Finds personal data, and the words that give it away.
 
 Addresses, card and phone numbers are matched by pattern. A word can reveal
 such an entity even after it is blanked out, if it hardly occurs without it.
 How much a word tells is the mutual information of its occurrence with the
-entity's, as a share of all there is to know about the entity. Words above one
-threshold are generalised, those above a higher one removed.
+entity's in whole documents, as a share of all there is to know about the
+entity. Words above one threshold are generalised, those above a higher one
+removed, wherever they stand, also in documents without the entity.
 
 Everything is built-in SQL functions, evaluated in the JVM.
 """
@@ -29,8 +30,8 @@ PATTERNS = {
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
-CONTEXT = 80  # characters on either side of an entity
-LEAST_TEXTS = 3  # different texts in which a word stands by the entity
+WORD = r"\p{L}{3,}"
+LEAST_TEXTS = 3  # different texts that have both a word and the entity
 GENERALIZE_FROM, REMOVE_FROM = 0.7, 0.9
 _SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
 
@@ -45,7 +46,7 @@ def _valid_spans(kind: str, spans: Column) -> Column:
     return F.filter(spans, lambda x: _valid(kind, x["value"]))
 
 
-def _located(text: Column, pattern: str, matches: Column, kind: int) -> Column:
+def _located(text: Column, pattern: str | Column, matches: Column, kind: int) -> Column:
     """Matches with their places, from the lengths of the texts between them."""
     steps = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(matches)), matches,
                        lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("value")))
@@ -61,13 +62,23 @@ def _located(text: Column, pattern: str, matches: Column, kind: int) -> Column:
         F.array().cast(_SPAN))
 
 
+def _words(text: Column) -> Column:
+    """The different words of three letters or more outside mail addresses."""
+    rest = F.when(text.contains("@"), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    return F.array_distinct(F.regexp_extract_all(rest, F.lit(WORD), F.lit(0)))
+
+
+def _term(word: Column) -> Column:
+    return F.xxhash64(F.lower(word))
+
+
 def find_entities(docs: DataFrame) -> DataFrame:
-    """(doc_id, page, found) for every row: the personal data in its whole text.
+    """(doc_id, page, found, terms) for every row: the personal data in its whole text.
 
     ``found`` is sorted by start, then kind, and has start, kind (its place in
-    PATTERNS), end, value and the texts before and after. Places count
-    characters from 0. A null text counts as empty. ``page`` is a hash of the
-    text.
+    PATTERNS), end and value. Places count characters from 0. A null text
+    counts as empty. ``page`` is a hash of the text, ``terms`` has one of each
+    word.
     """
     text = F.col("text")
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
@@ -76,65 +87,60 @@ def find_entities(docs: DataFrame) -> DataFrame:
         F.when(text.contains(NEEDS[kind]) if kind in NEEDS else F.lit(True),
                F.regexp_extract_all("text", F.lit(pattern), F.lit(0))).otherwise(none).alias(kind)
         for kind, pattern in PATTERNS.items()])
-    located = matched.select("doc_id", "text", F.sort_array(F.concat(*[
+    return matched.select("doc_id", F.xxhash64("text").alias("page"), F.sort_array(F.concat(*[
         _valid_spans(kind, _located(text, pattern, F.col(kind), i))
-        for i, (kind, pattern) in enumerate(PATTERNS.items())])).alias("found"))
-
-    def with_context(x: Column) -> Column:
-        first = F.greatest(x["start"] - CONTEXT, F.lit(0))
-        return F.struct(x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end"),
-                        x["value"].alias("value"),
-                        F.substring(text, first + 1, x["start"] - first).alias("before"),
-                        F.substring(text, x["end"] + 1, F.lit(CONTEXT)).alias("after"))
-
-    return located.select("doc_id", F.xxhash64("text").alias("page"),
-                          F.transform("found", with_context).alias("found"))
-
+        for i, (kind, pattern) in enumerate(PATTERNS.items())])).alias("found"),
+        F.array_distinct(F.transform(_words(text), _term)).alias("terms"))
 
-def _terms(text: Column, shift: Column) -> Column:
-    """Words of three letters or more with their places, counted from ``shift``."""
-    words = r"\p{L}{3,}"
-    found = _located(text, words, F.regexp_extract_all(text, F.lit(words), F.lit(0)), len(PATTERNS))
-    return F.transform(found, lambda x: F.struct(
-        (x["start"] + shift).alias("start"), (x["end"] + shift).alias("end"),
-        F.xxhash64(F.lower(x["value"])).alias("term")))
 
+def _subjects(x: Column) -> Column:
+    """What a word can give away about an entity: its value."""
+    return F.array(F.xxhash64(x["kind"], F.lower(F.regexp_replace(x["value"], "[ ().-]", ""))))
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(term, documents): in how many documents each word occurs, by its hash."""
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    return (docs.select(F.explode(words).alias("word")).where(F.length("word") >= 3)
-            .groupBy(F.xxhash64("word").alias("term")).agg(F.count("*").alias("documents")))
 
-
-def revealing_terms(docs: DataFrame, entities: DataFrame) -> DataFrame:
-    """(doc_id, start, end, disclosure): words that give a nearby entity away.
+def revealing_terms(entities: DataFrame) -> DataFrame:
+    """(term, disclosure): words that give an entity away, by their hash.
 
     Only entities and words that stand together in LEAST_TEXTS different texts
     are judged: fewer say nothing about how they go together.
     """
-    near = entities.select("doc_id", "page", F.explode("found").alias("x")).select(
-        "doc_id", "page", F.xxhash64("x.kind", F.lower(F.regexp_replace("x.value", "[ ().-]", ""))).alias("entity"),
-        # A word that the cut may have shortened is left out.
-        F.concat(_terms(F.regexp_replace("x.before", r"^\p{L}+", " "),
-                        F.col("x.start") - F.length(F.regexp_replace("x.before", r"^\p{L}+", " "))),
-                 _terms(F.regexp_replace("x.after", r"\p{L}+$", ""), F.col("x.end"))).alias("terms"))
-    often = (near.groupBy("entity").agg(F.countDistinct("doc_id").alias("of_entity"),
-                                        F.countDistinct("page").alias("texts"))
-             .where(F.col("texts") >= LEAST_TEXTS).drop("texts"))
-    terms = stored(near.join(often, "entity").select("doc_id", "page", "entity", "of_entity", F.explode("terms").alias("x"))
-                   .select("doc_id", "page", "entity", "of_entity", "x.*"), "terms-near-entities")
-    together = (terms.groupBy("entity", "term", "of_entity")
-                .agg(F.countDistinct("doc_id").alias("both"), F.countDistinct("page").alias("texts"))
+    near = entities.where(F.size("found") > 0).select("page", "terms", F.explode(F.array_distinct(
+        F.flatten(F.transform("found", _subjects)))).alias("entity"))
+    total = entities.count()
+    often = (near.groupBy("entity").agg(F.count("*").alias("of_entity"), F.countDistinct("page").alias("texts"))
+             .where((F.col("texts") >= LEAST_TEXTS) & (F.col("of_entity") < total)).drop("texts"))
+    together = (near.join(often, "entity").select("page", "entity", "of_entity", F.explode("terms").alias("term"))
+                .groupBy("entity", "term", "of_entity")
+                .agg(F.count("*").alias("both"), F.countDistinct("page").alias("texts"))
                 .where(F.col("texts") >= LEAST_TEXTS))
-    total = docs.count()
+    counts = entities.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("documents"))
     mutual = F.log(F.col("both") * total / (F.col("documents") * F.col("of_entity")))
     disclosure = mutual / F.log(F.lit(total) / F.col("of_entity"))
-    judged = (together.join(word_counts(docs), "term").where(F.col("of_entity") < total)
-              .select("entity", "term", disclosure.alias("disclosure"))
-              .where(F.col("disclosure") >= GENERALIZE_FROM))
-    return (terms.join(judged, ["entity", "term"]).groupBy("doc_id", "start", "end")
-            .agg(F.max("disclosure").alias("disclosure")))
+    return (together.join(counts, "term").groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+            .where(F.col("disclosure") >= GENERALIZE_FROM))
+
+
+def _revealing_spans(docs: DataFrame, entities: DataFrame) -> DataFrame:
+    """(doc_id, page, added): every place of a revealing word, for the documents that have one."""
+    judged = stored(revealing_terms(entities), "revealing-terms")
+    of_doc = stored(entities.select("doc_id", "page", F.explode("terms").alias("term")).join(judged, "term")
+                    .groupBy("doc_id", "page").agg(F.map_from_entries(F.collect_set(F.struct("term", "disclosure")))
+                                                   .alias("disclosures")), "documents-with-revealing-terms")
+    text = F.col("text")
+    words = F.filter(_words(text), lambda x: F.map_contains_key("disclosures", _term(x)))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(words, "|"), F.lit(r")(?!\p{L})"))
+
+    def labelled(x: Column) -> Column:
+        removed = F.element_at("disclosures", _term(x["value"])) >= REMOVE_FROM
+        return F.struct(x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end"),
+                        F.when(removed, "removed").otherwise("generalized").alias("label"))
+
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("page"))
+    return (rows.join(of_doc, ["doc_id", "page"]).withColumn("_pattern", pattern)
+            .withColumn("_places", _located(text, F.col("_pattern"), F.regexp_extract_all(
+                text, F.col("_pattern"), F.lit(0)), len(PATTERNS)))
+            .select("doc_id", "page", F.transform("_places", labelled).alias("added"))
+            .dropDuplicates(["doc_id", "page"]))
 
 
 def sanitize(docs: DataFrame) -> DataFrame:
@@ -146,16 +152,16 @@ def sanitize(docs: DataFrame) -> DataFrame:
     are read. Repeated rows are judged alike.
     """
     entities = stored(find_entities(docs), "entities")
-    label = F.when(F.col("disclosure") >= REMOVE_FROM, "removed").otherwise("generalized")
-    added = revealing_terms(docs, entities).groupBy("doc_id").agg(F.collect_list(F.struct(
-        "start", F.lit(len(PATTERNS)).alias("kind"), "end", label.alias("label"))).alias("added"))
     names = F.array(*map(F.lit, PATTERNS))
     own = F.transform("found", lambda x: F.struct(
         x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end"),
         F.get(names, x["kind"]).alias("label")))
-    return entities.select("doc_id", own.alias("entities")).join(added, "doc_id", "left").select(
-        "doc_id", "entities",
-        F.coalesce(F.sort_array(F.concat("entities", "added")), F.col("entities")).alias("spans"))
+    outside = F.filter("added", lambda x: ~F.exists(
+        "entities", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
+    return (entities.select("doc_id", "page", own.alias("entities"))
+            .join(_revealing_spans(docs, entities), ["doc_id", "page"], "left")
+            .select("doc_id", "entities",
+                    F.coalesce(F.sort_array(F.concat("entities", outside)), F.col("entities")).alias("spans")))
 
 
 def span_list(spans: Column) -> Column:
