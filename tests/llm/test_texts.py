@@ -107,6 +107,16 @@ def test_revealing_words_anywhere(spark, documents):
         assert r.clean == (r.text and re.sub(r"(?i)\barchduchess\b", "", r.text).replace("ann@mail.example.com", "[email]"))
 
 
+def test_words_beside_unique_addresses(spark, documents):
+    # Made-up addresses, each in one text only; "heron" stands by three of them by chance.
+    near = [f"the archduchess{' heron' * (i < 3)} wrote {i} ann{i}@mail{i}.example.com" for i in range(20)]
+    docs = documents(near + [f"the weather wrote {i}" for i in range(60)])
+    rows = docs.join(sanitize.sanitize(docs), "doc_id").select(
+        "doc_id", sanitize.redact(F.col("text"), F.col("spans"))).collect()
+    assert dict(map(tuple, rows)) == {
+        i: f"the {' heron' * (i < 3)} wrote {i} [email]" if i < 20 else f"the weather wrote {i - 20}" for i in range(80)}
+
+
 def test_boilerplate_lines(spark, documents):
     menu, body = "Home | About", "one text that is copied often\nin two lines"
     texts = [f"{menu}\n\nstory {i}\n" for i in range(10)] + [f"story {i}" for i in range(10, 40)]

@@ -94,15 +94,18 @@ def find_entities(docs: DataFrame) -> DataFrame:
 
 
 def _subjects(x: Column) -> Column:
-    """What a word can give away about an entity: its value."""
-    return F.array(F.xxhash64(x["kind"], F.lower(F.regexp_replace(x["value"], "[ ().-]", ""))))
+    """What a word can give away of an entity: its value, its kind and its mail domain."""
+    value = F.lower(F.regexp_replace(x["value"], "[ ().-]", ""))
+    domain = F.when(x["value"].contains("@"), F.lower(F.substring_index(x["value"], "@", -1)))
+    return F.array(F.xxhash64(x["kind"], value), F.xxhash64(x["kind"]), F.xxhash64(x["kind"], domain))
 
 
 def revealing_terms(entities: DataFrame) -> DataFrame:
     """(term, disclosure): words that give an entity away, by their hash.
 
     Only entities and words that stand together in LEAST_TEXTS different texts
-    are judged: fewer say nothing about how they go together.
+    are judged, and in more than rare words do by chance with a common kind:
+    fewer say nothing about how they go together.
     """
     near = entities.where(F.size("found") > 0).select("page", "terms", F.explode(F.array_distinct(
         F.flatten(F.transform("found", _subjects)))).alias("entity"))
@@ -116,7 +119,11 @@ def revealing_terms(entities: DataFrame) -> DataFrame:
     counts = entities.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("documents"))
     mutual = F.log(F.col("both") * total / (F.col("documents") * F.col("of_entity")))
     disclosure = mutual / F.log(F.lit(total) / F.col("of_entity"))
-    return (together.join(counts, "term").groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+    expected = F.col("documents") * F.col("of_entity") / total
+    # Chernoff's bound: the chance of so many texts is at most exp(-surprise).
+    surprise = F.col("texts") * F.log(F.col("texts") / expected) - F.col("texts") + expected
+    return (together.join(counts, "term").where((F.col("texts") > expected) & (surprise > F.log(F.lit(total))))
+            .groupBy("term").agg(F.max(disclosure).alias("disclosure"))
             .where(F.col("disclosure") >= GENERALIZE_FROM))
 
 
