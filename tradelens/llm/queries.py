@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm import (decontamination, hamming_search, language_id, line_dedup, near_dedup, packing,
-                           quality, sanitize, token_count, token_store, tokens)
+                           quality, quality_rules, sanitize, token_alignment, token_count, token_store, tokens)
 from tradelens.llm.storage import new_folder
 from tradelens.sources.tables import table_path
 
@@ -94,3 +94,14 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.score_quality(read(spark, tables_dir, "documents"),
                                  labels.withColumnRenamed("quality", "label")).select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", "predicted")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every text."""
+    found = token_alignment.align_tokens(read(spark, tables_dir, "documents"), os.environ["TOKENIZER_DIR"])
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every text passes the quality rules, with the counts behind them."""
+    return quality_rules.judge(read(spark, tables_dir, "documents"), os.environ["TOKENIZER_DIR"])
