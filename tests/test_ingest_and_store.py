@@ -283,3 +283,35 @@ def test_a_stopped_load_is_loaded_once_by_the_next(spark, scratch_dir, monkeypat
     monkeypatch.setattr(snapshots, "publish", publish)
     store.ingest_trade_csv(lines, trade, quarantine, "load-2")
     assert store.read_loaded_trade(spark, trade).count() == accepted_rows(parse_trade_lines(lines)).count()
+
+
+def test_readers_of_the_newest_snapshot_ask_about_no_other(spark, scratch_dir, monkeypatch):
+    root = f"{scratch_dir}/results"
+    for n in range(6):
+        snapshots.publish(spark.range(n), root, f"{n:03d}")
+    asked, exists = [], snapshots._exists
+    monkeypatch.setattr(snapshots, "_exists", lambda session, path: asked.append(path) or exists(session, path))
+    assert snapshots.read_latest(spark, root, "id long").count() == 5
+    assert len(asked) == 1
+    assert snapshots.latest_path(spark, root, before="003").split("=")[-1].startswith("002.") and len(asked) == 2
+    assert snapshots.is_committed(spark, root, "001") and len(asked) == 3
+
+
+def test_parts_are_looked_for_until_all_are_found(spark, scratch_dir, monkeypatch):
+    root, rows = f"{scratch_dir}/parts", "value int, key int"
+    for n in range(5):
+        snapshots.publish_partitions(spark.createDataFrame([(n, n % 2)], rows), root, "key", None, f"{n:03d}")
+    listed, children = [], snapshots._children
+    monkeypatch.setattr(snapshots, "_children", lambda session, path: listed.append(path) or children(session, path))
+    found = snapshots.read_partitioned(spark, root, rows, "key", [0, 1]).collect()
+    assert sorted(tuple(r) for r in found) == [(3, 1), (4, 0)]
+    assert len(listed) == 3  # the table and its two newest snapshots
+
+
+def test_lines_are_not_shuffled_to_get_their_headers(spark, scratch_dir):
+    lines = tables.read_csv_lines(spark, tables.table_path(tables_dir("sf0.01"), "trade_csv_lines"))
+    headers = store.stored_headers(lines, scratch_dir)
+    parsed = parse_trade_lines(lines, headers)
+    plan = parsed._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert parsed.exceptAll(parse_trade_lines(lines)).isEmpty() and parsed.count() == parse_trade_lines(lines).count()

@@ -16,11 +16,23 @@ from pyspark.sql import functions as F
 from tradelens import schema
 from tradelens.sources import snapshots
 from tradelens.sources.csv_lines import (
-    accepted_rows, parse_trade_lines, read_delivered_lines, rejected_rows)
+    accepted_rows, header_lines, parse_trade_lines, read_delivered_lines, rejected_rows, with_header_names)
 
 STORE_COLUMNS = schema.TRADE_FLOWS.fieldNames()
 
 
+def stored_headers(lines: DataFrame, root: str) -> DataFrame:
+    """The headers of all delivered files, stored below ``root`` first.
+
+    There is one per file, so a stored table of them is small and known to be:
+    Spark then sends it to the lines instead of shuffling all lines by file.
+    """
+    path = f"{root.rstrip('/')}/_headers/{snapshots.new_snapshot_id()}"
+    headers = header_lines(lines)
+    headers.write.parquet(path)
+    return with_header_names(lines.sparkSession.read.schema(headers.schema).parquet(path))
+
+
 def ingest_trade_csv(lines: DataFrame, trade_root: str, quarantine_root: str,
                      load_id: str) -> tuple[DataFrame, DataFrame]:
     """Parse delivered CSV lines; append accepted rows and the quarantine.
@@ -37,12 +49,12 @@ def ingest_trade_csv(lines: DataFrame, trade_root: str, quarantine_root: str,
     """
     spark = lines.sparkSession
     manifest_root = f"{trade_root.rstrip('/')}/_files"
-    earlier = [sid for sid in snapshots.committed_snapshots(spark, manifest_root) if sid != load_id]
+    earlier = snapshots.committed_paths(spark, manifest_root)
+    earlier.pop(load_id, None)
     if earlier:
-        done = spark.read.schema("file_name string").parquet(
-            *[snapshots.snapshot_path(spark, manifest_root, sid) for sid in earlier])
+        done = spark.read.schema("file_name string").parquet(*earlier.values())
         lines = lines.join(done, "file_name", "left_anti")
-    classified = parse_trade_lines(lines).persist()
+    classified = parse_trade_lines(lines, stored_headers(lines, trade_root)).persist()
     try:
         snapshots.publish(accepted_rows(classified), trade_root, load_id)
         snapshots.publish(rejected_rows(classified), quarantine_root, load_id)
@@ -61,8 +73,8 @@ def read_loaded_trade(spark: SparkSession, trade_root: str) -> DataFrame:
     A load counts once its manifest is committed. Rows of a load that stopped
     before are left out: the next load takes its files again.
     """
-    loads = [snapshots.snapshot_path(spark, trade_root, sid)
-             for sid in snapshots.committed_snapshots(spark, f"{trade_root.rstrip('/')}/_files")]
+    written = snapshots.committed_paths(spark, trade_root)
+    loads = [written[sid] for sid in snapshots.committed_snapshots(spark, f"{trade_root.rstrip('/')}/_files")]
     if not loads:
         return spark.createDataFrame([], schema.PARSED_TRADE_LINE)
     return spark.read.schema(schema.PARSED_TRADE_LINE).parquet(*loads)
@@ -105,7 +117,7 @@ def load_trade_release(lines: DataFrame, store_root: str, year: int,
     """
     spark = lines.sparkSession
     sid = load_id or snapshots.new_snapshot_id()
-    classified = parse_trade_lines(lines).persist()
+    classified = parse_trade_lines(lines, stored_headers(lines, store_root)).persist()
     try:
         if quarantine_root:
             snapshots.publish(rejected_rows(classified), quarantine_root, sid)

@@ -79,26 +79,29 @@ def with_header_names(df: DataFrame) -> DataFrame:
                             for c in CSV_FIELDS])
 
 
+def header_lines(lines: DataFrame) -> DataFrame:
+    """``file_name, header_line``: each file's cleaned line 1."""
+    return lines.where(F.col("line_no") == 1).select("file_name", clean_line(F.col("line")).alias("header_line"))
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """``file_name, header_line, names``: each file's cleaned line 1 and its field names.
 
     Parsing the header here, on one row per file, spares every data line a
     second split.
     """
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_name", clean_line(F.col("line")).alias("header_line"))
-    return with_header_names(headers)
+    return with_header_names(header_lines(lines))
 
 
-def attach_headers(lines: DataFrame) -> DataFrame:
+def attach_headers(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Lines after the first, each with its file's cleaned header and names (NULL if missing).
 
-    The header table holds one row per file; adaptive execution broadcasts
-    it when small and otherwise shuffles both sides by file name, splitting
-    a very large file's partition if it is skewed.
+    ``headers`` may be passed as a stored table (see :func:`file_headers` for
+    its columns). Spark knows its size and broadcasts it if it is small; headers
+    computed on the way are shuffled together with all lines.
     """
     data = lines.where(F.col("line_no") != 1)
-    return data.join(file_headers(lines), "file_name", "left")
+    return data.join(file_headers(lines) if headers is None else headers, "file_name", "left")
 
 
 def classify_lines(with_header: DataFrame) -> DataFrame:
@@ -185,13 +188,15 @@ def read_delivered_lines(spark, path: str, landing: str, named_by_folder: bool =
              F.monotonically_increasing_id().alias("place"), "line").write.parquet(landing))
     landed = spark.read.parquet(landing)
     earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = landed.groupBy("path", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
-    splits = splits.select("path", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1
+    counts = landed.groupBy("path", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    # Stored, so that Spark knows how few there are and doesn't shuffle the lines to join them.
+    counts.write.parquet(f"{landing}-splits")
+    splits = spark.read.schema(counts.schema).parquet(f"{landing}-splits").select("path", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1
                                              - F.col("first")).alias("shift"))
     return landed.join(splits, ["path", "split"]).select(
         "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line")
 
 
-def parse_trade_lines(lines: DataFrame) -> DataFrame:
+def parse_trade_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Classify every line of a table of delivered CSV lines (see :func:`classify_lines`)."""
-    return classify_lines(attach_headers(lines))
+    return classify_lines(attach_headers(lines, headers))

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,31 +74,48 @@ def _attempt_path(root: str, snapshot_id: str) -> str:
     return f"{root.rstrip('/')}/{SNAPSHOT_PREFIX}{snapshot_id}.{uuid.uuid4().hex[:8]}"
 
 
-def _committed_paths(spark: SparkSession, root: str, snapshot_id: str | None = None) -> dict[str, str]:
-    """The folder of each committed snapshot, or of one, by id and oldest first."""
-    found: dict[str, str] = {}
+def _committed(spark: SparkSession, root: str, snapshot_id: str | None = None,
+               before: str | None = None) -> Iterator[tuple[str, str]]:
+    """Id and folder of each committed snapshot, or of one, newest first.
+
+    The root is listed once. Whether a snapshot is committed is asked only when
+    the caller gets to it, so one who stops at the newest asks about no other.
+    """
+    attempts: dict[str, list[str]] = {}
     for name in _children(spark, root):
-        if not name.startswith(SNAPSHOT_PREFIX):
-            continue
-        sid = name[len(SNAPSHOT_PREFIX):].rpartition(".")[0]
-        path = f"{root.rstrip('/')}/{name}"
-        if sid not in found and snapshot_id in (None, sid) and _exists(spark, f"{path}/_SUCCESS"):
-            found[sid] = path
-    return dict(sorted(found.items()))
+        if name.startswith(SNAPSHOT_PREFIX):
+            attempts.setdefault(name[len(SNAPSHOT_PREFIX):].rpartition(".")[0], []).append(name)
+    wanted = sorted(attempts, reverse=True) if snapshot_id is None else [snapshot_id]
+    for sid in wanted if before is None else (sid for sid in wanted if sid < before):
+        for name in attempts.get(sid, []):
+            path = f"{root.rstrip('/')}/{name}"
+            if _exists(spark, f"{path}/_SUCCESS"):
+                yield sid, path
+                break
+
+
+def committed_paths(spark: SparkSession, root: str) -> dict[str, str]:
+    """The folder of every committed snapshot of ``root`` by its id, oldest first."""
+    return dict(reversed(list(_committed(spark, root))))
+
+
+def latest_path(spark: SparkSession, root: str, before: str | None = None) -> str | None:
+    """The folder of the newest committed snapshot, if any, or of the newest with an id below ``before``."""
+    return next((path for sid, path in _committed(spark, root, before=before)), None)
 
 
 def snapshot_path(spark: SparkSession, root: str, snapshot_id: str) -> str:
     """The folder of a committed snapshot."""
-    return _committed_paths(spark, root, snapshot_id)[snapshot_id]
+    return dict(_committed(spark, root, snapshot_id))[snapshot_id]
 
 
 def is_committed(spark: SparkSession, root: str, snapshot_id: str) -> bool:
-    return bool(_committed_paths(spark, root, snapshot_id))
+    return any(_committed(spark, root, snapshot_id))
 
 
 def committed_snapshots(spark: SparkSession, root: str) -> list[str]:
     """Ids of the committed snapshots of ``root``, oldest first."""
-    return list(_committed_paths(spark, root))
+    return list(committed_paths(spark, root))
 
 
 def publish(df: DataFrame, root: str, snapshot_id: str | None = None,
@@ -123,8 +141,8 @@ def publish(df: DataFrame, root: str, snapshot_id: str | None = None,
 
 def read_latest(spark: SparkSession, root: str, struct) -> DataFrame | None:
     """The newest committed snapshot of ``root``, or None when there is none."""
-    paths = list(_committed_paths(spark, root).values())
-    return spark.read.schema(struct).parquet(paths[-1]) if paths else None
+    path = latest_path(spark, root)
+    return spark.read.schema(struct).parquet(path) if path else None
 
 
 def publish_partitions(df: DataFrame, root: str, column: str, values: list | None,
@@ -174,14 +192,23 @@ def publish_years(df: DataFrame, root: str, years: list[int] | None,
                               snapshot_id, cluster_by)
 
 
-def current_partition_paths(spark: SparkSession, root: str, column: str) -> dict[str, str]:
-    """For each value of ``column``, the folder of the newest committed snapshot holding it."""
+def current_partition_paths(spark: SparkSession, root: str, column: str,
+                            values: list | None = None) -> dict[str, str]:
+    """For each value of ``column``, the folder of the newest committed snapshot holding it.
+
+    With ``values``, only these are looked for, and older snapshots are left
+    alone once all are found.
+    """
     prefix = f"part_{column}="
+    wanted = None if values is None else {str(v) for v in values}
     newest: dict[str, str] = {}
-    for path in _committed_paths(spark, root).values():
+    for _, path in _committed(spark, root) if wanted != set() else ():
         for name in _children(spark, path):
-            if name.startswith(prefix):
-                newest[name[len(prefix):]] = f"{path}/{name}"
+            value = name[len(prefix):]
+            if name.startswith(prefix) and value not in newest and (wanted is None or value in wanted):
+                newest[value] = f"{path}/{name}"
+        if wanted is not None and len(newest) == len(wanted):
+            break
     return dict(sorted(newest.items()))
 
 
@@ -193,10 +220,7 @@ def current_year_paths(spark: SparkSession, root: str) -> dict[int, str]:
 def read_partitioned(spark: SparkSession, root: str, struct, column: str,
                      values: list | None = None) -> DataFrame:
     """Current contents of a partitioned snapshot table, optionally of some values only."""
-    paths = current_partition_paths(spark, root, column)
-    if values is not None:
-        wanted = {str(v) for v in values}
-        paths = {k: v for k, v in paths.items() if k in wanted}
+    paths = current_partition_paths(spark, root, column, values)
     if not paths:
         return spark.createDataFrame([], struct)
     return spark.read.schema(struct).parquet(*paths.values())

@@ -99,18 +99,15 @@ def read_bucketed(spark: SparkSession, root: str, struct) -> DataFrame:
 
 
 def previous_snapshot(spark: SparkSession, root: str, struct, before: str) -> DataFrame | None:
-    ids = [i for i in snapshots.committed_snapshots(spark, root) if i < before]
-    if not ids:
-        return None
-    return spark.read.schema(struct).parquet(snapshots.snapshot_path(spark, root, ids[-1]))
+    """The newest committed snapshot with an id below ``before``, or None."""
+    path = snapshots.latest_path(spark, root, before)
+    return spark.read.schema(struct).parquet(path) if path else None
 
 
 def read_appended(spark: SparkSession, root: str, struct) -> DataFrame:
     """All committed batch snapshots of an append-only table."""
-    ids = snapshots.committed_snapshots(spark, root)
-    if not ids:
-        return spark.createDataFrame([], struct)
-    return spark.read.schema(struct).parquet(*[snapshots.snapshot_path(spark, root, i) for i in ids])
+    paths = snapshots.committed_paths(spark, root).values()
+    return spark.read.schema(struct).parquet(*paths) if paths else spark.createDataFrame([], struct)
 
 
 def read_current(spark: SparkSession, root: str, struct) -> DataFrame:
