@@ -7,10 +7,10 @@ works on ``M``'s non-zero entries, a set bounded by countries x product codes
 whatever the volume of flows.
 
 * Degrees, proximity, density and outlook are joins and aggregates over ``M``.
-* ECI, PCI and fitness are global spectral / fixed-point computations on the
-  whole matrix. They run as one pandas task over ``M``'s non-zero entries
-  (at most a few hundred countries times a few thousand codes, a few MB),
-  which keeps the operators lazy and nothing passes through the driver.
+* ECI and PCI come from repeated matrix products, which are joins and sums as
+  well (see :mod:`tradelens.operators.spectral`).
+* Fitness and the backbone run as one pandas task over ``M``'s non-zero entries
+  (at most a few hundred countries times a few thousand codes, a few MB).
 """
 
 from __future__ import annotations
@@ -26,14 +26,12 @@ from pyspark.sql import types as T
 
 from tradelens.operators.common import DEFAULT_YEAR, materialize
 from tradelens.operators.specialization import exporter_product_rca, rca_by_year
+from tradelens.operators.spectral import country_loadings, standardised
 
 # Python workers run functions of this module; ship it with them by value so
 # executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Two eigenvalues closer than this (relative to the largest) are taken as equal.
-EIGEN_TOLERANCE = 1e-9
-
 SPECTRAL_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
     T.StructField("entity", T.StringType()),
@@ -87,85 +85,6 @@ def _matrix(pdf: pd.DataFrame):
     return countries, products, m
 
 
-def _standardise(v: np.ndarray) -> np.ndarray:
-    sd = v.std()
-    return (v - v.mean()) / sd if sd > 0 else np.full_like(v, np.nan)
-
-
-def _is_simple(values: np.ndarray, index: int, size: int) -> bool:
-    """Whether eigenvalue ``index`` (descending) of an operator of ``size`` is simple."""
-    full = np.zeros(size)
-    full[:min(size, len(values))] = values[:size]
-    if index >= size:
-        return False
-    scale = max(abs(full[0]), 1.0)
-    target = full[index]
-    others = np.delete(full, index)
-    return bool(np.all(np.abs(others - target) > EIGEN_TOLERANCE * scale))
-
-
-def _oriented(v: np.ndarray, degree: np.ndarray, positive: bool) -> np.ndarray:
-    c = np.corrcoef(v, degree)[0, 1] if v.std() > 0 and degree.std() > 0 else 0.0
-    if (positive and c < 0) or (not positive and c > 0):
-        return -v
-    return v
-
-
-def spectral_indices(pdf: pd.DataFrame) -> pd.DataFrame:
-    """ECI of every participating country and PCI of every participating product.
-
-    With ``N = D_c^-1/2 M D_p^-1/2``, the country matrix ``A = D_c^-1 M D_p^-1 M^T``
-    is similar to ``N N^T`` and the product matrix ``B`` to ``N^T N``, so one
-    SVD of ``N`` gives both spectra: eigenvalues ``s^2`` and eigenvectors
-    ``D_c^-1/2 U`` and ``D_p^-1/2 V``.
-    """
-    countries, products, m = _matrix(pdf)
-    k_c = m.sum(axis=1)
-    k_p = m.sum(axis=0)
-    n = m / np.sqrt(k_c)[:, None] / np.sqrt(k_p)[None, :]
-    u, s, vt = np.linalg.svd(n, full_matrices=False)
-    eig = s ** 2
-    nc, npr = len(countries), len(products)
-    eci = np.full(nc, np.nan)
-    pci = np.full(npr, np.nan)
-    if len(eig) >= 2 and _is_simple(eig, 1, nc):
-        eci = _oriented(_standardise(u[:, 1] / np.sqrt(k_c)), k_c, positive=True)
-    if len(eig) >= 2 and _is_simple(eig, 1, npr):
-        pci = _oriented(_standardise(vt[1, :] / np.sqrt(k_p)), k_p, positive=False)
-    return pd.concat([
-        pd.DataFrame({"kind": "country", "entity": countries, "degree": k_c.astype("int64"),
-                      "value": eci}),
-        pd.DataFrame({"kind": "product", "entity": products, "degree": k_p.astype("int64"),
-                      "value": pci}),
-    ], ignore_index=True)
-
-
-def outlook_values(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Complexity outlook of every participating country, from the matrix in one task.
-
-    Proximity ``phi = M^T M / max(k_p, k_q)`` (zero diagonal), density
-    ``M phi / colsum(phi)`` and ``coi = sum over p with M = 0 of density * pci``
-    are three matrix products on the same matrix the PCI is taken from; the
-    result has one value per country. Densities with a zero denominator are
-    left out, and every value is NULL when the PCI is.
-    """
-    countries, products, m = _matrix(pdf)
-    idx = spectral_indices(pdf)
-    pci = idx[idx["kind"] == "product"].set_index("entity").loc[products, "value"].to_numpy()
-    k_p = m.sum(axis=0)
-    phi = (m.T @ m) / np.maximum.outer(k_p, k_p)
-    np.fill_diagonal(phi, 0.0)
-    den = phi.sum(axis=0)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        density = (m @ phi) / np.where(den > 0, den, np.nan)[None, :]
-    keep = (m == 0) & ~np.isnan(density)
-    coi = np.where(keep, density * pci[None, :], 0.0).sum(axis=1)
-    if np.isnan(pci).any():
-        coi = np.full(len(countries), np.nan)
-    return pd.DataFrame({"kind": "country", "entity": countries,
-                         "degree": m.sum(axis=1).astype("int64"), "value": coi})
-
-
 def _fitness(iterations: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         countries, products, m = _matrix(pdf)
@@ -192,9 +111,27 @@ def _whole_matrix_task(pairs: DataFrame, fn) -> DataFrame:
         lambda pdf: fn(pdf[["country", "product_code"]]), SPECTRAL_SCHEMA)
 
 
+def _indices(pairs: DataFrame) -> DataFrame:
+    """``year, kind, entity, degree, value``: ECI per country and PCI per product.
+
+    A product's PCI is the mean loading of the countries that export it with
+    advantage, which makes it the second eigenvector of the product matrix.
+    """
+    pairs = materialize(pairs)
+    countries = materialize(country_loadings(pairs))
+    products = (pairs.join(countries.select("year", "country", "x"), ["year", "country"])
+                .groupBy("year", "product_code").agg(F.count(F.lit(1)).alias("k"), F.avg("x").alias("x")))
+    parts = [standardised(loadings, sign).select(
+        "year", F.lit(kind).alias("kind"), F.col(entity).alias("entity"), F.col("k").alias("degree"),
+        F.col("x").alias("value"))
+        for loadings, sign, kind, entity in ((countries, 1, "country", "country"),
+                                             (products, -1, "product", "product_code"))]
+    return parts[0].unionByName(parts[1])
+
+
 def complexity_indices(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """``kind, entity, degree, value``: ECI per country and PCI per product."""
-    return _whole_matrix_task(advantage_pairs(trade, year), spectral_indices)
+    return _indices(advantage_pairs(trade, year).withColumn("year", F.lit(year))).drop("year")
 
 
 def economic_complexity_index(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -290,16 +227,21 @@ def product_density(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     return _density_from_pairs(materialize(advantage_pairs(trade, year)))
 
 
+def density_beside_complexity(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """:func:`product_density` with each product's ``pci``, from one pass over the flows."""
+    pairs = materialize(advantage_pairs(trade, year))
+    pci = _indices(pairs.withColumn("year", F.lit(year))).where("kind = 'product'").select(
+        F.col("entity").alias("product_code"), F.col("value").alias("pci"))
+    return _density_from_pairs(pairs).join(pci, "product_code")
+
+
 def complexity_outlook(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Sum of density x PCI over the products a country does not yet export with advantage.
 
-    Computed in the same single task as the PCI (see :func:`outlook_values`):
-    the answer is one number per country, and its inputs are the bounded
-    specialisation matrix, so shipping the density grid through Spark joins
-    would only add work.
+    NULL for every country when the PCI is not defined.
     """
-    out = _whole_matrix_task(advantage_pairs(trade, year), outlook_values)
-    return out.select(F.col("entity").alias("country"), F.col("value").alias("coi"))
+    gain = F.when(F.col("exported"), 0.0).otherwise(F.coalesce("density", F.lit(0.0))) * F.col("pci")
+    return density_beside_complexity(trade, year).groupBy("country").agg(F.sum(gain).alias("coi"))
 
 
 BACKBONE_SCHEMA = T.StructType([
@@ -349,12 +291,12 @@ def product_space_backbone(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFr
     A global graph computation on the specialisation matrix, run in the same
     single matrix task as the complexity indices (see :func:`backbone_edges`).
     """
-    pairs = advantage_pairs(trade, year)
-    return pairs.groupBy(F.lit(0).alias("matrix")).applyInPandas(
-        lambda pdf: backbone_edges(pdf[["country", "product_code"]]), BACKBONE_SCHEMA)
+    return _backbone_from_pairs(advantage_pairs(trade, year))
 
 
-YEARLY_SCHEMA = T.StructType([T.StructField("year", T.IntegerType())] + list(SPECTRAL_SCHEMA.fields))
+def _backbone_from_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(F.lit(0).alias("matrix")).applyInPandas(
+        lambda pdf: backbone_edges(pdf[["country", "product_code"]]), BACKBONE_SCHEMA)
 
 
 def product_space_links(trade: DataFrame, year: int = DEFAULT_YEAR, threshold: float = 0.55) -> DataFrame:
@@ -362,8 +304,9 @@ def product_space_links(trade: DataFrame, year: int = DEFAULT_YEAR, threshold: f
 
     All pairs closer than ``threshold`` and the backbone that connects the rest.
     """
-    backbone = product_space_backbone(trade, year).select("product_a", "product_b", F.lit(True).alias("backbone"))
-    links = product_proximity(trade, year).join(backbone, ["product_a", "product_b"], "left")
+    pairs = materialize(advantage_pairs(trade, year))
+    backbone = _backbone_from_pairs(pairs).select("product_a", "product_b", F.lit(True).alias("backbone"))
+    links = _proximity_from_pairs(pairs).join(backbone, ["product_a", "product_b"], "left")
     return (links.withColumn("backbone", F.coalesce("backbone", F.lit(False)))
             .where(F.col("backbone") | (F.col("proximity") > threshold))
             .select("product_a", "product_b", "proximity", "backbone"))
@@ -374,16 +317,8 @@ def complexity_by_year(trade: DataFrame) -> DataFrame:
 
     Rows ``year, kind, entity, degree, value``: kind ``country`` carries the
     diversity and ECI, kind ``product`` the ubiquity and PCI, each exactly
-    as for a single year. The specialisation matrix of each year comes from
-    :func:`rca_by_year`; each year's matrix is one pandas task, so the years
-    run in parallel.
+    as for a single year. The specialisation matrices come from
+    :func:`rca_by_year`, and all years share every step.
     """
-    pairs = (rca_by_year(trade).where(F.col("rca") >= 1)
-             .select("year", F.col("exporter").alias("country"), "product_code"))
-
-    def one_year(key, pdf):
-        out = spectral_indices(pdf[["country", "product_code"]])
-        out.insert(0, "year", int(key[0]))
-        return out
-
-    return pairs.groupBy("year").applyInPandas(one_year, YEARLY_SCHEMA)
+    return _indices(rca_by_year(trade).where(F.col("rca") >= 1)
+                    .select("year", F.col("exporter").alias("country"), "product_code"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.operators.common import DEFAULT_YEAR, materialize
-from tradelens.operators.complexity import advantage_pairs, economic_complexity_index, product_complexity_index, product_density
+from tradelens.operators.complexity import (
+    advantage_pairs, density_beside_complexity, economic_complexity_index, product_density)
 from tradelens.operators.specialization import income_of_year
 
 
@@ -40,8 +41,7 @@ def diversification_targets(trade: DataFrame, k: int = 10, year: int = DEFAULT_Y
     (rounded to 6 places) and a PCI above the mean of the country's own
     products. Densest first, ties by code.
     """
-    pci = product_complexity_index(trade, year).select("product_code", "pci")
-    near = materialize(product_density(trade, year).join(pci, "product_code"))
+    near = materialize(density_beside_complexity(trade, year))
     own = near.where("exported").groupBy("country").agg(F.avg("pci").alias("own_pci"))
     order = Window.partitionBy("country").orderBy(F.desc("density"), F.asc("product_code"))
     return (near.where("NOT exported").withColumn("density", F.round("density", 6)).join(own, "country")

@@ -49,3 +49,26 @@ def trade_total_vintages(flows: DataFrame, revisions: DataFrame) -> DataFrame:
     return known.where("flows > 0").select(
         F.explode(F.sequence("at", "last")).alias("known_by"), F.col("exporter_name").alias("exporter"), "year",
         F.when(F.col("valued") > 0, F.col("total")).alias("total"), "flows")
+
+
+def revision_effects(flows: DataFrame, revisions: DataFrame) -> DataFrame:
+    """What every correction changed: the flow's value before and after it, and the difference.
+
+    One row per revision with ``revision_id, year, exporter, importer,
+    product_code, revised_at, value_before, value_after, effect``. Corrections
+    of a flow follow each other by the time they were made, whenever they
+    arrived. The first one changes what was delivered. A deleted flow has no
+    value and counts as 0 in ``effect``.
+    """
+    value = F.when(F.lower(F.trim("action")) == "upsert", F.col("value"))
+    order = Window.partitionBy(*FLOW_KEY).orderBy("revised_at", "revision_id")
+    followed = revisions.select("revision_id", *FLOW_KEY, "revised_at", value.alias("value_after")).select(
+        "*", F.row_number().over(order).alias("place"), F.lag("value_after").over(order).alias("preceding"))
+    # Only delivered flows that were ever revised are summed.
+    delivered = (flows.join(revisions.select(*FLOW_KEY).distinct(), FLOW_KEY, "left_semi")
+                 .groupBy(*FLOW_KEY).agg(F.sum("value").alias("delivered")))
+    before = F.when(F.col("place") == 1, F.col("delivered")).otherwise(F.col("preceding"))
+    return followed.join(delivered, FLOW_KEY, "left").select(
+        "revision_id", "year", F.col("exporter_name").alias("exporter"), F.col("importer_name").alias("importer"),
+        F.col("sitc2_code").alias("product_code"), "revised_at", before.alias("value_before"), "value_after",
+        (F.coalesce("value_after", F.lit(0)) - F.coalesce(before, F.lit(0))).alias("effect"))

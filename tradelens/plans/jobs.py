@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tradelens import schema
 from tradelens.operators import (
-    approx, baskets, charts, complexity, countries, development, income, partners, quality,
-    similarity, specialization, totals, vintages)
+    approx, baskets, charts, complexity, countries, development, expectation, income, names, partners,
+    quality, similarity, specialization, totals, vintages)
 from tradelens.operators.common import CATCH_ALL_PRODUCT, DEFAULT_YEAR
 from tradelens.plans import refresh, store
 from tradelens.session import shared_dir
@@ -446,6 +446,22 @@ def trade_total_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
         _flows(spark, tables_dir), tables.read_revisions(spark, tables.table_path(tables_dir, "trade_revisions")))
 
 
+def revision_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vintages.revision_effects(
+        _flows(spark, tables_dir), tables.read_revisions(spark, tables.table_path(tables_dir, "trade_revisions")))
+
+
+def expected_trade(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    return expectation.expected_trade(_trade(spark, tables_dir), year)
+
+
+def income_name_suggestions(spark: SparkSession, tables_dir: str,
+                            most_difference: float = names.MOST_DIFFERENCE) -> DataFrame:
+    return names.income_name_suggestions(
+        _flows(spark, tables_dir), tables.read_daily_income(spark, tables.table_path(tables_dir, "daily_income")),
+        most_difference)
+
+
 def export_growth_margins(spark: SparkSession, tables_dir: str, year_before: int = DEFAULT_YEAR - 1,
                           year: int = DEFAULT_YEAR) -> DataFrame:
     return totals.export_growth_margins(_trade(spark, tables_dir), year_before, year)
