@@ -60,46 +60,59 @@ def unpack_ranks(control: bytes, data: bytes, n: np.ndarray) -> np.ndarray:
     return ranks
 
 
-def ids_by_frequency(tokens: DataFrame, vocabulary: int) -> np.ndarray:
-    """Token ids in ``tokens.ids``, most frequent first; ids that never occur come last."""
+def _narrow(vocabulary: int) -> str:
+    """The smallest of the two- and four-byte integers that hold all ids."""
+    return "<u2" if vocabulary <= 1 << 16 else "<u4"
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(vocabulary, np.int64)
-        for batch in slices(batches, "ids"):
-            ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4")
-            total += np.bincount(ids, minlength=vocabulary)
-        ids = np.flatnonzero(total)
-        yield pa.record_batch({"id": pa.array(ids), "n": pa.array(total[ids])})
-
-    rows = (tokens.select("ids").mapInArrow(count, "id long, n long")
-            .groupBy("id").agg(F.sum("n").alias("n")).toPandas())
-    used = rows.sort_values(["n", "id"], ascending=[False, True])["id"].to_numpy(np.int64)
-    return np.concatenate([used, np.setdiff1d(np.arange(vocabulary), used)])
 
+def tokenized(docs: DataFrame, tokenizer: str, vocabulary: int, end_id: int = END_ID) -> DataFrame:
+    """(doc_id, ids, counts) of whole texts, each ended with ``end_id``; null counts as empty.
 
-def tokenized(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
-    """(doc_id, ids) of whole texts, each ended with ``end_id``; null counts as empty."""
+    The first row of every few megabytes of text has the counts of all ids in
+    them: pairs of an id and how often it occurs. The others have null.
+    """
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], "<u4").tobytes()
+        kind = _narrow(vocabulary)
+        end = np.array([end_id], kind).tobytes()
         for batch in slices(batches, "text"):
             ids, bounds = encoder(tokenizer).encode(batch.column("text"))
+            total = np.bincount(ids, minlength=vocabulary)
+            total[end_id] += batch.num_rows
+            used = np.flatnonzero(total)
+            ids = ids.astype(kind)
             each = [ids[a:b].tobytes() + end for a, b in zip(bounds, bounds[1:])]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(each, pa.binary())], names=["doc_id", "ids"])
+            counts = [np.stack([used, total[used]], axis=1).tobytes()] + [None] * (batch.num_rows - 1)
+            yield pa.record_batch([batch.column("doc_id"), pa.array(each, pa.binary()), pa.array(counts, pa.binary())],
+                                  names=["doc_id", "ids", "counts"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        tokenize, "doc_id long, ids binary, counts binary")
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tokenize, "doc_id long, ids binary")
 
+def ids_by_frequency(tokens: DataFrame, vocabulary: int) -> np.ndarray:
+    """Token ids in ``tokens.counts``, most frequent first; ids that never occur come last."""
 
-def in_order(coded: DataFrame, ids: DataFrame) -> DataFrame:
-    """``coded`` sorted by doc_id over as many partitions as shuffles have.
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(vocabulary, np.int64)
+        for batch in batches:
+            for counts in batch.column("counts").to_pylist():
+                ids, n = np.frombuffer(counts, np.int64).reshape(-1, 2).T
+                total[ids] += n
+        ids = np.flatnonzero(total)
+        yield pa.record_batch({"id": pa.array(ids), "n": pa.array(total[ids])})
 
-    The bounds come from the column of ids alone, so the rest isn't computed
-    twice to find them.
-    """
-    parts = int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = (tokens.where("counts IS NOT NULL").select("counts").mapInArrow(add_up, "id long, n long")
+            .groupBy("id").agg(F.sum("n").alias("n")).toPandas())
+    used = rows.sort_values(["n", "id"], ascending=[False, True])["id"].to_numpy(np.int64)
+    return np.concatenate([used, np.setdiff1d(np.arange(vocabulary), used)])
+
+
+def range_cuts(ids: DataFrame) -> np.ndarray:
+    """Values of doc_id that cut the rows into about as many even ranges as shuffles have partitions."""
+    parts = int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = ids.select(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [0.5], 10_000)).first()[0]
-    below = F.filter(F.array(*map(F.lit, sorted(set(cuts or [0])))), lambda cut: cut < F.col("doc_id"))
-    return coded.repartitionById(parts, F.size(below)).sortWithinPartitions("doc_id")
+    return np.unique(np.array(cuts or [0], np.int64))
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_ID) -> None:
@@ -108,18 +121,20 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_I
     A null or empty text is stored as its end id alone. Columns other than
     doc_id and text are not read; repeated rows are stored as often as they occur.
     """
-    tokens = stored(tokenized(docs, tokenizer, end_id), "token-ids", compression="zstd")
-    ids_of_rank = ids_by_frequency(tokens, max(encoder(tokenizer).vocabulary, end_id + 1))
-    rank_of = np.argsort(ids_of_rank).astype("<u4")
+    vocabulary = max(encoder(tokenizer).vocabulary, end_id + 1)
+    tokens = stored(tokenized(docs, tokenizer, vocabulary, end_id), "token-ids", compression="zstd")
+    ids_of_rank = ids_by_frequency(tokens, vocabulary)
+    rank_of, cuts, kind = np.argsort(ids_of_rank).astype("<u4"), range_cuts(tokens), np.dtype(_narrow(vocabulary))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "ids"):
-            ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4")
-            n = pc.binary_length(batch.column("ids")).to_numpy().astype(np.int64) // 4
+            ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind)
+            n = pc.binary_length(batch.column("ids")).to_numpy().astype(np.int64) // kind.itemsize
             control, data = pack_ranks(rank_of[ids], np.concatenate([[0], np.cumsum(n)]))
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "n_tokens": pa.array(n),
-                "control": pa.array(control, pa.binary()), "data": pa.array(data, pa.binary())})
+                "control": pa.array(control, pa.binary()), "data": pa.array(data, pa.binary()),
+                "range": pa.array(np.searchsorted(cuts, batch.column("doc_id").to_numpy()).astype(np.int32))})
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
@@ -130,8 +145,10 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_I
             yield (batch.append_column("part", pa.array(np.full(len(n), part, np.int32)))
                    .append_column("start", pa.array(ends - n)))
 
-    coded = tokens.mapInArrow(encode, "doc_id long, n_tokens long, control binary, data binary")
-    (in_order(coded, tokens).mapInArrow(number, coded.schema.add("part", "integer").add("start", "long"))
+    columns = "doc_id long, n_tokens long, control binary, data binary"
+    coded = tokens.select("doc_id", "ids").mapInArrow(encode, f"{columns}, range int")
+    (coded.repartitionById(len(cuts) + 1, "range").drop("range").sortWithinPartitions("doc_id")
+     .mapInArrow(number, f"{columns}, part int, start long")
      .write.option("compression", "none").parquet(f"{path}/tokens"))
     spark = docs.sparkSession
     spark.createDataFrame([(ids_of_rank.astype("<u4").tobytes(),)], "ids binary").write.parquet(f"{path}/ranks")

@@ -45,38 +45,45 @@ class TextEncoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
         self._as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._max_words = max_words
         self._known: dict[str, bytes] = {"": b""}
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        known, model = self._known, self._tokenizer.model
+        known = self._known
         if len(known) > self._max_words:
             known.clear()
             known[""] = b""
-        found = list(map(known.get, words))
-        new, other = [i for i, ids in enumerate(found) if ids is None], []
+        found, other = list(map(known.get, words)), []
+        new = [i for i, ids in enumerate(found) if ids is None]
         for i in new:
-            plain = _PLAIN.fullmatch(words[i])
+            word = words[i]
+            if word.isascii() and word.isalpha() and word.islower():
+                found[i] = known[word] = self._letters(word)
+                continue
+            plain = _PLAIN.fullmatch(word)
             if not plain:
                 other.append(i)
                 continue
             letters, marks = plain.groups()
             ids = known.get(letters)
             if ids is None:
-                symbols = letters if letters.isascii() else self._as_bytes(letters)[0][0]
-                ids = known[letters] = array("I", [t.id for t in model.tokenize(symbols)]).tobytes()
+                ids = known[letters] = self._letters(letters if letters.isascii() else self._as_bytes(letters)[0][0])
             if marks:
                 if marks not in known:
                     known[marks] = self._ids(marks)
-                ids = known[words[i]] = ids + known[marks]
+                ids = known[word] = ids + known[marks]
             found[i] = ids
         encodings = self._tokenizer.encode_batch_fast([words[i] for i in other], add_special_tokens=False)
         for i, encoding in zip(other, encodings):
             found[i] = known[words[i]] = array("I", encoding.ids).tobytes()
         return found
 
+    def _letters(self, symbols: str) -> bytes:
+        return array("I", [token.id for token in self._model.tokenize(symbols)]).tobytes()
+
     def _ids(self, word: str) -> bytes:
         return array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
