@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 import numpy as np
@@ -149,6 +150,28 @@ def test_boilerplate_on_few_pages_of_a_large_site(spark, documents):
     assert sum(saying in r.text for r in rows) == 5
 
 
+@pytest.mark.parametrize("pages", [100, 500, 5000])
+def test_boilerplate_equals_plain_counting(spark, documents, pages):
+    """Made-up pages whose lines stand on anything from one page to all of them."""
+    draw = random.Random(pages)
+    lines = {f"line {i}": draw.choice([1, 3, 5, 7, pages // 150, pages // 90, pages // 10]) for i in range(60)}
+    texts = [[f"page {i}", " "] for i in range(pages)]
+    for line, n in lines.items():
+        for i in draw.sample(range(pages), max(n, 1)):
+            texts[i].insert(draw.randint(0, len(texts[i])), line)
+    texts = ["\n".join(x) for x in texts]
+    texts += texts[:pages // 5] + ["word " * 20_000]  # repeated pages count once
+    docs = documents(texts).withColumn("drop", F.lit("clash")).withColumn("kept", F.lit(1)).withColumn("row", F.lit(2))
+    different = [set(x.split("\n")) for x in set(texts)]
+    on = {line: sum(line in x for x in different) for line in lines}
+    drop = {line for line, n in on.items() if n >= 5 and n > 0.01 * len(different)}
+    assert 0 < len(drop) < len(lines)
+    found = {r.doc_id: (r.text, r.dropped_lines) for r in line_dedup.drop_boilerplate(docs).collect()}
+    for i, text in enumerate(texts):
+        kept = [x for x in text.split("\n") if x not in drop]
+        assert found[i] == ("\n".join(kept), text.count("\n") + 1 - len(kept))
+
+
 def test_languages_of_held_out_documents(spark):
     docs = spark.read.parquet(f"{tables_dir('sf0.01')}/documents.parquet")
     models = language_id.fit(docs.where("doc_id % 4 <> 2"))

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tradelens.llm.storage import stored
 
-# Of the lines on over 0.4 per cent of a large site's pages nearly all open or close
-# the page; below 0.1 per cent most stand inside the text, as ordinary sentences do.
-MAX_RATIO = 0.002
+# Headers and footers stand on 1 to 5 per cent of a site's pages. Most lines that are
+# much rarer stand inside the text, as ordinary sentences do.
+MAX_RATIO = 0.01
+# Fewer pages say nothing about a ratio: on a site of 100 pages two would be 2 per cent.
 LEAST_PAGES = 5
 
 
@@ -55,13 +56,14 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", max_ratio: float = M
     """
     found = boilerplate(docs, site, max_ratio, least_pages)
     # Stored first, so that its real size decides how it is joined.
-    of_site = stored(found.groupBy(F.col("site").alias("_site")).agg(F.collect_set("line").alias("_drop")),
-                     "boilerplate")
-    lines = _lines(F.col("text"))
-    kept = F.filter(lines, lambda x: ~F.array_contains("_drop", F.xxhash64(x)))
-    return (docs.join(of_site, docs[site].eqNullSafe(of_site["_site"]), "left")
-            .withColumn("_kept", F.when(F.col("_drop").isNotNull(), kept))
-            .withColumn("dropped_lines", F.when(F.col("_kept").isNotNull(), F.size(lines) - F.size("_kept"))
-                        .otherwise(0))
-            .withColumn("text", F.coalesce(F.array_join("_kept", "\n"), "text"))
-            .drop("_site", "_drop", "_kept"))
+    of_site = stored(found.groupBy("site").agg(F.collect_set("line").alias("drop")), "boilerplate")
+    # The row is kept whole beside them, so its columns may have any names.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(site).alias("own_site"))
+    lines = _lines(F.col("row.text"))
+    kept = F.when(F.col("drop").isNotNull(), F.filter(lines, lambda x: ~F.array_contains("drop", F.xxhash64(x))))
+    cleaned = (rows.join(of_site, rows["own_site"].eqNullSafe(of_site["site"]), "left")
+               .select("row", kept.alias("kept"), F.size(lines).alias("lines")))
+    text = F.coalesce(F.array_join("kept", "\n"), F.col("row.text")).alias("text")
+    dropped = F.when(F.col("kept").isNotNull(), F.col("lines") - F.size("kept")).otherwise(0)
+    others = [text if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != "dropped_lines"]
+    return cleaned.select(*others, dropped.alias("dropped_lines"))
