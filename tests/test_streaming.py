@@ -140,3 +140,20 @@ def test_stream_job_reads_a_table_stored_as_a_folder(spark, scratch_dir):
     got = [tuple(r) for r in jobs.stream_partner_totals(spark, f"{scratch_dir}/tables").collect()]
     want = duckdb_on(folder).sql(sql_statements.render("stream_partner_totals", {})).fetchall()
     assert same_rows(got, want) is None
+
+
+def test_revision_lags_after_a_restart_with_late_rows_on_both_sides(spark, scratch_dir):
+    folder = tables_dir("odd")
+    flows = tables.read_trade_flows(spark, tables.table_path(folder, "trade_flows")).randomSplit([1.0, 1.0], seed=3)
+    revisions = tables.read_revisions(spark, tables.table_path(folder, "trade_revisions")).randomSplit([1.0, 1.0], seed=4)
+    out, ck = f"{scratch_dir}/lags", f"{scratch_dir}/ck"
+    for i in (0, 1, 1):  # the third run finds nothing new
+        if not os.path.exists(f"{scratch_dir}/flows/part{i}.parquet"):
+            land(flows[i], f"{scratch_dir}/flows", f"part{i}", i)
+            land(revisions[i], f"{scratch_dir}/revisions", f"part{i}", i)
+        run(streams.start_revision_lags(
+            streams.file_stream(spark, f"{scratch_dir}/flows", schema.TRADE_FLOWS),
+            streams.file_stream(spark, f"{scratch_dir}/revisions", schema.TRADE_REVISIONS), out, ck))
+    want = duckdb_on(folder).sql(sql_statements.render("stream_revision_lag", {})).fetchall()
+    got = [tuple(r) for r in streams.read_revision_lags(spark, out).collect()]
+    assert want and same_rows(got, want) is None

@@ -106,3 +106,28 @@ def conform_trade(flows: DataFrame, names: DataFrame, products: DataFrame) -> Da
     out = out.join(catalogue, "sitc2_code", "left").withColumn(
         "product_name", F.coalesce("_product", "product_name"))
     return out.select(flows.columns).distinct()
+
+
+def region_trade_report(flows: DataFrame, names: DataFrame, countries: DataFrame) -> DataFrame:
+    """Trade between world regions by year and sector, with all subtotals in the same table.
+
+    Columns ``year, exporter_region, importer_region, sector, total, flows``; a
+    subtotal has NULL in the columns it sums over. The region of a name is the
+    continent of its country in ``names`` (see :func:`country_name_map`), or
+    ``Other``. The sector is the first character of the product code, or ``none``.
+    """
+    region = names.join(countries.groupBy("country_id").agg(F.min("continent").alias("continent")), "country_id").select(
+        "name", "continent")
+    sector = F.substring("sitc2_code", 1, 1)
+    # Partners first: the names are then joined to countries^2 rows instead of all flows.
+    partners = flows.groupBy("year", "exporter_name", "importer_name", F.when(sector != "", sector).alias("sector")).agg(
+        F.sum("value").alias("total"), F.count(F.lit(1)).alias("flows"))
+    for side in ("exporter", "importer"):
+        partners = partners.join(region.select(F.col("name").alias(f"{side}_name"),
+                                               F.col("continent").alias(f"{side}_region")), f"{side}_name", "left")
+    columns = ["exporter_region", "importer_region", "sector"]
+    missing = {"exporter_region": "Other", "importer_region": "Other", "sector": "none"}
+    rows = partners.select("year", *columns, "total", "flows").fillna(missing)
+    chosen = [["year", *(c for i, c in enumerate(columns) if kept >> i & 1)] for kept in range(8)]
+    return rows.groupingSets([[F.col(c) for c in some] for some in chosen], "year", *columns).agg(
+        F.sum("total").alias("total"), F.sum("flows").alias("flows"))

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tradelens import schema
 from tradelens.operators import (
-    approx, baskets, charts, complexity, countries, development, expectation, income, names, partners,
-    quality, similarity, specialization, totals, vintages)
+    approx, baskets, charts, complexity, countries, dependence, development, expectation, income, names,
+    partners, quality, similarity, specialization, totals, vintages)
 from tradelens.operators.common import CATCH_ALL_PRODUCT, DEFAULT_YEAR
 from tradelens.plans import refresh, store
 from tradelens.session import shared_dir
@@ -446,6 +446,28 @@ def trade_total_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
         _flows(spark, tables_dir), tables.read_revisions(spark, tables.table_path(tables_dir, "trade_revisions")))
 
 
+def region_trade_report(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Trade between world regions with all subtotals, stored for reporting."""
+    report = countries.region_trade_report(
+        _flows(spark, tables_dir), country_name_map(spark, tables_dir, out_root),
+        tables.read_countries(spark, tables.table_path(tables_dir, "countries")))
+    return _stored_table(spark, report, "region_trade_report", out_root)
+
+
+def import_dependence(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    return dependence.import_dependence(_trade(spark, tables_dir), year)
+
+
+def supplier_importance(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR,
+                        damping: float = dependence.DAMPING) -> DataFrame:
+    return dependence.supplier_importance(_trade(spark, tables_dir), year, damping)
+
+
+def export_growth_sources(spark: SparkSession, tables_dir: str, year_before: int = DEFAULT_YEAR - 1,
+                          year: int = DEFAULT_YEAR) -> DataFrame:
+    return dependence.export_growth_sources(_trade(spark, tables_dir), year_before, year)
+
+
 def revision_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vintages.revision_effects(
         _flows(spark, tables_dir), tables.read_revisions(spark, tables.table_path(tables_dir, "trade_revisions")))
@@ -597,6 +619,17 @@ def stream_daily_revision_counts(spark: SparkSession, tables_dir: str, lateness:
     return streams.read_daily_revision_counts(spark, f"{root}/daily")
 
 
+def stream_revision_lag(spark: SparkSession, tables_dir: str, days: int = 365,
+                        out_root: str | None = None) -> DataFrame:
+    """Flows and revisions read as two streams, each pair within ``days`` appended to a table."""
+    root = out_root or run_root(spark, "stream_revision_lag")
+    _await(streams.start_revision_lags(
+        _table_stream(spark, tables_dir, "trade_flows", schema.TRADE_FLOWS),
+        _table_stream(spark, tables_dir, "trade_revisions", schema.TRADE_REVISIONS),
+        f"{root}/lags", f"{root}/checkpoint", days))
+    return streams.read_revision_lags(spark, f"{root}/lags")
+
+
 def stream_ingest_trade_lines(spark: SparkSession, tables_dir: str,
                               out_root: str | None = None) -> DataFrame:
     root = out_root or run_root(spark, "stream_ingest_trade_lines")

@@ -46,6 +46,17 @@ DAILY_REVISIONS = T.StructType([
     T.StructField("revisions", T.LongType()),
 ])
 
+REVISION_LAGS = T.StructType([
+    T.StructField("revision_id", T.LongType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("exporter", T.StringType()),
+    T.StructField("importer", T.StringType()),
+    T.StructField("product_code", T.StringType()),
+    T.StructField("reported_at", T.TimestampType()),
+    T.StructField("revised_at", T.TimestampType()),
+    T.StructField("lag_days", T.IntegerType()),
+])
+
 QUARANTINE = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.LongType()),
@@ -173,6 +184,43 @@ def read_daily_revision_counts(spark: SparkSession, table_root: str) -> DataFram
     return spark.read.schema(DAILY_REVISIONS).parquet(table_root)
 
 
+# --- published flows beside their corrections ------------------------------------
+
+DAY_MICROS = 86_400_000_000
+
+
+def revision_lags(flows: DataFrame, revisions: DataFrame, days: int = 365) -> DataFrame:
+    """Every published flow with each correction made within ``days`` of 24 hours after it.
+
+    Works on streams and on whole tables. Rows of both sides may arrive in any
+    order and however late, so a stream remembers all of them, by their keys
+    and times only.
+    """
+    published = flows.where("sitc2_code IS NOT NULL").select(*schema.FLOW_KEY, "reported_at")
+    corrected = revisions.select(*[F.col(c).alias(f"revised_{c}") for c in schema.FLOW_KEY], "revision_id", "revised_at")
+    same_flow = [F.col(c) == F.col(f"revised_{c}") for c in schema.FLOW_KEY]
+    lag = F.unix_micros("revised_at") - F.unix_micros("reported_at")
+    return published.join(corrected, [*same_flow, lag.between(0, days * DAY_MICROS)]).select(
+        "revision_id", "year", F.col("exporter_name").alias("exporter"), F.col("importer_name").alias("importer"),
+        F.col("sitc2_code").alias("product_code"), "reported_at", "revised_at",
+        F.floor(lag / DAY_MICROS).cast("int").alias("lag_days"))
+
+
+def start_revision_lags(flows: DataFrame, revisions: DataFrame, table_root: str, checkpoint: str,
+                        days: int = 365, available_now: bool = True) -> StreamingQuery:
+    """Append matches to the Parquet table at ``table_root`` as they are found.
+
+    The file sink's own log keeps a restart from repeating or losing a pair.
+    """
+    writer = (revision_lags(flows, revisions, days).writeStream.outputMode("append")
+              .format("parquet").option("path", table_root))
+    return _run(writer, checkpoint, available_now)
+
+
+def read_revision_lags(spark: SparkSession, table_root: str) -> DataFrame:
+    return spark.read.schema(REVISION_LAGS).parquet(table_root)
+
+
 # --- CSV lines landing in any order ------------------------------------------
 
 HEADERS = T.StructType([
