@@ -44,3 +44,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` over as many partitions as shuffles have, by ``keys``.
+
+    Adaptive execution puts a small table into one partition. That is wrong
+    before a join that makes a large table of it, as when a matrix is multiplied.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

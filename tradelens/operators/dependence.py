@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.operators.common import DEFAULT_YEAR, flows_of_year, materialize
+from tradelens.operators.common import DEFAULT_YEAR, flows_of_year, materialize, spread
 
 
 def import_dependence(trade: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -107,8 +107,9 @@ def supplier_importance(trade: DataFrame, year: int = DEFAULT_YEAR, damping: flo
         weights = summed.select("n", "weight")
         if not added or added < IMPORTANCE_PRECISION * total:
             break
+        first = matrix.select("supplier", F.col("buyer").alias("between"), F.col("share").alias("first"))
+        second = matrix.select(F.col("supplier").alias("between"), "buyer", "share")
         matrix = materialize(
-            matrix.select("supplier", F.col("buyer").alias("between"), F.col("share").alias("first"))
-            .join(matrix.select(F.col("supplier").alias("between"), "buyer", "share"), "between")
+            spread(first, "between").join(spread(second, "between"), "between")
             .groupBy("supplier", "buyer").agg(F.sum(F.col("first") * F.col("share")).alias("share")))
     return countries.join(weights, "n").select("country", (F.col("weight") / F.lit(total)).alias("importance"))

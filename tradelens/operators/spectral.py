@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.operators.common import materialize
+from tradelens.operators.common import materialize, spread
 
 # Eigenvalues closer than this are taken as equal.
 EIGEN_TOLERANCE = 1e-9
@@ -58,9 +58,11 @@ def _squared(matrix: DataFrame, trace: dict[int, float]) -> DataFrame:
     left = matrix.select("year", "a", F.col("b").alias("inner"), value.alias("x"))
     right = matrix.select("year", F.col("a").alias("b"), F.col("b").alias("inner"), value.alias("y"))
     # It is symmetric: one half is computed and mirrored.
-    half = (left.join(right, ["year", "inner"]).where("a <= b").groupBy("year", "a", "b")
+    half = (spread(left, "year", "inner").join(spread(right, "year", "inner"), ["year", "inner"]).where("a <= b").groupBy("year", "a", "b")
             .agg(F.sum(F.col("x") * F.col("y")).alias("value")))
-    return half.unionByName(half.where("a < b").select("year", F.col("b").alias("a"), F.col("a").alias("b"), "value"))
+    own = F.struct(F.col("a"), F.col("b"), F.col("value"))
+    mirrored = F.struct(F.col("b").alias("a"), F.col("a").alias("b"), F.col("value"))
+    return half.select("year", F.inline(F.when(F.col("a") < F.col("b"), F.array(own, mirrored)).otherwise(F.array(own))))
 
 
 def country_loadings(pairs: DataFrame) -> DataFrame:
