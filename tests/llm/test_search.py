@@ -101,22 +101,26 @@ def test_nearest_codes_equal_brute_force(spark):
     rows = spark.createDataFrame([(i * 3, c) for i, c in enumerate(signed)], "vec_id long, code long")
     rows = rows.union(rows.limit(5)).union(spark.createDataFrame([(None, 5)], rows.schema))
     queries = rows.where("vec_id % 2 = 0")
-    found = hamming_search.nearest_codes(rows, queries, k=7, code_block=50, query_block=20).collect()
     wanted = set()
     for q in range(0, len(codes), 2):
         near = sorted(((codes[q] ^ c).bit_count(), 3 * i) for i, c in enumerate(codes) if i != q)[:7]
         wanted |= {(3 * q, n + 1, i, d) for n, (d, i) in enumerate(near)}
-    assert {tuple(r) for r in found} == wanted and len(found) == len(wanted)
+    for segments in (None, 5):
+        clashing = rows.withColumn("query", F.lit("x")).withColumn("distance", F.lit(1))
+        found = hamming_search.nearest_codes(clashing, queries, k=7, segments=segments).collect()
+        assert {tuple(r) for r in found} == wanted and len(found) == len(wanted)
     assert hamming_search.nearest_codes(rows.limit(0), queries).collect() == []
     few = hamming_search.nearest_codes(rows.where("vec_id < 9"), rows.where("vec_id = 0")).collect()
     assert [(r["rank"], r.query_id) for r in few] == [(1, 0), (2, 0)]
 
 
 def test_sign_codes(spark):
-    vectors = [[1.0, -1.0, 0.0, float("nan"), 2.0], None, [], [0.5] * 64, [None, 3.0], [-0.0, float("inf")] + [1.0] * 70]
+    vectors = [[1.0, -1.0, 0.0, float("nan"), 2.0], None, [], [0.5] * 64, [None, 3.0], [-0.0, float("inf")] + [1.0] * 62]
     rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
     codes = [r.code % 2**64 for r in hamming_search.sign_codes(rows).orderBy("vec_id").collect()]
     assert codes == [0b10001, 0, 0, 2**64 - 1, 0b10, 2**64 - 2]
+    with pytest.raises(Exception, match="more than 64 components"):
+        hamming_search.sign_codes(spark.createDataFrame([(1, [1.0] * 65)], rows.schema)).collect()
 
 
 def align(item, text):

@@ -1,124 +1,142 @@
 """Exact nearest neighbours of binary codes by incremental multi-index hashing.
 
-Codes of 64 bits are cut into four segments. A search looks up each segment's
-values within a growing number of bits; after radius r every code within
-4 * r + 3 bits has been met, so it ends once the k-th best distance found is
-that small. Nothing is approximate.
-
-Queries and codes are compared in blocks: a task indexes one block of codes
-and searches it for one block of queries, and the best of all blocks remain.
-Equal codes are indexed once, with their k smallest ids.
+Codes of 64 bits are cut into segments, and every code is listed once under the
+value of each. A search asks for the segment values within a radius of 0, 1, 2
+and so on bits of its own. After radius r every code within m * r + m - 1 bits
+has been met (m segments), so a query ends as soon as its k-th best distance is
+no larger. Nothing is approximate.
+
+Each radius is one join between the values asked for and the stored lists.
+Queries with equal codes are searched once, and equal codes are listed once,
+with their smallest ids.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
-from itertools import combinations
+from functools import reduce
+from math import ceil, log2
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.llm.storage import stored
 
-SEGMENTS, SEGMENT_BITS = 4, 16
-CODE_BLOCK, QUERY_BLOCK = 65_536, 512
+CODE_BITS = 64
 NEIGHBOURS = 10
 
 
 def sign_codes(vectors: DataFrame, vector: str = "embedding") -> DataFrame:
-    """(vec_id, code): bit i is set if component i of the first 64 is positive.
+    """(vec_id, code): bit i is set if component i is positive.
 
     Null, missing and NaN components give 0, so a null vector has code 0.
+    A vector of more than 64 components doesn't fit a code and is an error.
     """
     bits = [F.when(F.get(vector, F.lit(i)).between(0, float("inf")) & (F.get(vector, F.lit(i)) != 0),
-                   F.lit(1 << i if i < 63 else -(1 << 63))).otherwise(0).cast("long") for i in range(64)]
-    code = bits[0]
-    for bit in bits[1:]:
-        code = code.bitwiseOR(bit)
-    return vectors.select("vec_id", code.alias("code"))
-
-
-@lru_cache(maxsize=None)
-def _flips(radius: int) -> np.ndarray:
-    """All segment values with ``radius`` bits set."""
-    return np.array([sum(1 << b for b in bits) for bits in combinations(range(SEGMENT_BITS), radius)], np.int64)
-
-
-class SegmentIndex:
-    """Codes listed under each of their four segments."""
-
-    def __init__(self, codes: np.ndarray):
-        self.codes = codes
-        self.order, self.first = [], []
-        for s in range(SEGMENTS):
-            part = self._segment(codes, s)
-            self.order.append(np.argsort(part, kind="stable"))
-            self.first.append(np.concatenate([[0], np.cumsum(np.bincount(part, minlength=1 << SEGMENT_BITS))]))
-
-    @staticmethod
-    def _segment(codes: np.ndarray, s: int) -> np.ndarray:
-        return (codes >> np.uint64(s * SEGMENT_BITS) & np.uint64((1 << SEGMENT_BITS) - 1)).astype(np.int64)
-
-    def nearest(self, query: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and distances of all codes up to the k-th smallest distance."""
-        query, found = np.uint64(query), np.zeros(0, np.int64)
-        distance = np.zeros(0, np.int64)
-        for radius in range(SEGMENT_BITS + 1):
-            met = [found]
-            for s in range(SEGMENTS):
-                value = self._segment(query, s) ^ _flips(radius)
-                begin, n = self.first[s][value], self.first[s][value + 1] - self.first[s][value]
-                met.append(self.order[s][np.repeat(begin - np.cumsum(n) + n, n) + np.arange(n.sum())])
-            found = np.unique(np.concatenate(met))
-            distance = np.bitwise_count(self.codes[found] ^ query).astype(np.int64)
-            covered = SEGMENTS * radius + SEGMENTS - 1
-            kth = np.partition(distance, k - 1)[k - 1] if len(distance) >= k else None
-            if kth is not None and kth <= covered:
-                break
-        near = distance <= (kth if kth is not None else 64)
-        return found[near], distance[near]
+                   F.lit(1 << i if i < 63 else -(1 << 63))).otherwise(0).cast("long") for i in range(CODE_BITS)]
+    code = reduce(Column.bitwiseOR, bits)
+    too_long = F.raise_error(F.lit(f"a vector has more than {CODE_BITS} components")).cast("long")
+    return vectors.select("vec_id", F.when(F.size(vector) > CODE_BITS, too_long).otherwise(code).alias("code"))
+
+
+def segment_widths(segments: int) -> list[int]:
+    """Bits of each segment, from the lowest bits up."""
+    return [CODE_BITS * (s + 1) // segments - CODE_BITS * s // segments for s in range(segments)]
+
+
+def _segments(code: str, widths: list[int]) -> Column:
+    """One row (segment, width, value) for each segment of ``code``."""
+    starts = [sum(widths[:s]) for s in range(len(widths))]
+    return F.inline(F.array(*[
+        F.struct(F.lit(s).alias("segment"), F.lit(width).alias("width"),
+                 F.shiftrightunsigned(code, start).bitwiseAND(F.lit((1 << width) - 1)).alias("value"))
+        for s, (start, width) in enumerate(zip(starts, widths))]))
+
+
+def _values_asked(queries: DataFrame, widths: list[int], radius: int) -> DataFrame:
+    """All segment values that differ from a query's own in exactly ``radius`` bits."""
+    asked = queries.select("query", "bound", _segments("query", widths)).withColumn("low", F.lit(0))
+    for left in range(radius, 0, -1):
+        last = F.col("width") - left  # leaves room for the bits still to flip
+        bit = F.explode(F.when(F.col("low") <= last, F.sequence("low", last)))
+        asked = (asked.withColumn("bit", bit).withColumn("value", F.expr("value ^ shiftleft(1L, bit)"))
+                 .withColumn("low", F.col("bit") + 1))
+    return asked.select("query", "bound", "segment", "value")
+
+
+def _codes_met(queries: DataFrame, listed: DataFrame, widths: list[int], radius: int) -> DataFrame:
+    """(query, code, first_id, copies, distance) of the codes first met at this radius.
+
+    A code counts in the first segment that comes nearest to the query, so each
+    pair appears once over all segments and radii.
+    """
+    differing = F.col("query").bitwiseXOR(F.col("code"))
+    news, start = F.lit(True), 0
+    for s, width in enumerate(widths):
+        bits = F.bit_count(F.shiftrightunsigned(differing, start).bitwiseAND(F.lit((1 << width) - 1)))
+        news, start = news & (bits >= radius + (F.col("segment") > s).cast("int")), start + width
+    return (_values_asked(queries, widths, radius).join(listed, ["segment", "value"])
+            .withColumn("distance", F.bit_count(differing))
+            .where(F.col("distance") <= F.col("bound")).where(news)
+            .select("query", "code", "first_id", "copies", "distance"))
+
+
+def _leading(met: DataFrame, rows: int) -> DataFrame:
+    """The nearest codes of each query, and ``bound``: the distance within which ``rows`` ids lie."""
+    order = Window.partitionBy("query").orderBy("distance", "first_id")
+    so_far = F.sum("copies").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    enough = F.when(F.col("so_far") >= rows, F.col("distance"))
+    return (met.withColumn("nth", F.row_number().over(order)).withColumn("so_far", so_far)
+            .where(F.col("nth") <= rows)
+            .withColumn("bound", F.coalesce(F.min(enough).over(Window.partitionBy("query")), F.lit(CODE_BITS)))
+            .drop("nth", "so_far"))
+
+
+def _nearest_of_each(asked: DataFrame, known: DataFrame, rows: int, segments: int) -> DataFrame:
+    """(query, code, distance): codes that hold the ``rows`` nearest ids of every query."""
+    widths = segment_widths(segments)
+    listed = stored(known.select("code", F.col("ids")[0].alias("first_id"), F.size("ids").alias("copies"),
+                                 _segments("code", widths)).drop("width"), "segments")
+    waiting, best, finished = asked.withColumn("bound", F.lit(CODE_BITS)), None, []
+    for radius in range(min(widths) + 1):
+        met = _codes_met(waiting, listed, widths, radius)
+        if best is not None:
+            met = met.unionByName(best.drop("bound"))
+        best = stored(_leading(met, rows), f"nearest-{radius}")
+        # Once a whole segment may differ, every code has been met.
+        covered = segments * (radius + 1) - 1 if radius < min(widths) else CODE_BITS
+        finished.append(best.where(F.col("bound") <= covered))
+        reached = best.select("query", "bound").distinct()
+        waiting = stored(waiting.select("query").join(reached, "query", "left")
+                         .select("query", F.coalesce("bound", F.lit(CODE_BITS)).alias("bound"))
+                         .where(F.col("bound") > covered), f"waiting-{radius}")
+        best = best.where(F.col("bound") > covered)
+        if waiting.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, finished).select("query", "code", "distance")
 
 
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS,
-                  code_block: int = CODE_BLOCK, query_block: int = QUERY_BLOCK) -> DataFrame:
+                  segments: int | None = None) -> DataFrame:
     """(query_id, rank, vec_id, distance): the k nearest other rows of every query.
 
-    ``codes`` and ``queries`` have vec_id and code. Ties go to the smaller
-    vec_id, and a row is no neighbour of itself. With fewer than k other rows
-    there are fewer ranks. Repeated ids count once.
+    ``codes`` and ``queries`` have vec_id and code; other columns are ignored.
+    Ties go to the smaller vec_id, and a row is no neighbour of itself. With
+    fewer than k other rows there are fewer ranks. Repeated rows count once,
+    and rows without an id or a code take no part. By default segments have
+    about as many values as there are codes, so lists stay short at any size.
     """
-    codes = codes.where("vec_id IS NOT NULL").select("vec_id", "code").distinct()
-    nth = F.row_number().over(Window.partitionBy("code").orderBy("vec_id"))
+    codes = codes.where("vec_id IS NOT NULL AND code IS NOT NULL").select("vec_id", "code").distinct()
+    queries = queries.where("vec_id IS NOT NULL AND code IS NOT NULL").select("vec_id", "code").distinct()
     # k + 1 ids of each code are enough for its k nearest besides the query itself.
+    nth = F.row_number().over(Window.partitionBy("code").orderBy("vec_id"))
     known = stored(codes.withColumn("nth", nth).where(F.col("nth") <= k + 1).groupBy("code")
                    .agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "codes")
-    asked = stored(queries.where("vec_id IS NOT NULL").select("vec_id", "code").distinct(), "queries")
-    code_blocks = -(-known.count() // code_block) or 1
-    query_blocks = -(-asked.count() // query_block) or 1
-
-    def block(column: str, blocks: int):
-        return F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
-
-    def every(blocks: int):
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    left = asked.withColumn("q", block("vec_id", query_blocks)).withColumn("c", every(code_blocks))
-    right = known.withColumn("c", block("code", code_blocks)).withColumn("q", every(query_blocks))
-
-    def search(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        index = SegmentIndex(known["code"].to_numpy(np.int64).view(np.uint64))
-        ids, rows = known["ids"].to_numpy(), []
-        if not len(known):
-            return pd.DataFrame(rows, columns=["query_id", "vec_id", "distance"])
-        for query, code in zip(asked["vec_id"], asked["code"].to_numpy(np.int64).view(np.uint64)):
-            places, distances = index.nearest(code, min(k + 1, len(known)))
-            pairs = sorted((d, i) for p, d in zip(places, distances) for i in ids[p] if i != query)[:k]
-            rows += [(query, i, d) for d, i in pairs]
-        return pd.DataFrame(rows, columns=["query_id", "vec_id", "distance"])
-
-    found = left.groupBy("q", "c").cogroup(right.groupBy("q", "c")).applyInPandas(
-        search, "query_id long, vec_id long, distance int")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "distance")
+    asked = stored(queries.select(F.col("code").alias("query")).distinct(), "queries")
+    segments = segments or ceil(CODE_BITS / log2(max(known.count(), 16)))
+    near = _nearest_of_each(asked, known, k + 1, segments)
+    lists = (near.join(known, "code").select("query", "distance", F.explode("ids").alias("vec_id"))
+             .groupBy("query").agg(F.sort_array(F.collect_list(F.struct("distance", "vec_id"))).alias("near")))
+    others = F.filter("near", lambda other: other["vec_id"] != F.col("vec_id"))
+    return (queries.join(lists, F.col("code") == F.col("query"))
+            .select(F.col("vec_id").alias("query_id"), F.posexplode(F.slice(others, 1, k)).alias("place", "other"))
+            .select("query_id", (F.col("place") + 1).alias("rank"), "other.vec_id", "other.distance"))
