@@ -31,11 +31,12 @@ def sign_codes(vectors: DataFrame, vector: str = "embedding") -> DataFrame:
     Null, missing and NaN components give 0, so a null vector has code 0.
     A vector of more than 64 components doesn't fit a code and is an error.
     """
-    bits = [F.when(F.get(vector, F.lit(i)).between(0, float("inf")) & (F.get(vector, F.lit(i)) != 0),
-                   F.lit(1 << i if i < 63 else -(1 << 63))).otherwise(0).cast("long") for i in range(CODE_BITS)]
-    code = reduce(Column.bitwiseOR, bits)
+    one = F.lit(1).cast("long")
+    bits = F.transform(vector, lambda x, i: F.when((x > 0) & ~F.isnan(x), F.call_function("shiftleft", one, i)))
+    code = F.aggregate(bits, F.lit(0).cast("long"), lambda code, bit: code.bitwiseOR(F.coalesce(bit, F.lit(0))))
     too_long = F.raise_error(F.lit(f"a vector has more than {CODE_BITS} components")).cast("long")
-    return vectors.select("vec_id", F.when(F.size(vector) > CODE_BITS, too_long).otherwise(code).alias("code"))
+    return vectors.select("vec_id", F.when(F.size(vector) > CODE_BITS, too_long)
+                          .otherwise(F.coalesce(code, F.lit(0))).alias("code"))
 
 
 def segment_widths(segments: int) -> list[int]:
