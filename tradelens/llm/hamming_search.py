@@ -75,7 +75,8 @@ def _codes_met(queries: DataFrame, listed: DataFrame, widths: list[int], radius:
     for s, width in enumerate(widths):
         bits = F.bit_count(F.shiftrightunsigned(differing, start).bitwiseAND(F.lit((1 << width) - 1)))
         news, start = news & (bits >= radius + (F.col("segment") > s).cast("int")), start + width
-    return (_values_asked(queries, widths, radius).join(listed, ["segment", "value"])
+    # The lists grow with the table, so they are shuffled rather than sent whole to every executor.
+    return (_values_asked(queries, widths, radius).join(listed.hint("merge"), ["segment", "value"])
             .withColumn("distance", F.bit_count(differing))
             .where(F.col("distance") <= F.col("bound")).where(news)
             .select("query", "code", "first_id", "copies", "distance"))
