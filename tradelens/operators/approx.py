@@ -48,3 +48,24 @@ def approx_flow_value_quantiles(trade: DataFrame, year: int = DEFAULT_YEAR,
                       F.col("q")[0].cast("bigint").alias("p50"),
                       F.col("q")[1].cast("bigint").alias("p90"),
                       F.col("q")[2].cast("bigint").alias("p99"))
+
+
+def yearly_partner_sketches(trade: DataFrame) -> DataFrame:
+    """(exporter, year, buyers): a sketch of each exporter's buyers in each year."""
+    return trade.groupBy(F.col("exporter_name").alias("exporter"), "year").agg(
+        F.hll_sketch_agg("importer_name", HLL_LG_CONFIG_K).alias("buyers"))
+
+
+def partners_over_years(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct buyers of every exporter in every range of years with exports.
+
+    Columns ``exporter, first_year, last_year, partners_estimate``. Yearly
+    counts can't be added, since buyers return; their sketches can be merged,
+    so no range reads the flows again. Both ends are years with exports.
+    """
+    years = sketches.select("exporter", F.col("year").alias("last_year"))
+    ranges = (sketches.select("exporter", F.col("year").alias("first_year")).join(years, "exporter")
+              .where("first_year <= last_year"))
+    merged = F.hll_sketch_estimate(F.hll_union_agg("buyers")).cast("bigint")
+    return (ranges.join(sketches, "exporter").where("year BETWEEN first_year AND last_year")
+            .groupBy("exporter", "first_year", "last_year").agg(merged.alias("partners_estimate")))

@@ -156,3 +156,10 @@ def export_growth_margins(trade: DataFrame, year_before: int = DEFAULT_YEAR - 1,
         total(before.isNotNull() & now.isNotNull(), now - before).alias("kept_links")).select(
         "exporter", (F.col("new_links") + F.col("ended_links") + F.col("kept_links")).alias("change"),
         "new_links", "ended_links", "kept_links")
+
+
+def flow_totals(flows: DataFrame) -> DataFrame:
+    """Value and number of stored rows per year, exporter, importer and product; NULL codes are one group."""
+    return flows.groupBy("year", F.col("exporter_name").alias("exporter"), F.col("importer_name").alias("importer"),
+                         F.col("sitc2_code").alias("product_code")).agg(
+        F.sum("value").alias("total"), F.count(F.lit(1)).alias("flows"))

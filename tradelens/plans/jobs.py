@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tradelens import schema
 from tradelens.operators import (
     approx, baskets, charts, complexity, countries, dependence, development, expectation, income, names,
-    partners, quality, similarity, specialization, totals, vintages)
-from tradelens.operators.common import CATCH_ALL_PRODUCT, DEFAULT_YEAR
+    outliers, partners, quality, similarity, specialization, totals, vintages)
+from tradelens.operators.common import CATCH_ALL_PRODUCT, DEFAULT_YEAR, flows_of_year
 from tradelens.plans import refresh, store
 from tradelens.session import shared_dir
 from tradelens.sources import snapshots, tables
@@ -123,6 +123,34 @@ def apply_trade_revisions(spark: SparkSession, tables_dir: str,
                                        base_path=tables.table_path(tables_dir, "trade_flows"))
 
 
+def release_changes(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Preview of :func:`load_trade_release`: what it would change; the store isn't touched."""
+    lines = tables.read_csv_lines(spark, tables.table_path(tables_dir, "trade_csv_lines"))
+    parsed = store.parse_trade_lines(lines, store.stored_headers(lines, run_root(spark, "release_changes")))
+    return store.release_changes(flows_of_year(_flows(spark, tables_dir), year),
+                                 store.release_rows(parsed, year, RELEASE_TIME))
+
+
+def refresh_trade_tables(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR,
+                         released_at: _dt.datetime = RELEASE_TIME, out_root: str | None = None) -> DataFrame:
+    """Load the release, apply all corrections, conform names, and store the trade table and its totals.
+
+    Every run starts from the delivered tables in a working folder of its own
+    and replaces the two tables ``refreshed_trade`` and ``flow_totals`` at the
+    end. So a repeated run gives the same tables, and one that stops half way
+    leaves the earlier ones readable. Returns the totals.
+    """
+    work = run_root(spark, "refresh_trade_tables")
+    load_trade_release(spark, tables_dir, year, released_at, work)
+    corrected = apply_trade_revisions(spark, tables_dir, work)
+    names = countries.country_name_map(
+        corrected, tables.read_daily_income(spark, tables.table_path(tables_dir, "daily_income")),
+        tables.read_countries(spark, tables.table_path(tables_dir, "countries")))
+    products = tables.read_products(spark, tables.table_path(tables_dir, "sitc_products"))
+    flows = _stored_table(spark, countries.conform_trade(corrected, names, products), "refreshed_trade", out_root)
+    return _stored_table(spark, totals.flow_totals(flows), "flow_totals", out_root)
+
+
 # --- partners -------------------------------------------------------------------
 
 def exports_by_partner(spark: SparkSession, tables_dir: str, country: str = HOME_COUNTRY,
@@ -441,6 +469,17 @@ def conform_trade_store(spark: SparkSession, tables_dir: str, out_root: str | No
     return _stored_table(spark, conformed, "conformed_trade", out_root)
 
 
+def unusual_flows(spark: SparkSession, tables_dir: str, limit: float = outliers.SCORE_LIMIT) -> DataFrame:
+    return outliers.unusual_flows(_trade(spark, tables_dir), limit)
+
+
+def partners_over_years(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Buyers of every exporter over every range of years, from a stored table of yearly sketches."""
+    sketches = _stored_table(spark, approx.yearly_partner_sketches(_trade(spark, tables_dir)),
+                             "partner_sketches", out_root)
+    return approx.partners_over_years(sketches)
+
+
 def trade_total_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vintages.trade_total_vintages(
         _flows(spark, tables_dir), tables.read_revisions(spark, tables.table_path(tables_dir, "trade_revisions")))

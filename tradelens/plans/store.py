@@ -128,6 +128,28 @@ def load_trade_release(lines: DataFrame, store_root: str, year: int,
     return read_trade_store(spark, store_root, base_path)
 
 
+def release_changes(flows: DataFrame, released: DataFrame) -> DataFrame:
+    """What ``released`` would change in ``flows``, both being store rows of one year.
+
+    One row per exporter, importer and code with the sum of values before and
+    after; NULL codes count as one code. ``status`` is added, removed, changed
+    or same. Both sides are summed in one pass, so a large flow costs partial
+    sums rather than a join.
+    """
+    def side(rows: DataFrame, is_new: bool) -> DataFrame:
+        return rows.select("exporter_name", "importer_name", "sitc2_code", "value", F.lit(is_new).alias("is_new"))
+
+    sums = side(flows, False).unionByName(side(released, True)).groupBy(
+        F.col("exporter_name").alias("exporter"), F.col("importer_name").alias("importer"),
+        F.col("sitc2_code").alias("product_code")).agg(
+        F.sum(F.when(~F.col("is_new"), F.col("value"))).alias("old_value"),
+        F.sum(F.when(F.col("is_new"), F.col("value"))).alias("new_value"),
+        F.bool_and("is_new").alias("only_new"), F.bool_or("is_new").alias("any_new"))
+    status = (F.when(F.col("only_new"), "added").when(~F.col("any_new"), "removed")
+              .when(F.col("old_value").eqNullSafe(F.col("new_value")), "same").otherwise("changed"))
+    return sums.select("exporter", "importer", "product_code", status.alias("status"), "old_value", "new_value")
+
+
 def winning_revisions(revisions: DataFrame) -> DataFrame:
     """The latest revision of every flow key: latest ``revised_at``, then largest id.
 
