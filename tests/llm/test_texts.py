@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -203,19 +204,52 @@ def test_ngrams_by_hand():
     assert first.tolist() == [0, 4, 4, 5]
 
 
-def test_model_is_a_distribution():
+@pytest.mark.parametrize("least_share", [0, 0.05])
+def test_model_is_a_distribution(documents, least_share):
     """All symbols that can follow a context share a probability of at most one."""
-    import pandas as pd
-
-    grams = language_id.ngrams(["abracadabra banana cabana"] * 3)[0]
-    keys, n = np.unique(grams, return_counts=True)
-    model = language_id.CharacterModels(pd.DataFrame({"lang": "x", "gram": keys.view(np.int64), "n": n}))
+    text = "abracadabra banana cabana"
+    model = language_id.fit(documents([text] * 3, "x"), least_share)
+    keys = np.unique(language_id.ngrams([text])[0])
+    assert (len(model.keys[-1]) < len(keys)) == (least_share > 0)
     symbols = np.unique(keys & np.uint64(0xFFFF))
     for context in np.unique(keys >> np.uint64(16)):
         total = model._prob(context << np.uint64(16) | symbols, 3).sum()
         assert 0.9 < total <= 1 + 1e-9
 
 
+def kneser_ney(texts):
+    """The probability of each 4-gram's last character, from the definition."""
+    counts = {4: Counter(tuple(f"^^^{t}"[i:i + 4]) for t in texts for i in range(len(t)))}
+    for k in (3, 2, 1):
+        counts[k] = Counter(gram[1:] for gram in counts[k + 1])
+
+    def prob(gram, symbols):
+        if not gram:
+            return 1 / (symbols + 1)
+        beside = [n for other, n in counts[len(gram)].items() if other[:-1] == gram[:-1]]
+        shorter = prob(gram[1:], symbols)
+        if not beside:
+            return shorter
+        return (max(counts[len(gram)][gram] - 0.75, 0) + 0.75 * len(beside) * shorter) / sum(beside)
+
+    return counts, prob
+
+
+def test_cross_entropy_equals_the_definition(documents):
+    # Two invented languages; some texts to judge hold characters that neither has.
+    learn = {"x": ["abab baba abba", "baab abc", "abab baba abba"], "y": ["cdcd dcdc cddc dccd", "bad"]}
+    models = language_id.fit(documents(learn["x"], "x").union(documents(learn["y"], "y")), 0)
+    known = {lang: kneser_ney(texts) for lang, texts in learn.items()}
+    symbols = len({gram for counts, _ in known.values() for gram in counts[1]})
+    judged = ["abba", "cd dc ab", "a", "zebra dad", "abab baba abba"]
+    costs, characters = models.cross_entropy(judged)
+    assert characters.tolist() == [len(t) for t in judged]
+    for text, cost in zip(judged, costs):
+        wanted = [np.mean([-np.log(known[lang][1](tuple(f"^^^{text}"[i:i + 4]), symbols)) for i in range(len(text))])
+                  for lang in "xy"]
+        assert np.allclose(cost, wanted)
+
+
 def test_quality_of_held_out_documents(spark):
     docs = spark.read.parquet(f"{tables_dir('sf0.1')}/documents.parquet")
     labels = spark.read.parquet(f"{tables_dir('sf0.1')}/labels.parquet").withColumnRenamed("quality", "label")

@@ -9,12 +9,12 @@ log-probability per language, so that one binary search serves all of them.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.llm.storage import stored
@@ -22,8 +22,8 @@ from tradelens.llm.tokens import slices
 
 ORDER = 4
 DISCOUNT = 0.75
-# An n-gram enters the model if it makes up this share of its language's text,
-# so a language has 200,000 of them at most, however large the corpus is.
+# An n-gram enters the model if it makes up this share of its language's n-grams,
+# so a language has 200,000 of each length at most, however large the corpus is.
 LEAST_SHARE = 5e-6
 REJECT_SIGMAS = 6.0
 REJECT_MARGIN = 0.35  # nats per character
@@ -92,6 +92,23 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
             .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
 
 
+def count_orders(docs: DataFrame) -> DataFrame:
+    """(lang, gram, n, length, of_context): Kneser-Ney counts of all n-grams of 1 to 4 characters.
+
+    A 4-gram counts its occurrences, a shorter one the different characters
+    that stand before it. ``of_context`` adds up all n-grams that differ only
+    in the last character.
+    """
+    counts = stored(count_ngrams(docs), "ngrams")
+    orders = [counts.withColumn("length", F.lit(ORDER))]
+    for length in range(ORDER - 1, 0, -1):
+        short = F.col("gram").bitwiseAND(F.lit((1 << 16 * length) - 1)).alias("gram")
+        counts = stored(counts.groupBy("lang", short).agg(F.count(F.lit(1)).alias("n")), f"ngrams-{length}")
+        orders.append(counts.withColumn("length", F.lit(length)))
+    context = Window.partitionBy("lang", "length", F.shiftrightunsigned("gram", 16))
+    return reduce(DataFrame.unionByName, orders).withColumn("of_context", F.sum("n").over(context))
+
+
 def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of ``wanted`` in the sorted ``keys``, and which of them are there."""
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
@@ -102,42 +119,33 @@ class CharacterModels:
     """Interpolated Kneser-Ney models of several languages over shared n-grams."""
 
     def __init__(self, counts: pd.DataFrame):
+        """``counts`` is what :func:`count_orders` returns, or the part of it to keep."""
         self.languages = sorted(counts["lang"].unique())
-        by_order: list[list[tuple[np.ndarray, np.ndarray]]] = []
-        for lang in self.languages:
-            rows = counts[counts["lang"] == lang].sort_values("gram")
-            keys, n = rows["gram"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.float64)
-            order = np.argsort(keys)
-            tables = [(keys[order], n[order])]
-            for k in range(ORDER - 1, 0, -1):  # how many symbols each shorter n-gram follows
-                short, kinds = np.unique(tables[0][0] & np.uint64((1 << 16 * k) - 1), return_counts=True)
-                tables.insert(0, (short, kinds.astype(np.float64)))
-            by_order.append(tables)
-        symbols = max(len(np.unique(np.concatenate([t[0][0] for t in by_order] or [[0]]))), 1)
-        self.floor = np.full(len(self.languages), 1 / (symbols + 1))
+        column = counts["lang"].map({lang: j for j, lang in enumerate(self.languages)}).to_numpy()
+        gram, length = counts["gram"].to_numpy(np.int64).view(np.uint64), counts["length"].to_numpy()
+        # Each n-gram gives some of its count to the shorter ones; so does all that was not kept.
+        share = (counts["n"] - DISCOUNT).to_numpy(np.float64) / counts["of_context"].to_numpy(np.float64)
+        self.floor = np.full(len(self.languages), 1 / (len(np.unique(gram[length == 1])) + 1))
         self.keys, self.prob, self.contexts, self.backoff = [], [], [], []
         for k in range(ORDER):
-            keys = np.unique(np.concatenate([t[k][0] for t in by_order]))
-            contexts = np.unique(keys >> np.uint64(16))
-            backoff = np.ones((len(contexts), len(self.languages)))
+            rows = length == k + 1
+            keys, at = np.unique(gram[rows], return_inverse=True)
+            contexts, context = np.unique(keys >> np.uint64(16), return_inverse=True)
             own = np.zeros((len(keys), len(self.languages)))
-            for j, tables in enumerate(by_order):
-                grams, n = tables[k]
-                at = np.searchsorted(contexts, grams >> np.uint64(16))
-                total = np.bincount(at, n, len(contexts))
-                kinds = np.bincount(at, minlength=len(contexts))
-                seen = total > 0
-                backoff[seen, j] = DISCOUNT * kinds[seen] / total[seen]
-                own[np.searchsorted(keys, grams), j] = np.maximum(n - DISCOUNT, 0) / total[at]
+            own[at, column[rows]] = share[rows]
+            backoff = 1 - np.stack([np.bincount(context, part, len(contexts)) for part in own.T], axis=1)
             shorter = self._prob(keys & np.uint64((1 << 16 * k) - 1), k - 1) if k else self.floor
             self.keys.append(keys)
             self.contexts.append(contexts)
             self.backoff.append(backoff)
-            self.prob.append(own + backoff[np.searchsorted(contexts, keys >> np.uint64(16))] * shorter)
+            self.prob.append(own + backoff[context] * shorter)
         self.mean, self.sigma = np.zeros(len(self.languages)), np.ones(len(self.languages))
-        for j, tables in enumerate(by_order):
-            grams, n = tables[-1]
-            cost = -np.log(self.prob[-1][np.searchsorted(self.keys[-1], grams), j])
+        for j in range(len(self.languages)):
+            rows = (length == ORDER) & (column == j)
+            n = counts["n"].to_numpy(np.float64)[rows]
+            if not len(n):  # no 4-gram is frequent enough to tell what is usual
+                continue
+            cost = -np.log(self.prob[-1][np.searchsorted(self.keys[-1], gram[rows]), j])
             self.mean[j] = np.average(cost, weights=n)
             self.sigma[j] = np.sqrt(np.average((cost - self.mean[j]) ** 2, weights=n))
         self.cost = -np.log(self.prob[-1])
@@ -171,13 +179,14 @@ class CharacterModels:
 def fit(docs: DataFrame, least_share: float = LEAST_SHARE) -> CharacterModels | None:
     """Learn one model per ``lang`` from whole texts; None if no row has both.
 
-    Counts cover all rows. N-grams below ``least_share`` of their language's
-    characters are left to the shorter n-grams inside them.
+    All counts are taken over all rows. Only then are n-grams left out that are
+    below ``least_share`` of their language's n-grams of that length; their part
+    of the probability goes to the shorter n-grams inside them.
     """
-    counts = stored(count_ngrams(docs), "ngrams")
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    rows = counts.join(totals, "lang").where(F.col("n") >= F.col("total") * least_share)
-    found = rows.select("lang", "gram", "n").toPandas()
+    counts = count_orders(docs)
+    totals = counts.groupBy("lang", "length").agg(F.sum("n").alias("total"))
+    enough = (F.col("length") == 1) | (F.col("n") >= F.col("total") * least_share)
+    found = counts.join(totals, ["lang", "length"]).where(enough).drop("total").toPandas()
     return CharacterModels(found) if len(found) else None
 
 
