@@ -80,3 +80,16 @@ def test_odd_texts(spark, documents):
 def test_repeated_rows_count_as_documents(spark, documents):
     rows = token_alignment.align_tokens(documents([(1, "one two"), (1, "one two")]), os.environ["TOKENIZER_DIR"]).collect()
     assert len(rows) == 2 and all(r.count_sum == 2 * r.n_links for r in rows)
+
+
+def test_blocks_are_stored_in_short_rows(spark, documents):
+    """Made-up words, so many that their block has several rows."""
+    draw = random.Random(7)
+    texts = ["".join(draw.choices("aeiou klmnt", k=2000)) for _ in range(60)]
+    folder = os.environ["TOKENIZER_DIR"]
+    docs = documents(texts).coalesce(1)
+    rows = token_alignment.align_blocks(docs, folder).select(
+        "block", *[F.length(name).alias(name) for name in ("words", "ends", "link_of", "link_ends")]).collect()
+    assert len({r.block for r in rows}) == 1 < len(rows)
+    assert max(sum(r[1:]) for r in rows) <= token_alignment.PIECE_BYTES + 16
+    assert found(docs) == expected(dict(enumerate(texts)))

@@ -23,6 +23,7 @@ from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from tradelens.llm.subwords import ByteTokens, PieceTokens, bounds, ranges, spli
 from tradelens.llm.tokens import slices
 
 BLOCK_BYTES = 4_000_000  # of text that are aligned together
+PIECE_BYTES = 1 << 16  # of a block that are stored in one row
 _PER_DOC = {"n_a": "long", "n_b": "long", "n_groups": "long", "n_links": "long", "groups": "string"}
 
 
@@ -124,26 +126,42 @@ def align_texts(texts: list[str | None], both: Vocabularies) -> tuple[dict, dict
              "link_of": link_of, "link_ends": link_ends})
 
 
+_LISTS = {"doc_id": pa.int64(), **{name: pa.string() if kind == "string" else pa.int64() for name, kind in _PER_DOC.items()},
+          "links": pa.int64(), "texts_with": pa.int64()}
+_NUMBERS = ("words", "ends", "link_of", "link_ends")
+_BLOCK = pa.schema([("block", pa.int64()), ("piece", pa.int64()), ("first_link", pa.int64()),
+                    *((name, pa.list_(kind)) for name, kind in _LISTS.items()), *((name, pa.binary()) for name in _NUMBERS)])
+
+
+def in_pieces(block: int, found: dict) -> pa.RecordBatch:
+    """The rows of a block, each with an equal part of every list.
+
+    A block has megabytes. As one row it would be copied whole by every step,
+    and files would gather many such rows in memory.
+    """
+    n = 1 + sum(4 * len(found[name]) for name in _NUMBERS) // PIECE_BYTES
+    cuts = {name: np.arange(n + 1) * len(found[name]) // n for name in (*_LISTS, *_NUMBERS)}
+    lists = [pa.ListArray.from_arrays(pa.array(cuts[name], pa.int32()), pa.array(found[name], kind))
+             for name, kind in _LISTS.items()]
+    numbers = [pa.array([found[name][i:j].astype("<i4").tobytes() for i, j in zip(cuts[name], cuts[name][1:])], pa.binary())
+               for name in _NUMBERS]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.full(n, block)), pa.array(np.arange(n)), pa.array(cuts["links"][:-1]), *lists, *numbers], schema=_BLOCK)
+
+
 def align_blocks(docs: DataFrame, folder: str) -> DataFrame:
-    """One row per block of documents, with its number, its documents and its links."""
+    """Blocks of documents with their numbers, documents and links, each in several rows."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in slices(batches, "text", BLOCK_BYTES):
             own, together = align_texts(batch.column("text").to_pylist(), _vocabularies(folder))
-            row = {"block": block, "doc_id": batch.column("doc_id")} | own | {
-                name: values if name in ("links", "texts_with") else values.astype("<i4").tobytes()
-                for name, values in together.items()}
-            yield pa.RecordBatch.from_pylist([row], schema)
+            yield in_pieces(block, {"doc_id": batch.column("doc_id")} | own | together)
             block += 1
 
-    lists = {"doc_id": pa.int64(), **{name: pa.string() if kind == "string" else pa.int64()
-                                      for name, kind in _PER_DOC.items()}, "links": pa.int64(), "texts_with": pa.int64()}
-    schema = pa.schema([("block", pa.int64()), *((name, pa.list_(kind)) for name, kind in lists.items()),
-                        *((name, pa.binary()) for name in ("words", "ends", "link_of", "link_ends"))])
     names = {pa.int64(): "long", pa.string(): "string", pa.binary(): "binary"}
     ddl = ", ".join(f"{x.name} " + (f"array<{names[x.type.value_type]}>" if pa.types.is_list(x.type) else names[x.type])
-                    for x in schema)
+                    for x in _BLOCK)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, ddl)
 
 
@@ -160,28 +178,27 @@ def align_tokens(docs: DataFrame, folder: str) -> DataFrame:
     have no tokens: zeros and an empty ``groups``. Every row counts as a
     document, repeated ones too. Columns other than doc_id and text aren't read.
     """
-    blocks = stored(align_blocks(docs, folder), "aligned-texts", compression="zstd")
-    links = blocks.select("block", F.posexplode(F.arrays_zip("links", "texts_with")).alias("place", "x")).select(
-        "block", "place", F.col("x.links").alias("link"), "x.texts_with")
+    blocks = stored(align_blocks(docs, folder), "aligned-texts", compression="zstd", rows_together=100)
+    links = blocks.select("block", "first_link", F.posexplode(F.arrays_zip("links", "texts_with")).alias("nth", "x")).select(
+        "block", (F.col("first_link") + F.col("nth")).alias("place"), F.col("x.links").alias("link"), "x.texts_with")
     of_a = Window.partitionBy(F.shiftright("link", 32))
     totals = (links.groupBy("link").agg(F.sum("texts_with").alias("count"))
               .withColumn("best", F.col("count") == F.max("count").over(of_a)))
     wanted = links.join(totals, "link").select(F.col("block").alias("of_block"), "place", "count", "best")
 
     def add_up(block: pa.Table, totals: pa.Table) -> pa.Table:
-        row = {name: block.column(name)[0] for name in block.column_names}
-        words, ends, link_of, link_ends = (np.frombuffer(row[name].as_py(), "<i4")
-                                           for name in ("words", "ends", "link_of", "link_ends"))
+        block = block.sort_by("piece")
+        words, ends, link_of, link_ends = (np.frombuffer(b"".join(block.column(name).to_pylist()), "<i4") for name in _NUMBERS)
         place, sums = totals.column("place").to_numpy(), []
         for name in ("best", "count"):
             of_link = np.zeros(len(place), np.int64)
             of_link[place] = totals.column(name).to_numpy()
             of_window = np.diff(bounds(of_link[link_of])[link_ends])
             sums.append(np.diff(bounds(of_window[words])[ends]))
-        return pa.table({"doc_id": row["doc_id"].values, **{name: row[name].values for name in _PER_DOC},
+        return pa.table({**{name: pc.list_flatten(block.column(name)) for name in ("doc_id", *_PER_DOC)},
                          "n_best": sums[0], "count_sum": sums[1]})
 
     result = ", ".join(["doc_id long", *(f"{name} {kind}" for name, kind in _PER_DOC.items()),
                         "n_best long", "count_sum long"])
-    return blocks.drop("links", "texts_with").groupBy("block").cogroup(wanted.groupBy("of_block")).applyInArrow(
+    return blocks.drop("first_link", "links", "texts_with").groupBy("block").cogroup(wanted.groupBy("of_block")).applyInArrow(
         add_up, result)
