@@ -157,3 +157,28 @@ def test_revision_lags_after_a_restart_with_late_rows_on_both_sides(spark, scrat
     want = duckdb_on(folder).sql(sql_statements.render("stream_revision_lag", {})).fetchall()
     got = [tuple(r) for r in streams.read_revision_lags(spark, out).collect()]
     assert want and same_rows(got, want) is None
+
+
+def test_revision_lags_over_many_batches_keep_no_state_by_row(spark, scratch_dir):
+    """Made-up flows and corrections, one file of each in every batch."""
+    def day(n):
+        return dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=n)
+
+    flows = [[("A", "1", day(0))], [("A", "1", day(0)), ("B", None, day(0))], [("B", "2", day(9))]]
+    revisions = [[(1, "B", "2", day(10)), (2, "B", "2", day(8))], [(3, "A", "1", day(365))], [(4, "A", "1", day(366)), (5, "A", "1", day(2))]]
+    key = ["2018 AS year", "name AS exporter_name", "'X' AS importer_name", "code AS sitc2_code"]
+    for i in range(3):
+        land(spark.createDataFrame(flows[i], "name string, code string, at timestamp").selectExpr(
+            *key, "at AS reported_at"), f"{scratch_dir}/flows", f"part{i}", i)
+        land(spark.createDataFrame(revisions[i], "id long, name string, code string, at timestamp").selectExpr(
+            *key, "id AS revision_id", "at AS revised_at"), f"{scratch_dir}/revisions", f"part{i}", i)
+    query = streams.start_revision_lags(
+        streams.file_stream(spark, f"{scratch_dir}/flows", schema.TRADE_FLOWS, max_files_per_trigger=1),
+        streams.file_stream(spark, f"{scratch_dir}/revisions", schema.TRADE_REVISIONS, max_files_per_trigger=1),
+        f"{scratch_dir}/lags", f"{scratch_dir}/ck")
+    run(query)
+    batches = [p for p in query.recentProgress if p["numInputRows"]]
+    assert len(batches) == 3 and not any(p["stateOperators"] for p in batches)
+    got = streams.read_revision_lags(spark, f"{scratch_dir}/lags").collect()
+    assert sorted((r.revision_id, r.exporter, r.lag_days) for r in got) == [
+        (1, "B", 1), (3, "A", 365), (3, "A", 365), (5, "A", 2), (5, "A", 2)]

@@ -190,12 +190,7 @@ DAY_MICROS = 86_400_000_000
 
 
 def revision_lags(flows: DataFrame, revisions: DataFrame, days: int = 365) -> DataFrame:
-    """Every published flow with each correction made within ``days`` of 24 hours after it.
-
-    Works on streams and on whole tables. Rows of both sides may arrive in any
-    order and however late, so a stream remembers all of them, by their keys
-    and times only.
-    """
+    """Every published flow with each correction made within ``days`` of 24 hours after it."""
     published = flows.where("sitc2_code IS NOT NULL").select(*schema.FLOW_KEY, "reported_at")
     corrected = revisions.select(*[F.col(c).alias(f"revised_{c}") for c in schema.FLOW_KEY], "revision_id", "revised_at")
     same_flow = [F.col(c) == F.col(f"revised_{c}") for c in schema.FLOW_KEY]
@@ -206,19 +201,51 @@ def revision_lags(flows: DataFrame, revisions: DataFrame, days: int = 365) -> Da
         F.floor(lag / DAY_MICROS).cast("int").alias("lag_days"))
 
 
+def _match_batch(table_root: str, seen_root: str, days: int):
+    """``foreachBatch`` body that matches a batch's rows with each other and with all earlier ones.
+
+    Keys and times of both sides are kept as one snapshot per batch. Each batch
+    is joined as a whole: it costs a scan of the earlier rows, but no lookup
+    for every single row.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, sid = batch.sparkSession, snapshots.batch_snapshot_id(batch_id)
+        snapshots.publish(batch, seen_root, sid)
+        seen = snapshots.committed_paths(spark, seen_root)
+
+        def sides(paths: list[str]) -> tuple[DataFrame, DataFrame]:
+            rows = spark.read.schema(batch.schema).parquet(*paths)
+            return (rows.where("reported_at IS NOT NULL"), rows.where("revised_at IS NOT NULL"))
+
+        flows, revisions = sides([seen[sid]])
+        matches = revision_lags(flows, revisions, days)
+        if before := [path for earlier, path in seen.items() if earlier < sid]:
+            old_flows, old_revisions = sides(before)
+            matches = (matches.unionByName(revision_lags(old_flows, revisions, days))
+                       .unionByName(revision_lags(flows, old_revisions, days)))
+        snapshots.publish(matches, table_root, sid)
+    return write
+
+
 def start_revision_lags(flows: DataFrame, revisions: DataFrame, table_root: str, checkpoint: str,
                         days: int = 365, available_now: bool = True) -> StreamingQuery:
-    """Append matches to the Parquet table at ``table_root`` as they are found.
+    """Append matches to the table at ``table_root`` as they are found.
 
-    The file sink's own log keeps a restart from repeating or losing a pair.
+    Rows of both sides may arrive in any order and however late, so all of
+    them are remembered, by their keys and times only, beside the checkpoint.
+    Each batch adds one snapshot, so a restart neither repeats nor loses a pair.
     """
-    writer = (revision_lags(flows, revisions, days).writeStream.outputMode("append")
-              .format("parquet").option("path", table_root))
+    # Rows without a code or a time match nothing.
+    published = flows.where("sitc2_code IS NOT NULL AND reported_at IS NOT NULL").select(*schema.FLOW_KEY, "reported_at")
+    corrected = revisions.where("sitc2_code IS NOT NULL AND revised_at IS NOT NULL").select(
+        *schema.FLOW_KEY, "revision_id", "revised_at")
+    writer = published.unionByName(corrected, allowMissingColumns=True).writeStream.foreachBatch(
+        _match_batch(table_root, f"{checkpoint}/seen", days))
     return _run(writer, checkpoint, available_now)
 
 
 def read_revision_lags(spark: SparkSession, table_root: str) -> DataFrame:
-    return spark.read.schema(REVISION_LAGS).parquet(table_root)
+    return sinks.read_appended(spark, table_root, REVISION_LAGS)
 
 
 # --- CSV lines landing in any order ------------------------------------------
