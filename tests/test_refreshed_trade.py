@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 import statistics
 from collections import defaultdict
@@ -36,6 +37,34 @@ def test_exact_medians_of_keys_that_span_tasks(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", with_tasks)
 
 
+def test_unusual_flows_of_odd_rows(spark):
+    # Made-up values: repeated rows, an even count, one value only, and rows without a code or a positive value.
+    values = {"hot": [7, 7, 7, 9, 12, 15, 15, 30, 900000, 900000], "even": [1, 10, 100, 1000], "flat": [5] * 4 + [10**9],
+              "one": [3], None: [1, 1, 10**9], "none": [None, 0, -5]}
+    rows = [(2018, None, "A", None, "B", code, None, value, REPORTED) for code, some in values.items() for value in some]
+    wanted = []
+    for code in ("hot", "even"):
+        sizes = [math.log10(v) for v in values[code]]
+        usual = statistics.median(sizes)
+        spread = statistics.median(abs(x - usual) for x in sizes)
+        scores = [(code, v, 0.6745 * (x - usual) / spread) for v, x in zip(values[code], sizes, strict=True)]
+        wanted += [(code, v, pytest.approx(score)) for code, v, score in scores if abs(score) > 0.9]
+    found = outliers.unusual_flows(spark.createDataFrame(rows, schema.TRADE), 0.9).collect()
+    assert len(wanted) == 4
+    assert sorted((r.product_code, r.value, r.score) for r in found) == sorted(wanted, key=lambda row: row[:2])
+    assert outliers.unusual_flows(spark.createDataFrame([], schema.TRADE)).collect() == []
+
+
+def test_unusual_flows_are_found_without_shuffling_the_flows(spark):
+    most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")  # well below the size of the flows
+    try:
+        plan = jobs.unusual_flows(spark, tables_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_changes_of_a_made_up_release(spark):
     def flows(*rows):
         return spark.createDataFrame([(2018, None, a, None, "Beta", code, None, value, REPORTED)

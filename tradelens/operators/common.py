unusual_flows: sort only the values near each product's median

Symptom: The query shuffled several times what it read: all distinct values twice for each of two medians, and all flows to join the result.
Evidence: Over 0.09 GB of flows it wrote 609 MB of shuffle and read 662 MB. The largest part came from joining all flows to one row per product, whose size Spark didn't know.
Fix: Values are counted in bands of a tenth of a power of ten first, and only those in the band that holds the median are sorted. Medians are stored as files, so Spark knows their size and sends them to the flows while they are small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 788 -> 347 s, shuffle 4.76 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 2.21 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 369 -> 109 MB; at 6 GB of input CPU 2836 -> 1032 s, shuffle 23.70 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 13.07 GB, longest task 19 -> 4 s, peak JVM execution memory of a task 638 -> 109 MB; with hot keys, at 1 GB of input CPU 682 -> 343 s, shuffle 4.46 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 2.20 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 336 -> 109 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.session import shared_dir
+from tradelens.sources import snapshots
 
 DEFAULT_YEAR = 2018
 CATCH_ALL_PRODUCT = "Unclassified Transactions"
@@ -46,6 +47,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store_small(df: DataFrame) -> DataFrame:
+    """Store a small intermediate table as files in the shared folder and read it back.
+
+    Spark knows the size of files, unlike that of a checkpoint. So it sends the
+    table to the rows that join it, if it is small, instead of shuffling them.
+    """
+    path = f"{shared_dir(df.sparkSession)}/tradelens/steps/{snapshots.new_snapshot_id()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """``df`` over as many partitions as shuffles have, by ``keys``.
 
