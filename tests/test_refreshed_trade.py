@@ -101,6 +101,22 @@ def test_a_refresh_stores_trade_and_totals_that_agree(spark, tmp_path):
     assert by_year == {r[0]: tuple(r[1:]) for r in trade.groupBy("year").agg(F.sum("value"), F.count("*")).collect()}
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_revised_flows_are_found_without_sorting_all_flows(spark, folder):
+    most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    found = {}
+    try:
+        for threshold, join in ((most, "BroadcastHashJoin"), ("-1", "ShuffledHashJoin")):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+            effects = jobs.revision_effects(spark, tables_dir(folder))
+            plan = effects._jdf.queryExecution().executedPlan().toString()
+            assert [line for line in plan.splitlines() if "LeftSemi" in line and join in line]
+            found[join] = sorted(map(repr, effects.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+    assert found["BroadcastHashJoin"] == found["ShuffledHashJoin"] != []
+
+
 def test_buyers_over_all_ranges_of_years(spark):
     buyers = defaultdict(set)
     for r in spark.read.parquet(f"{tables_dir('sf0.01')}/trade_flows.parquet").select(

revision_effects: find revised flows with a hash join instead of sorting all flows

Symptom: Once the revised keys were too many to send to all tasks, CPU time and shuffle jumped: from 22 to 139 CPU seconds and from 18 to 829 MB for 4 times the data, with Spark's default broadcast limit.
Evidence: Over 0.10 GB of tables the query took 168 CPU seconds a GB, and 13 of 19 task seconds went into the stage that sorted 5 million flows to keep the few that were revised; a task there held up to 169 MB.
Fix: Each task keeps its part of the distinct revised keys in a hash table and lets the flows pass by. Keys that Spark expects to be small are still sent to all tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 375 -> 243 s, shuffle 2.05 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 407 -> 171 MB; at 6 GB of input CPU 1422 -> 833 s, shuffle 12.37 -> 12.37 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 2.46 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 440 -> 171 MB; with hot keys, at 1 GB of input CPU 357 -> 240 s, shuffle 2.03 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 407 -> 171 MB.

@@ -58,6 +58,18 @@ def store_small(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hash_side(df: DataFrame) -> DataFrame:
+    """``df`` as the smaller side of a join, kept in a hash table rather than sorted.
+
+    Spark then needn't sort the larger side either. A table that Spark expects to
+    be small is left as it is, as Spark sends it to all tasks. Each task holds one
+    partition of ``df``, so give it few columns and no repeated keys.
+    """
+    most = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return df if size <= most else df.hint("shuffle_hash")
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """``df`` over as many partitions as shuffles have, by ``keys``.
 

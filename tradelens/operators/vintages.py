@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelens.operators.common import hash_side
 from tradelens.schema import FLOW_KEY
 
 
@@ -65,7 +66,7 @@ def revision_effects(flows: DataFrame, revisions: DataFrame) -> DataFrame:
     followed = revisions.select("revision_id", *FLOW_KEY, "revised_at", value.alias("value_after")).select(
         "*", F.row_number().over(order).alias("place"), F.lag("value_after").over(order).alias("preceding"))
     # Only delivered flows that were ever revised are summed.
-    delivered = (flows.join(revisions.select(*FLOW_KEY).distinct(), FLOW_KEY, "left_semi")
+    delivered = (flows.join(hash_side(revisions.select(*FLOW_KEY).distinct()), FLOW_KEY, "left_semi")
                  .groupBy(*FLOW_KEY).agg(F.sum("value").alias("delivered")))
     before = F.when(F.col("place") == 1, F.col("delivered")).otherwise(F.col("preceding"))
     return followed.join(delivered, FLOW_KEY, "left").select(
